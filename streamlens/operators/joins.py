@@ -65,15 +65,19 @@ def time_range_join(left: DataFrame, right: DataFrame, left_ts: str, right_ts: s
     lb = F.floor(micros(F.col(left_ts)) / F.lit(width)).cast("bigint")
     l2 = left.withColumn("__jb", lb)
     # A partner of a right row at r lies in [r - upper, r - lower].
-    r2 = right.withColumn("__jb", F.explode(_bucket_copies(F.col(right_ts), -upper_us,
-                                                          -lower_us, width)))
-    lt, rt = micros(l2[left_ts]), micros(r2[right_ts])
+    r2 = right.withColumn("__jbr", F.explode(_bucket_copies(F.col(right_ts), -upper_us,
+                                                           -lower_us, width)))
+    renamed = {k: f"__rk{i}" for i, k in enumerate(keys)}
+    for k, alias in renamed.items():
+        r2 = r2.withColumnRenamed(k, alias)
+    lt, rt = micros(F.col(left_ts)), micros(F.col(right_ts))
     lo_ok = (rt > lt + F.lit(lower_us)) if lower_strict else (rt >= lt + F.lit(lower_us))
     hi_ok = (rt < lt + F.lit(upper_us)) if upper_strict else (rt <= lt + F.lit(upper_us))
-    cond = [l2["__jb"] == r2["__jb"], lo_ok, hi_ok] + [l2[k] == r2[k] for k in keys]
+    cond = F.col("__jb") == F.col("__jbr")
+    for k, alias in renamed.items():
+        cond = cond & (F.col(k) == F.col(alias))
+    cond = cond & lo_ok & hi_ok
     if extra is not None:
-        cond.append(extra)
+        cond = cond & extra
     joined = l2.join(r2, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined.drop("__jb")
-    return joined.drop(l2["__jb"]).drop(r2["__jb"]).drop(*[r2[k] for k in keys])
+    return joined.drop("__jb", "__jbr", *renamed.values())
