@@ -119,6 +119,37 @@ def rendered_frequencies(lists: DataFrame) -> DataFrame:
     return flat.select("window_start", "tag", tx.render_pair("tag", "cnt").alias("line"))
 
 
+def heavy_hitters(tweets: DataFrame, size: str = "1 hour", share: float = 0.01) -> DataFrame:
+    """Hashtags holding at least ``share`` of their window's hashtag
+    occurrences, with their count.
+
+    Counts per (window, tag) come from one partial-then-final aggregation
+    (a hot tag is combined map-side); the window total is a second, tiny
+    aggregate joined back on the window. The reported count is exact, which
+    is within any error bound a sketch would allow.
+    """
+    tags = tokens(tweets, "hashtags")
+    counts = windows.tumbling_count(tags, "ts", size, keys=["tag"], out="est_cnt")
+    totals = counts.groupBy("window_start").agg(F.sum("est_cnt").alias("__n"))
+    hot = counts.join(totals, "window_start").where(
+        F.col("est_cnt") >= F.lit(share) * F.col("__n"))
+    return hot.select("window_start", "window_end", "tag", "est_cnt")
+
+
+# Sketch precision for distinct users: 2^14 registers, about 0.8% error, and
+# exact in list mode for small counts.
+HLL_LG_K = 14
+
+
+def distinct_users_per_tag(tweets: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Sketched distinct users per hashtag and window (HLL, mergeable)."""
+    tags = tweets.select(from_epoch_ms("ts_ms").alias("ts"), "user_id",
+                         F.explode(tx.hashtags("text")).alias("tag"))
+    est = F.round(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K))).cast("bigint")
+    out = windows.window_agg(tags, "ts", size, [est.alias("est_users")], keys=["tag"])
+    return out.select("window_start", "window_end", "tag", "est_users")
+
+
 # -- jobs over stored tables -------------------------------------------------
 
 def trending_tag_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,6 +202,14 @@ def rendered_tag_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return rendered_frequencies(trending_tag_frequencies(spark, base_dir))
 
 
+def approx_heavy_hitter_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return heavy_hitters(read_table(spark, base_dir, "tweets"))
+
+
+def approx_distinct_users_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return distinct_users_per_tag(read_table(spark, base_dir, "tweets"))
+
+
 # -- reference SQL (DuckDB) over the same tables -----------------------------
 
 _WORDS_SQL = """
