@@ -99,3 +99,8 @@ def processing_time_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- reference SQL (DuckDB) over the same tables -----------------------------
 
 STREAM_APPEND_TO_TABLE_SQL = "SELECT seq, ts, key, value, arrived_at FROM int_events"
+
+DEDUPLICATED_TWEETS_SQL = """
+SELECT tweet_id, ts_ms, user_id, text, location, arrived_at
+FROM tweets QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY arrived_at) = 1
+"""
