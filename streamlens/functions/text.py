@@ -68,25 +68,6 @@ def tokenize(text: Column | str, mode: str = "words") -> Column:
         raise ValueError(f"unknown tokenizer {mode!r}; use one of {sorted(modes)}")
 
 
-def count_tokens(tokens: Column | str, name: str = "token") -> Column:
-    """Distinct tokens of one array with their occurrence counts, as
-    ``array<struct<name, cnt>>``, computed inside the row (no shuffle).
-
-    The array is sorted so equal tokens are adjacent; a token's count is the
-    distance between its first and last position.
-    """
-    arr = F.array_sort(_col(tokens))
-    rev = F.reverse(arr)
-    n = F.size(arr)
-
-    def pair(t: Column) -> Column:
-        first = F.array_position(arr, t)
-        last = n - F.array_position(rev, t) + 1
-        return F.struct(t.alias(name), (last - first + 1).cast("bigint").alias("cnt"))
-
-    return F.transform(F.array_distinct(arr), pair)
-
-
 def render_pair(tag: Column | str, cnt: Column | str) -> Column:
     """``<tag,count>``, the text form of one tag frequency."""
     return F.concat(F.lit("<"), _col(tag), F.lit(","), _col(cnt).cast("string"), F.lit(">"))

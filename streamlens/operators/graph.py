@@ -1,19 +1,9 @@
 """Graphs from edge changes: live edges and connected components.
 
-Components are found by min-label propagation with pointer jumping, all as
-DataFrame joins and aggregations:
-
-* every node starts labelled with its own id;
-* each round, a node takes the smallest label among itself and its
-  neighbours, then jumps to the label of its label;
-* rounds stop when no label changes.
-
-Labels only decrease and always name a node of the same component, so the
-fixpoint labels every node with its component's smallest id. Pointer jumping
-halves label chains, so rounds grow with the logarithm of the diameter on
-typical graphs. Each round's labels are checkpointed below
-``spark.checkpoint.dir`` so lineage stays short and a lost executor costs at
-most one round. The driver only loops over rounds and reads one count.
+Components are found by repeated graph contraction (hooking by hashed
+priority, then renaming), all as DataFrame joins and aggregations; see
+:func:`components`. The driver only loops over rounds and reads one count
+per round.
 
 Several graphs can be solved at once: ``group`` columns (for example a
 snapshot time) are part of every key.
@@ -23,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.session import ensure_checkpoint_dir
+from streamlens.session import LineageCutter
 
 
 def normalized_changes(changes: DataFrame) -> DataFrame:
@@ -47,49 +37,60 @@ def live_edges(changes: DataFrame) -> DataFrame:
                 .select("node_a", "node_b", F.col("last.ts").alias("added_at")))
 
 
+def _rank(node: Column) -> Column:
+    """Hook priority of a node: a hash of its id, ties broken by the id."""
+    return F.struct(F.xxhash64(node).alias("h"), node.alias("id"))
+
+
 def components(edges: DataFrame, group: Sequence[str] = (), src: str = "node_a",
-               dst: str = "node_b", checkpoint: bool = True) -> DataFrame:
+               dst: str = "node_b") -> DataFrame:
     """Connected components of undirected ``edges`` (per ``group``).
 
     Returns one row per vertex: group columns, node_id, component_id (the
     smallest node id of its component) and component_size. A self-loop makes
     its node a vertex of its own component.
+
+    Each round contracts the graph. Every linked node hooks to the neighbour
+    of lowest hashed priority if that is lower than its own, and is renamed
+    to its hook's hook. A node is only ever renamed to a node of its own
+    component, and renaming both ends of every edge keeps connectivity.
+    Edges that end up inside one name are dropped, so the edge set shrinks
+    every round; rounds stop when none is left. Hashed priorities make
+    chains of hooks short whatever the id order, so about log(n) rounds are
+    needed even on a path numbered end to end. Every round's names and
+    remaining edges are written below ``spark.checkpoint.dir`` and read
+    back, so lineage stays short and a lost executor costs at most a round.
+    The component id is the smallest node id carrying the final name.
     """
     group = list(group)
-    if checkpoint:
-        ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(*group, F.col(src).alias("u"), F.col(dst).alias("v"))
-    both = (e.unionByName(e.select(*group, F.col("v").alias("u"), F.col("u").alias("v")))
-              .where(F.col("u") != F.col("v")).distinct())
-    if checkpoint:
-        both = both.checkpoint()
+    spark = edges.sparkSession
+    cut = LineageCutter(spark, "components")
+    e = cut(edges.select(*group, F.col(src).alias("u"), F.col(dst).alias("v")))
     nodes = (e.select(*group, F.col("u").alias("node"))
               .unionByName(e.select(*group, F.col("v").alias("node"))).distinct())
-    labels = nodes.withColumn("label", F.col("node"))
-    if checkpoint:
-        labels = labels.checkpoint()
-    while True:
-        # Smallest label among the node and its neighbours.
-        offered = (both.join(labels.withColumnRenamed("node", "u"), [*group, "u"])
-                       .select(*group, F.col("v").alias("node"), "label"))
-        merged = (labels.unionByName(offered).groupBy(*group, "node")
-                        .agg(F.min("label").alias("label")))
-        # Pointer jumping: adopt the label of the current label.
-        jumped = merged.join(
-            merged.select(*group, F.col("node").alias("label"), F.col("label").alias("ll")),
-            [*group, "label"], "left")
-        new = jumped.select(*group, "node", F.least("label", "ll").alias("label"))
-        if checkpoint:
-            new = new.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), [*group, "node"])
-                      .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy(*group, "label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, [*group, "label"])
-                  .select(*group, F.col("node").alias("node_id"),
-                          F.col("label").alias("component_id"), "component_size"))
+    labels = cut(nodes.withColumn("label", F.col("node")))
+    links = cut(e.unionByName(e.select(*group, F.col("v").alias("u"), F.col("u").alias("v")))
+                 .where(F.col("u") != F.col("v")).distinct())
+    while links.limit(1).count() > 0:
+        best = links.groupBy(*group, "u").agg(F.min(_rank(F.col("v"))).alias("m"))
+        hooks = cut(best.select(*group, "u", F.when(F.col("m") < _rank(F.col("u")), F.col("m.id"))
+                                .otherwise(F.col("u")).alias("p")))
+        up = hooks.select(*group, F.col("u").alias("p"), F.col("p").alias("pp"))
+        name = cut(hooks.join(up, [*group, "p"], "left")
+                        .select(*group, "u", F.coalesce("pp", "p").alias("q")))
+        name_u = name.select(*group, "u", F.col("q").alias("qu"))
+        name_v = name.select(*group, F.col("u").alias("v"), F.col("q").alias("qv"))
+        links = cut(links.join(name_u, [*group, "u"]).join(name_v, [*group, "v"])
+                         .where(F.col("qu") != F.col("qv"))
+                         .select(*group, F.col("qu").alias("u"), F.col("qv").alias("v"))
+                         .distinct())
+        relabel = name.select(*group, F.col("u").alias("label"), F.col("q").alias("new"))
+        labels = cut(labels.join(relabel, [*group, "label"], "left")
+                           .select(*group, "node", F.coalesce("new", "label").alias("label")))
+    comps = labels.groupBy(*group, "label").agg(F.min("node").alias("component_id"),
+                                               F.count(F.lit(1)).alias("component_size"))
+    return (labels.join(comps, [*group, "label"])
+                  .select(*group, F.col("node").alias("node_id"), "component_id", "component_size"))
 
 
 def snapshot_edges(changes: DataFrame, every_us: int = 3_600_000_000) -> DataFrame:

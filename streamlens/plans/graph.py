@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators import graph
+from streamlens.session import LineageCutter
 from streamlens.sources.tables import read_table
 
 
@@ -19,7 +20,8 @@ def hourly_component_counts(changes: DataFrame, every_us: int = 3_600_000_000) -
     """Per hour boundary: live edges, vertices, components and the size of
     the largest component of the graph formed by earlier changes. All
     snapshots are solved in one grouped run."""
-    edges = graph.snapshot_edges(changes, every_us)
+    edges = LineageCutter(changes.sparkSession, "snapshot_edges")(
+        graph.snapshot_edges(changes, every_us))
     labels = graph.components(edges, group=["snapshot_at"])
     per_comp = labels.groupBy("snapshot_at", "component_id").agg(F.count(F.lit(1)).alias("n"))
     stats = per_comp.groupBy("snapshot_at").agg(

@@ -85,10 +85,17 @@ def tumbling_word_counts(tweets: DataFrame, size: str = MINUTE) -> DataFrame:
 
 def per_post_counts(tweets: DataFrame, mode: str = "words", name: str = "tag") -> DataFrame:
     """For each post row, each distinct token with its count and the post's
-    time. Counting happens inside the row, so repeated rows stay separate
-    and nothing is shuffled."""
-    counted = tweets.select("tweet_id", "ts_ms",
-                            F.inline(tx.count_tokens(tx.tokenize("text", mode), name)))
+    time; repeated rows stay separate.
+
+    Rows get an id before tokenizing (in its own projection, so the id is
+    per post, not per token). The count by (row id, token) is combined
+    map-side, because a post's tokens never leave its partition, and the
+    shuffle carries only the distinct pairs. The id depends only on the
+    scan's partitioning, so a recomputed task reproduces it.
+    """
+    posts = tweets.select(F.monotonically_increasing_id().alias("__row"), "tweet_id", "ts_ms", "text")
+    toks = posts.select("__row", "tweet_id", "ts_ms", F.explode(tx.tokenize("text", mode)).alias(name))
+    counted = toks.groupBy("__row", "tweet_id", "ts_ms", name).agg(F.count(F.lit(1)).alias("cnt"))
     return counted.select("tweet_id", "ts_ms", name, "cnt")
 
 

@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -74,3 +75,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared root for one run of a job."""
     return f"{checkpoint_root(spark)}/streamlens/{purpose}/{uuid.uuid4().hex}"
+
+
+class LineageCutter:
+    """Cut a DataFrame's lineage by writing it as Parquet below one fresh
+    folder of the shared work root and reading it back.
+
+    Iterative jobs call this once per step: the next step's plan starts from
+    stored files, so plans do not grow with the number of steps and a lost
+    executor costs at most one step. Writing once and reading back also
+    avoids computing the step a second time, as an RDD checkpoint of an
+    unpersisted plan would.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = new_work_dir(spark, purpose)
+        self.steps = 0
+
+    def __call__(self, df):
+        self.steps += 1
+        path = f"{self.root}/step-{self.steps:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)

@@ -129,9 +129,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's task slots when a scan yields fewer
+    partitions than that (a file of one large row group is read by a single
+    task). Large inputs split into many partitions already and pass through
+    unchanged, so this never adds a shuffle at scale."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table from ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)))
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
