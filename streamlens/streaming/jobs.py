@@ -160,6 +160,63 @@ def running_average_stream(stream: DataFrame) -> DataFrame:
         _running_avg_update, _AVG_OUT, _AVG_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+# -- per-key state: count windows -------------------------------------------------
+
+_CW_OUT = T.StructType([
+    T.StructField("key", T.IntegerType()), T.StructField("grp", T.LongType()),
+    T.StructField("first_seq", T.LongType()), T.StructField("last_seq", T.LongType()),
+    T.StructField("total", T.LongType())])
+_CW_STATE = T.StructType([
+    T.StructField("grp", T.LongType()), T.StructField("n", T.LongType()),
+    T.StructField("first_seq", T.LongType()), T.StructField("total", T.LongType()),
+    T.StructField("valued", T.LongType())])
+
+
+def _count_window_update(size: int):
+    def update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        grp, n, first, total, valued = state.get if state.exists else (0, 0, None, 0, 0)
+        batch = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+        out = []
+        for seq, value in zip(batch["seq"].tolist(), batch["value"].tolist()):
+            if n == 0:
+                first = seq
+            n += 1
+            if value is not None and value == value:
+                total += int(value)
+                valued += 1
+            if n == size:
+                out.append((int(key[0]), grp, first, seq, total if valued else None))
+                grp, n, first, total, valued = grp + 1, 0, None, 0, 0
+        state.update((grp, n, first, total, valued))
+        yield pd.DataFrame(out, columns=["key", "grp", "first_seq", "last_seq", "total"]).astype(
+            {"key": "int32", "grp": "int64", "first_seq": "int64", "last_seq": "int64",
+             "total": "Int64"})
+    return update
+
+
+def count_windows_stream(stream: DataFrame, size: int = 10) -> DataFrame:
+    """Per key, the sum of each consecutive group of ``size`` events in
+    ``seq`` order, emitted as soon as a group is full; the open group's
+    count and partial sum are the only state per key."""
+    keyed = stream.where(F.col("key").isNotNull()).select("seq", "key", "value")
+    return keyed.groupBy("key").applyInPandasWithState(
+        _count_window_update(size), _CW_OUT, _CW_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+# -- closed windows to a per-row callback ------------------------------------------
+
+def window_lists_to_callback(tokens: DataFrame, ts: str, size: str, slide: str, delay: str,
+                             callback: Callable[[int, object], None], checkpoint: str,
+                             token: str = "tag") -> StreamingQuery:
+    """Count tokens per sliding window and, when a window closes, hand its
+    whole frequency list, unrolled to one ``(window_start, tag, cnt)`` row
+    per token, to ``callback(batch_id, row)`` on the executors."""
+    counts = windows.window_agg(tokens.withWatermark(ts, delay), ts, size,
+                                [F.count(F.lit(1)).alias("cnt")], [token], slide)
+    rows = counts.select("window_start", F.col(token).alias("tag"), "cnt")
+    return write_each(rows, callback, checkpoint)
+
+
 # -- task durations as a changelog ----------------------------------------------
 
 def task_durations_stream(lines: DataFrame, out_root: str, quarantine_root: str,

@@ -113,3 +113,34 @@ def test_closed_window_top_k_equals_batch(spark, tiny):
     want = tags.trending_top_k_tags(spark, tiny).where(
         F.unix_millis("window_end") <= F.lit(last_end))
     _same(got, want)
+
+
+def test_count_windows_stream_equals_batch(spark, tiny):
+    from streamlens.plans import counters
+    work = new_work_dir(spark, "test_cw")
+    src = read_table(spark, tiny, "int_events")
+    replay.write_slices(src, "seq", f"{work}/in", 4)
+    out = jobs.count_windows_stream(replay.watch(spark, f"{work}/in", SCHEMAS["int_events"]))
+    jobs.run_available(out.writeStream.format("parquet").option("path", f"{work}/out")
+                       .option("checkpointLocation", f"{work}/ckpt"))
+    _same(spark.read.parquet(f"{work}/out"), counters.count_window_sums_per_key(spark, tiny))
+
+
+def test_window_lists_reach_callback_once(spark, tiny):
+    work = new_work_dir(spark, "test_lists")
+    src = read_table(spark, tiny, "tweets")
+    replay.write_slices(src, "ts_ms", f"{work}/in", 3)
+    stream = replay.watch(spark, f"{work}/in", SCHEMAS["tweets"])
+    toks = stream.select(F.timestamp_millis("ts_ms").alias("ts"),
+                         F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z0-9_]+"), 0)).alias("tag"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def callback(batch_id, row):
+        seen.add(row.cnt)
+
+    jobs.window_lists_to_callback(toks, "ts", "60 seconds", "10 seconds", "0 seconds", callback,
+                                  f"{work}/ckpt")
+    last = src.agg(F.max("ts_ms")).first()[0]
+    want = tags.sliding_token_counts(src).where(F.unix_millis("window_end") <= F.lit(last)) \
+        .agg(F.sum("cnt")).first()[0]
+    assert seen.value == want
