@@ -107,3 +107,11 @@ def absence_stream(events: DataFrame, first: str = "a", second: str = "b",
     joined = a.join(b, cond, "leftOuter")
     return joined.where(F.col("b_ts").isNull()).select(
         "event_id", "ts", "source_id", (F.col("ts") + F.expr(f"INTERVAL {within}")).alias("deadline"))
+
+
+def sliding_counts_stream(events: DataFrame, size: str = "60 seconds", slide: str = "10 seconds",
+                          delay: str = "0 seconds") -> DataFrame:
+    """Rows per key and sliding window with a monotonic watermark: a row
+    counts only in those of its windows that are still open."""
+    keyed = events.where(F.col("key").isNotNull()).withWatermark("ts", delay)
+    return windows.window_agg(keyed, "ts", size, [F.count(F.lit(1)).alias("cnt")], ["key"], slide)

@@ -83,3 +83,30 @@ def test_text_sink_hourly_and_discard(spark, tmp_path):
     assert sorted((r.hour, r.value) for r in back.collect()) == [
         ("1970-01-01-00", "a"), ("1970-01-01-01", "b"), ("1970-01-01-01", "c")]
     discard(df)
+
+
+def test_sliding_counts_stream_matches_batch_on_ordered_replay(spark, tiny):
+    work = new_work_dir(spark, "t_sliding")
+    got = _run(spark, et.sliding_counts_stream(_replay(spark, tiny, "int_events", "ts", work)), work)
+    src = read_table(spark, tiny, "int_events")
+    last = src.agg(F.max("ts")).first()[0]
+    want = counters.sliding_value_sums_of(src).select("window_start", "window_end", "key",
+                                                      F.col("events").alias("cnt")) \
+        .where(F.col("window_end") <= F.lit(last))
+    assert normalize(spark_rows(got)) == normalize(spark_rows(want))
+
+
+def test_random_int_stream_is_repeatable(spark):
+    from streamlens.sources.generators import random_int_stream, random_ints
+    work = new_work_dir(spark, "t_rate")
+    q = (random_int_stream(spark, 200, bound=10, seed=5).writeStream.format("parquet")
+         .option("path", f"{work}/out").option("checkpointLocation", f"{work}/ckpt").start())
+    import time
+    time.sleep(3)
+    q.processAllAvailable()
+    q.stop()
+    got = spark.read.parquet(f"{work}/out").select("idx", "value")
+    n = got.count()
+    assert n > 0
+    want = random_ints(spark, n + 1000, bound=10, seed=5)
+    assert got.join(want, "idx").where(got.value != want.value).count() == 0
