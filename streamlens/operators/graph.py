@@ -73,8 +73,8 @@ def components(edges: DataFrame, group: Sequence[str] = (), src: str = "node_a",
                  .where(F.col("u") != F.col("v")).distinct())
     while links.limit(1).count() > 0:
         best = links.groupBy(*group, "u").agg(F.min(_rank(F.col("v"))).alias("m"))
-        hooks = cut(best.select(*group, "u", F.when(F.col("m") < _rank(F.col("u")), F.col("m.id"))
-                                .otherwise(F.col("u")).alias("p")))
+        hooks = best.select(*group, "u", F.when(F.col("m") < _rank(F.col("u")), F.col("m.id"))
+                            .otherwise(F.col("u")).alias("p"))
         up = hooks.select(*group, F.col("u").alias("p"), F.col("p").alias("pp"))
         name = cut(hooks.join(up, [*group, "p"], "left")
                         .select(*group, "u", F.coalesce("pp", "p").alias("q")))
