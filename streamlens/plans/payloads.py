@@ -81,11 +81,11 @@ def quality_summary(payloads: DataFrame) -> DataFrame:
 # -- jobs over stored tables -------------------------------------------------
 
 def json_payload_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records(read_table(spark, base_dir, "api_payloads"))
+    return records(read_table(spark, base_dir, "api_payloads", spread_rows=True))
 
 
 def payload_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality_summary(read_table(spark, base_dir, "api_payloads"))
+    return quality_summary(read_table(spark, base_dir, "api_payloads", spread_rows=True))
 
 
 # -- reference SQL (DuckDB) over the same tables -----------------------------

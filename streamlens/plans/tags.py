@@ -160,49 +160,49 @@ def distinct_users_per_tag(tweets: DataFrame, size: str = "1 hour") -> DataFrame
 # -- jobs over stored tables -------------------------------------------------
 
 def trending_tag_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trending_frequencies(read_table(spark, base_dir, "tweets"))
+    return trending_frequencies(read_table(spark, base_dir, "tweets", spread_rows=True))
 
 
 def trending_top_k_tags(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    return top_k_words(read_table(spark, base_dir, "tweets"), k)
+    return top_k_words(read_table(spark, base_dir, "tweets", spread_rows=True), k)
 
 
 def trending_hashtags_top_k(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    return top_k_hashtags(read_table(spark, base_dir, "tweets"),
+    return top_k_hashtags(read_table(spark, base_dir, "tweets", spread_rows=True),
                           read_table(spark, base_dir, "allowed_tags"), k)
 
 
 def trending_tags_by_location(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    return top_k_hashtags_by_cell(read_table(spark, base_dir, "tweets"), k)
+    return top_k_hashtags_by_cell(read_table(spark, base_dir, "tweets", spread_rows=True), k)
 
 
 def trending_char_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return char_frequencies(read_table(spark, base_dir, "tweets"))
+    return char_frequencies(read_table(spark, base_dir, "tweets", spread_rows=True))
 
 
 def tumbling_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tumbling_word_counts(read_table(spark, base_dir, "tweets"))
+    return tumbling_word_counts(read_table(spark, base_dir, "tweets", spread_rows=True))
 
 
 def char_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_post_counts(read_table(spark, base_dir, "tweets"), "chars", "token")
+    return per_post_counts(read_table(spark, base_dir, "tweets", spread_rows=True), "chars", "token")
 
 
 def per_tweet_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_post_counts(read_table(spark, base_dir, "tweets"), "words", "tag")
+    return per_post_counts(read_table(spark, base_dir, "tweets", spread_rows=True), "words", "tag")
 
 
 def hashtag_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hashtag_occurrences(read_table(spark, base_dir, "tweets"))
+    return hashtag_occurrences(read_table(spark, base_dir, "tweets", spread_rows=True))
 
 
 def valid_hashtag_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return valid_hashtag_counts(read_table(spark, base_dir, "tweets"),
+    return valid_hashtag_counts(read_table(spark, base_dir, "tweets", spread_rows=True),
                                 read_table(spark, base_dir, "allowed_tags"))
 
 
 def tweet_hash_buckets(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
-    return post_buckets(read_table(spark, base_dir, "tweets"), n)
+    return post_buckets(read_table(spark, base_dir, "tweets", spread_rows=True), n)
 
 
 def rendered_tag_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,11 +210,11 @@ def rendered_tag_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_heavy_hitter_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return heavy_hitters(read_table(spark, base_dir, "tweets"))
+    return heavy_hitters(read_table(spark, base_dir, "tweets", spread_rows=True))
 
 
 def approx_distinct_users_per_tag(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_users_per_tag(read_table(spark, base_dir, "tweets"))
+    return distinct_users_per_tag(read_table(spark, base_dir, "tweets", spread_rows=True))
 
 
 # -- reference SQL (DuckDB) over the same tables -----------------------------

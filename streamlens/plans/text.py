@@ -61,16 +61,16 @@ def watched_word_count(spark: SparkSession, folder: str, out_root: str, checkpoi
 # -- jobs over stored tables -------------------------------------------------
 
 def word_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return line_words(read_table(spark, base_dir, "text_lines"))
+    return line_words(read_table(spark, base_dir, "text_lines", spread_rows=True))
 
 
 def file_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return window_word_counts(read_table(spark, base_dir, "text_lines")).select(
+    return window_word_counts(read_table(spark, base_dir, "text_lines", spread_rows=True)).select(
         "window_start", "window_end", "word", "cnt")
 
 
 def space_token_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return window_space_token_counts(read_table(spark, base_dir, "text_lines")).select(
+    return window_space_token_counts(read_table(spark, base_dir, "text_lines", spread_rows=True)).select(
         "window_start", "window_end", "token", "cnt")
 
 

@@ -140,9 +140,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``base_dir`` with its declared schema."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Read one input table from ``base_dir`` with its declared schema.
+
+    Jobs with heavy work per row (tokenizing text, parsing JSON) pass
+    ``spread_rows`` so a scan of few splits does not leave that work to one
+    task; light jobs skip the extra exchange.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(df) if spread_rows else df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
