@@ -105,6 +105,18 @@ def click_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return click_stats(read_table(spark, base_dir, "click_counts"))
 
 
+# Jobs over a folder of stored tables, for the command line.
+JOBS = (
+    "sliding_value_sums",
+    "sliding_key_counts",
+    "rewindowed_active_keys",
+    "running_average_per_key",
+    "count_window_sums",
+    "count_window_sums_per_key",
+    "click_window_stats",
+)
+
+
 # -- reference SQL (DuckDB) over the same tables -----------------------------
 
 SLIDING_VALUE_SUMS_SQL = """

@@ -116,6 +116,15 @@ def tweets_near_cabs(spark: SparkSession, base_dir: str) -> DataFrame:
                            read_table(spark, base_dir, "cab_pings"))
 
 
+# Jobs over a folder of stored tables, for the command line.
+JOBS = (
+    "latest_cab_position",
+    "cab_hex_density",
+    "approx_distinct_cabs_per_cell",
+    "tweets_near_cabs",
+)
+
+
 # -- reference SQL (DuckDB) over the same tables -----------------------------
 
 LATEST_CAB_POSITION_SQL = """

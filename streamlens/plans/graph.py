@@ -50,6 +50,14 @@ def component_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_component_counts(read_table(spark, base_dir, "edge_changes"))
 
 
+# Jobs over a folder of stored tables, for the command line.
+JOBS = (
+    "live_edges",
+    "connected_components",
+    "component_counts_hourly",
+)
+
+
 # -- reference SQL (DuckDB) over the same tables -----------------------------
 
 LIVE_EDGES_SQL = """

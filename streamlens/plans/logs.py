@@ -217,6 +217,20 @@ def approx_task_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFr
     return quantiles(durations(_valid(spark, base_dir)))
 
 
+# Jobs over a folder of stored tables, for the command line.
+JOBS = (
+    "parsed_task_log",
+    "latest_start_per_task",
+    "task_durations",
+    "matched_end_lines",
+    "orphan_end_tasks",
+    "task_reconcile_counts",
+    "application_run_span",
+    "task_duration_report",
+    "approx_task_duration_quantiles",
+)
+
+
 # -- reference SQL (DuckDB) over the same tables -----------------------------
 
 PARSED_TASK_LOG_SQL = r"""

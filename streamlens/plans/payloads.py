@@ -88,6 +88,13 @@ def payload_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_summary(read_table(spark, base_dir, "api_payloads", spread_rows=True))
 
 
+# Jobs over a folder of stored tables, for the command line.
+JOBS = (
+    "json_payload_records",
+    "payload_quality_summary",
+)
+
+
 # -- reference SQL (DuckDB) over the same tables -----------------------------
 
 JSON_PAYLOAD_RECORDS_SQL = """

@@ -152,6 +152,19 @@ def event_time_late_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_row_report(spark, base_dir)
 
 
+# Jobs over a folder of stored tables, for the command line.
+JOBS = (
+    "celsius_readings",
+    "rendered_sensor_lines",
+    "sensor_window_average",
+    "late_sensor_readings",
+    "sensor_hourly_average",
+    "approx_sensor_hourly_quantiles",
+    "deduplicated_sensor_readings",
+    "event_time_late_report",
+)
+
+
 # -- reference SQL (DuckDB) over the same tables -----------------------------
 
 CELSIUS_READINGS_SQL = """

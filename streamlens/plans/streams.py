@@ -96,6 +96,17 @@ def processing_time_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged
 
 
+# Jobs over a folder of stored tables, for the command line.
+JOBS = (
+    "stream_append_to_table",
+    "watched_table_row_count",
+    "task_durations_stream",
+    "connected_components_stream",
+    "deduplicated_tweets",
+    "processing_time_word_count",
+)
+
+
 # -- reference SQL (DuckDB) over the same tables -----------------------------
 
 STREAM_APPEND_TO_TABLE_SQL = "SELECT seq, ts, key, value, arrived_at FROM int_events"

@@ -217,6 +217,25 @@ def approx_distinct_users_per_tag(spark: SparkSession, base_dir: str) -> DataFra
     return distinct_users_per_tag(read_table(spark, base_dir, "tweets", spread_rows=True))
 
 
+# Jobs over a folder of stored tables, for the command line.
+JOBS = (
+    "trending_tag_frequencies",
+    "trending_top_k_tags",
+    "trending_hashtags_top_k",
+    "trending_tags_by_location",
+    "trending_char_frequencies",
+    "tumbling_tag_counts",
+    "char_tokens",
+    "per_tweet_term_counts",
+    "hashtag_tokens",
+    "valid_hashtag_counts_job",
+    "tweet_hash_buckets",
+    "rendered_tag_frequencies",
+    "approx_heavy_hitter_tags",
+    "approx_distinct_users_per_tag",
+)
+
+
 # -- reference SQL (DuckDB) over the same tables -----------------------------
 
 _WORDS_SQL = """

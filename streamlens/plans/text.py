@@ -74,6 +74,14 @@ def space_token_count(spark: SparkSession, base_dir: str) -> DataFrame:
         "window_start", "window_end", "token", "cnt")
 
 
+# Jobs over a folder of stored tables, for the command line.
+JOBS = (
+    "word_tokens_job",
+    "file_word_count",
+    "space_token_count",
+)
+
+
 # -- reference SQL (DuckDB) over the same tables -----------------------------
 
 WORD_TOKENS_SQL = """
