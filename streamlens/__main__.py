@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from streamlens.jobs import catalogue
 from streamlens.session import build_session
 
@@ -33,9 +35,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
+    existing = SparkSession.getActiveSession()
     spark = build_session(master=args.master, app_name=f"streamlens-{args.job}")
     jobs[args.job](spark, args.tables).write.mode("errorifexists").format(args.format).save(args.output)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
