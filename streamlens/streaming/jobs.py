@@ -176,21 +176,35 @@ def _count_window_update(size: int):
     def update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         grp, n, first, total, valued = state.get if state.exists else (0, 0, None, 0, 0)
         batch = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-        out = []
-        for seq, value in zip(batch["seq"].tolist(), batch["value"].tolist()):
-            if n == 0:
-                first = seq
-            n += 1
-            if value is not None and value == value:
-                total += int(value)
-                valued += 1
-            if n == size:
-                out.append((int(key[0]), grp, first, seq, total if valued else None))
-                grp, n, first, total, valued = grp + 1, 0, None, 0, 0
-        state.update((grp, n, first, total, valued))
-        yield pd.DataFrame(out, columns=["key", "grp", "first_seq", "last_seq", "total"]).astype(
-            {"key": "int32", "grp": "int64", "first_seq": "int64", "last_seq": "int64",
-             "total": "Int64"})
+        seq = batch["seq"].to_numpy(dtype="int64")
+        present = batch["value"].notna().to_numpy()
+        vals = np.where(present, batch["value"].fillna(0).to_numpy(dtype="int64"), 0)
+        # Position of each row in the key's sequence since the open group began.
+        pos = n + np.arange(len(seq), dtype="int64")
+        offset = pos // size
+        starts = np.flatnonzero(np.r_[True, offset[1:] != offset[:-1]])
+        sums = np.add.reduceat(vals, starts)
+        counts = np.add.reduceat(present.astype("int64"), starts)
+        firsts = seq[starts]
+        lasts = seq[np.r_[starts[1:], len(seq)] - 1]
+        # The open group's earlier rows belong to the first group here.
+        sums[0] += total
+        counts[0] += valued
+        if n > 0:
+            firsts[0] = first
+        full = (np.r_[starts[1:], len(seq)] - starts + np.where(np.arange(len(starts)) == 0, n, 0)) == size
+        done = pd.DataFrame({
+            "key": np.full(int(full.sum()), key[0], dtype="int32"),
+            "grp": grp + offset[starts][full],
+            "first_seq": firsts[full], "last_seq": lasts[full],
+            "total": pd.array(np.where(counts[full] > 0, sums[full], 0), dtype="Int64")})
+        done.loc[counts[full] == 0, "total"] = pd.NA
+        if full[-1]:
+            state.update((int(grp + offset[-1] + 1), 0, None, 0, 0))
+        else:
+            state.update((int(grp + offset[-1]), int(pos[-1] - offset[-1] * size + 1),
+                          int(firsts[-1]), int(sums[-1]), int(counts[-1])))
+        yield done
     return update
 
 

@@ -144,3 +144,27 @@ def test_window_lists_reach_callback_once(spark, tiny):
     want = tags.sliding_token_counts(src).where(F.unix_millis("window_end") <= F.lit(last)) \
         .agg(F.sum("cnt")).first()[0]
     assert seen.value == want
+
+
+def test_count_windows_stream_small_batches(spark):
+    # Values made up for the test: nulls, a key spanning many micro-batches.
+    work = new_work_dir(spark, "test_cw_small")
+    from pyspark.sql.types import StructType, StructField, LongType, IntegerType
+    schema = StructType([StructField("seq", LongType()), StructField("key", IntegerType()),
+                         StructField("value", IntegerType())])
+    rows = [(i, i % 2, None if i % 7 == 0 else i) for i in range(1, 58)]
+    for lo in range(0, len(rows), 6):
+        spark.createDataFrame(rows[lo:lo + 6], schema).coalesce(1).write.mode("append").parquet(f"{work}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    jobs.run_available(jobs.count_windows_stream(stream, size=4).writeStream.format("parquet")
+                       .option("path", f"{work}/out").option("checkpointLocation", f"{work}/ckpt"))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").select(
+        "key", "grp", "first_seq", "last_seq", "total").collect())
+    want = []
+    for k in (0, 1):
+        mine = [(s, v) for s, kk, v in rows if kk == k]
+        for g in range(len(mine) // 4):
+            part = mine[g * 4:(g + 1) * 4]
+            vals = [v for _, v in part if v is not None]
+            want.append((k, g, part[0][0], part[-1][0], sum(vals) if vals else None))
+    assert got == sorted(want)
