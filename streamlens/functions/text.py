@@ -75,12 +75,29 @@ def render_pair(tag: Column | str, cnt: Column | str) -> Column:
 
 def render_double(value: Column | str) -> Column:
     """Shortest round-trip decimal text of a double, with at least one
-    digit after the point (``65.0``, ``71.438``), and ``null`` for null."""
+    digit after the point (``65.0``, ``71.438``, ``0.0005``), and ``null``
+    for null. Magnitudes below 1e-4 or from 1e16 use an exponent, as in
+    ``1e-05`` or ``1.5e+16``.
+
+    The JVM's own text has the shortest digits but switches to an exponent
+    outside [1e-3, 1e7); those digits are re-spelled here.
+    """
     v = _col(value)
     text = v.cast("string")
-    plain = F.when(F.instr(text, "E") > 0, text).when(
-        F.instr(text, ".") > 0, text).otherwise(F.concat(text, F.lit(".0")))
-    return F.coalesce(plain, F.lit("null"))
+    has_exp = F.instr(text, "E") > 0
+    mantissa = F.substring_index(text, "E", 1)
+    exp = F.substring_index(text, "E", -1).cast("int")
+    # Plain spelling from the same digits: via decimal, trailing zeros cut.
+    digits = F.regexp_replace(v.cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    short_mantissa = F.regexp_replace(mantissa, r"\.0$", "")
+    sci = F.concat(short_mantissa, F.lit("e"), F.format_string("%+03d", exp))
+    spelled = (F.when(~has_exp, F.when(F.instr(text, ".") > 0, text)
+                      .when(text.isin("NaN", "Infinity", "-Infinity"), text)
+                      .otherwise(F.concat(text, F.lit(".0"))))
+                .when((exp >= -4) & (exp < 16), plain)
+                .otherwise(sci))
+    return F.coalesce(spelled, F.lit("null"))
 
 
 def render_sensor_line(sensor_id: Column | str, ts_ms: Column | str,

@@ -61,3 +61,12 @@ def test_quantiles_within_rank_error(spark, sf):
             tol = max(1, 0.01 * n)
             ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-9]
             assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_render_double_matches_shortest_repr(spark):
+    from streamlens.functions.text import render_double
+    vals = [65.0, 71.438, -40.0, 0.0005, 0.00012, 1e-05, 1.5e-07, 12345678.0, 123456789.125,
+            1e16, 1.5e16, 0.019, 169.858, 0.1, 1e-4, 9999999.0, 1e7, -0.00075]
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "v double")
+    got = [r[0] for r in df.select(render_double("v")).collect()]
+    assert got == [repr(v) for v in vals] + ["null"]
