@@ -60,6 +60,21 @@ def late_readings(readings: DataFrame, size_us: int = 1_000_000,
                                           lag.alias("lag_ms"))
 
 
+def lateness_per_sensor(readings: DataFrame, size_us: int = 1_000_000,
+                        delay_us: int = 5_000_000) -> DataFrame:
+    """Per sensor: readings, readings a watermarked stream would drop, their
+    share, and the largest lag behind the watermark of a dropped reading, so
+    senders with clock or network trouble stand out."""
+    marked = mark_late(readings, size_us, delay_us)
+    lag = (F.floor(F.col("seen_max_us") / F.lit(1000)) - F.col("ts_ms")).cast("bigint")
+    out = marked.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("is_late"), 1)).alias("late_readings"),
+        F.max(F.when(F.col("is_late"), lag)).alias("max_lag_ms"))
+    return out.select("sensor_id", "readings", "late_readings",
+                      (F.col("late_readings") / F.col("readings")).alias("late_share"), "max_lag_ms")
+
+
 def hourly_stats(readings: DataFrame, size: str = "1 hour") -> DataFrame:
     """Per sensor and hour: readings (nulls included) and mean, minimum and
     maximum Celsius of the non-null ones."""
@@ -152,6 +167,10 @@ def event_time_late_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_row_report(spark, base_dir)
 
 
+def late_readings_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lateness_per_sensor(read_table(spark, base_dir, "sensor_readings"))
+
+
 # Jobs over a folder of stored tables, for the command line.
 JOBS = (
     "celsius_readings",
@@ -162,6 +181,7 @@ JOBS = (
     "approx_sensor_hourly_quantiles",
     "deduplicated_sensor_readings",
     "event_time_late_report",
+    "late_readings_per_sensor",
 )
 
 
@@ -213,3 +233,11 @@ SELECT '[' || sensor_id || ',' || ts_ms::VARCHAR || ',' ||
                      THEN temperature::VARCHAR ELSE temperature::VARCHAR || '.0' END, 'null') || ']' AS line
 FROM sensor_readings
 """
+
+LATE_READINGS_PER_SENSOR_SQL = f"""
+SELECT sensor_id, count(*)::BIGINT AS readings,
+       count(*) FILTER (WHERE floor(ts_ms / 1000) * 1000 + 1000 <= w - 5000)::BIGINT AS late_readings,
+       count(*) FILTER (WHERE floor(ts_ms / 1000) * 1000 + 1000 <= w - 5000) / count(*) AS late_share,
+       max(w - ts_ms) FILTER (WHERE floor(ts_ms / 1000) * 1000 + 1000 <= w - 5000)::BIGINT AS max_lag_ms
+FROM ({_SENSOR_SEEN_SQL}) s GROUP BY sensor_id
+"""

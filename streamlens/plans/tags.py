@@ -143,6 +143,24 @@ def heavy_hitters(tweets: DataFrame, size: str = "1 hour", share: float = 0.01)
     return hot.select("window_start", "window_end", "tag", "est_cnt")
 
 
+def hourly_tag_trend(tweets: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Per hashtag and hour with at least one use: the count, the count of
+    the same tag in the hour before (0 if none) and the change, to spot tags
+    that take off. The look-back is a window per tag over its hourly counts
+    (one row per hour), so a hot tag adds hours, not rows."""
+    from pyspark.sql import Window
+
+    counts = windows.tumbling_count(tokens(tweets, "hashtags"), "ts", size, keys=["tag"], out="cnt")
+    w = Window.partitionBy("tag").orderBy("window_start")
+    prev_start = F.lag("window_start").over(w)
+    prev_cnt = F.lag("cnt").over(w)
+    hour = F.expr(f"INTERVAL {size}")
+    before = F.when(prev_start == F.col("window_start") - hour, prev_cnt).otherwise(F.lit(0))
+    return counts.select("window_start", "window_end", "tag", "cnt",
+                         before.cast("bigint").alias("prev_cnt")).withColumn(
+        "change", F.col("cnt") - F.col("prev_cnt"))
+
+
 # Sketch precision for distinct users: 2^14 registers, about 0.8% error, and
 # exact in list mode for small counts.
 HLL_LG_K = 14
@@ -209,6 +227,10 @@ def rendered_tag_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return rendered_frequencies(trending_tag_frequencies(spark, base_dir))
 
 
+def hashtag_hourly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hourly_tag_trend(read_table(spark, base_dir, "tweets", spread_rows=True))
+
+
 def approx_heavy_hitter_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return heavy_hitters(read_table(spark, base_dir, "tweets", spread_rows=True))
 
@@ -233,6 +255,7 @@ JOBS = (
     "rendered_tag_frequencies",
     "approx_heavy_hitter_tags",
     "approx_distinct_users_per_tag",
+    "hashtag_hourly_trend",
 )
 
 
@@ -335,3 +358,12 @@ FROM (SELECT row_number() OVER () AS rid, tweet_id, ts_ms,
              unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS tag FROM tweets)
 GROUP BY rid, tweet_id, ts_ms, tag
 """
+
+HASHTAG_HOURLY_TREND_SQL = f"""
+WITH c AS (
+  SELECT to_timestamp((floor(ts_ms / 3600000) * 3600)::BIGINT) AS window_start, tag, count(*)::BIGINT AS cnt
+  FROM ({_HASHTAGS_SQL}) h GROUP BY 1, 2)
+SELECT c.window_start, c.window_start + INTERVAL 1 HOUR AS window_end, c.tag, c.cnt,
+       coalesce(p.cnt, 0)::BIGINT AS prev_cnt, (c.cnt - coalesce(p.cnt, 0))::BIGINT AS change
+FROM c LEFT JOIN c p ON p.tag = c.tag AND p.window_start = c.window_start - INTERVAL 1 HOUR
+"""

@@ -70,3 +70,7 @@ def test_render_double_matches_shortest_repr(spark):
     df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "v double")
     got = [r[0] for r in df.select(render_double("v")).collect()]
     assert got == [repr(v) for v in vals] + ["null"]
+
+
+def test_late_readings_per_sensor_matches_sql(spark, sf):
+    assert_same(sensors.late_readings_per_sensor(spark, sf), sensors.LATE_READINGS_PER_SENSOR_SQL, sf)

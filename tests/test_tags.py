@@ -67,3 +67,7 @@ def test_sliding_panes_equal_direct(spark, sf):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     total = toks.count()
     assert a.agg(F.sum("cnt")).first()[0] == 6 * total
+
+
+def test_hourly_trend_matches_sql(spark, sf):
+    assert_same(tags.hashtag_hourly_trend(spark, sf), tags.HASHTAG_HOURLY_TREND_SQL, sf)
