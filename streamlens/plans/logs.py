@@ -155,6 +155,14 @@ def quantiles(durs: DataFrame, accuracy: int = 10_000) -> DataFrame:
                       F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
+def duration_histogram(durs: DataFrame, bucket_ms: int = 1000) -> DataFrame:
+    """Matched tasks per application, task type and duration bucket of
+    ``bucket_ms`` (floor), to compare the shape of good and bad runs."""
+    bucket = (F.floor(F.col("duration_ms") / F.lit(bucket_ms)) * F.lit(bucket_ms)).cast("bigint")
+    return (durs.groupBy("application_id", "task_type", bucket.alias("bucket_start_ms"))
+                .agg(F.count(F.lit(1)).alias("tasks")))
+
+
 def run_report(log: DataFrame, quarantine_path: str | None = None,
                orphans_path: str | None = None,
                observation: Observation | None = None) -> DataFrame:
@@ -217,6 +225,10 @@ def approx_task_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFr
     return quantiles(durations(_valid(spark, base_dir)))
 
 
+def task_duration_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return duration_histogram(durations(_valid(spark, base_dir)))
+
+
 # Jobs over a folder of stored tables, for the command line.
 JOBS = (
     "parsed_task_log",
@@ -228,6 +240,7 @@ JOBS = (
     "application_run_span",
     "task_duration_report",
     "approx_task_duration_quantiles",
+    "task_duration_histogram",
 )
 
 
@@ -305,3 +318,9 @@ SELECT application_id, task_type,
        avg(ms) AS mean_ms
 FROM d GROUP BY 1, 2 HAVING count(ms) > 0
 """
+
+TASK_DURATION_HISTOGRAM_SQL = f"""
+SELECT application_id, task_type, (floor(duration_ms / 1000) * 1000)::BIGINT AS bucket_start_ms,
+       count(*)::BIGINT AS tasks
+FROM ({TASK_DURATIONS_SQL}) d GROUP BY 1, 2, 3
+"""

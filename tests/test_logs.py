@@ -60,3 +60,7 @@ def test_report_fixture(spark, tmp_path):
     assert [o.task_id for o in orph] == ["task_1_0001_r_000002"]
     rec = logs.reconcile(logs.parse(df)).collect()[0]
     assert (rec.started, rec.matched, rec.orphan_ends, rec.unfinished) == (5, 4, 1, 1)
+
+
+def test_histogram_matches_sql(spark, sf):
+    assert_same(logs.task_duration_histogram(spark, sf), logs.TASK_DURATION_HISTOGRAM_SQL, sf)
