@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _order_value(df: DataFrame, order: str):
+def order_value(df: DataFrame, order: str):
     """The order column as a number: epoch microseconds for timestamps."""
     dtype = df.schema[order].dataType.typeName()
     if dtype.startswith("timestamp"):
@@ -27,7 +27,7 @@ def slice_bounds(df: DataFrame, arrival: str, slices: int) -> list[int]:
     for ``slices`` slices."""
     if slices <= 1:
         return []
-    us = df.select(_order_value(df, arrival).cast("double").alias("u"))
+    us = df.select(order_value(df, arrival).cast("double").alias("u"))
     qs = us.approxQuantile("u", [i / slices for i in range(1, slices)], 0.001)
     return sorted({int(q) for q in qs})
 
@@ -39,7 +39,7 @@ def write_slices(df: DataFrame, arrival: str, folder: str, slices: int = 8,
     in arrival order, each drop reads only its own row groups."""
     cuts = slice_bounds(df, arrival, slices)
     edges = [None, *cuts, None]
-    us = _order_value(df, arrival)
+    us = order_value(df, arrival)
     written = 0
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)

@@ -168,3 +168,51 @@ def test_count_windows_stream_small_batches(spark):
             vals = [v for _, v in part if v is not None]
             want.append((k, g, part[0][0], part[-1][0], sum(vals) if vals else None))
     assert got == sorted(want)
+
+
+def _two_phase(spark, src, order, folder, run):
+    """Feed half the drops, run, then the rest, and run again on the same checkpoint."""
+    cut = src.agg(F.percentile_approx(replay.order_value(src, order), 0.5)).first()[0]
+    ordered = replay.order_value(src, order)
+    replay.write_slices(src.where(ordered < cut), order, folder, 2)
+    run()
+    replay.write_slices(src.where(ordered >= cut), order, folder, 2)
+    run()
+    run()
+
+
+def test_dedup_restart_emits_no_id_twice(spark, tiny):
+    work = new_work_dir(spark, "restart_dedup")
+    src = read_table(spark, tiny, "tweets")
+
+    def run():
+        stream = replay.watch(spark, f"{work}/in", SCHEMAS["tweets"])
+        jobs.first_copies_stream(stream, "tweet_id", "arrived_at", f"{work}/out", f"{work}/ckpt")
+
+    _two_phase(spark, src, "arrived_at", f"{work}/in", run)
+    got = spark.read.parquet(f"{work}/out")
+    assert got.count() == got.select("tweet_id").distinct().count() == src.select("tweet_id").distinct().count()
+
+
+def test_task_durations_restart(spark, tiny):
+    work = new_work_dir(spark, "restart_tasks")
+    src = read_table(spark, tiny, "task_log")
+
+    def run():
+        stream = replay.watch(spark, f"{work}/in", SCHEMAS["task_log"])
+        jobs.task_durations_stream(stream, f"{work}/out", f"{work}/bad", f"{work}/ckpt")
+
+    _two_phase(spark, src, "line_no", f"{work}/in", run)
+    _same(jobs.current_task_durations(spark, f"{work}/out"), logs.task_durations(spark, tiny))
+
+
+def test_components_restart_keeps_edge_state(spark, tiny):
+    work = new_work_dir(spark, "restart_cc")
+    src = read_table(spark, tiny, "edge_changes")
+
+    def run():
+        stream = replay.watch(spark, f"{work}/in", SCHEMAS["edge_changes"])
+        jobs.components_stream(stream, f"{work}/state", f"{work}/labels", f"{work}/ckpt")
+
+    _two_phase(spark, src, "ts", f"{work}/in", run)
+    _same(jobs.current_components(spark, f"{work}/labels"), graph.connected_components(spark, tiny))
