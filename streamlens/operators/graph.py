@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.operators import scans
 from streamlens.session import LineageCutter
 
 
@@ -106,10 +107,12 @@ def snapshot_edges(changes: DataFrame, every_us: int = 3_600_000_000) -> DataFra
     change to the end of the last one.
     """
     norm = normalized_changes(changes)
-    w = Window.partitionBy("node_a", "node_b").orderBy("ts", "change_id")
-    t_us = F.unix_micros("ts")
-    nxt = F.lead(t_us).over(w)
-    span = norm.select("node_a", "node_b", "op", t_us.alias("t"), nxt.alias("next_t"))
+    # At one instant only an edge's last change (by change_id) counts.
+    instant = (norm.groupBy("node_a", "node_b", F.unix_micros("ts").alias("t"))
+                   .agg(F.max_by("op", "change_id").alias("op")))
+    # Time of the edge's next change, by a blocked scan: an edge changed very
+    # often is spread over time blocks instead of one task.
+    span = scans.next_min(instant, "t", "t", "next_t", keys=["node_a", "node_b"])
     bounds = changes.select(F.max(F.unix_micros("ts"))).scalar()
     last_boundary = (bounds - F.pmod(bounds, F.lit(every_us)) + F.lit(every_us))
     first_h = F.col("t") - F.pmod(F.col("t"), F.lit(every_us)) + F.lit(every_us)
