@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from streamlens.operators import graph, windows
+from streamlens.operators import graph, ranking, windows
 from streamlens.plans import logs
 
 
@@ -93,8 +93,6 @@ def closed_window_top_k(stream: DataFrame, ts: str, size: str, slide: str, delay
     """Top ``k`` tokens of each sliding window, emitted once when the
     window closes. Window counts are an append-mode aggregation, so all of a
     window's counts arrive in one micro-batch, where they are ranked."""
-    from streamlens.operators import ranking
-
     counts = windows.window_agg(stream.withWatermark(ts, delay), ts, size,
                                 [F.count(F.lit(1)).alias("cnt")], [token], slide)
 
