@@ -110,3 +110,32 @@ def test_random_int_stream_is_repeatable(spark):
     assert n > 0
     want = random_ints(spark, n + 1000, bound=10, seed=5)
     assert got.join(want, "idx").where(got.value != want.value).count() == 0
+
+
+def test_stream_equals_batch_rule_with_one_batch_per_arrival(spark):
+    # Readings made up for the test: late ones, repeats and a null temperature.
+    import random
+    rnd = random.Random(7)
+    rows, t = [], 0
+    for arrival in range(40):
+        t += rnd.randint(0, 3000)
+        for _ in range(rnd.randint(1, 3)):
+            ts = t - (rnd.randint(6000, 20000) if rnd.random() < 0.2 else rnd.randint(0, 1500))
+            temp = None if rnd.random() < 0.05 else float(rnd.randint(0, 100))
+            rows.append((f"s{rnd.randint(0, 2)}", ts, temp, arrival))
+    # The last arrival closes every window, so the stream emits all of them.
+    rows.append(("s0", t + 60_000, 50.0, 40))
+    df = spark.createDataFrame(rows, "sensor_id string, ts_ms long, temperature double, a int") \
+        .withColumn("arrived_at", F.timestamp_seconds("a")).drop("a")
+    work = new_work_dir(spark, "t_exact")
+    # Spark applies a new watermark one micro-batch late, so an empty drop
+    # after each arrival lets the watermark catch up before the next one.
+    for a in range(41):
+        df.where(F.col("arrived_at") == F.timestamp_seconds(F.lit(a))).coalesce(1) \
+            .write.mode("append").parquet(f"{work}/in")
+        df.limit(0).coalesce(1).write.mode("append").parquet(f"{work}/in")
+    from streamlens.streaming import replay as rp
+    stream = rp.watch(spark, f"{work}/in", SCHEMAS["sensor_readings"])
+    got = _run(spark, et.sensor_averages_stream(stream), work)
+    want = sensors.window_averages(df).where(F.unix_millis("window_end") <= F.lit(t + 60_000 - 5000))
+    assert normalize(spark_rows(got)) == normalize(spark_rows(want))
