@@ -50,3 +50,13 @@ def assert_same(df, sql, base_dir):
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
         assert a == b, (a, b)
+
+
+def plan_text(df, mode="extended"):
+    """The plans Spark prints for ``df.explain(mode)``."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()

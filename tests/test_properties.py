@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import windows
 from streamlens.plans import counters, tags
-from tests.oracle import normalize, spark_rows
+from tests.oracle import normalize, plan_text, spark_rows
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -34,7 +34,7 @@ def test_sliding_counts_every_row_size_over_slide_times(spark, rows, slide, rati
 def test_running_average_window_is_partitioned_by_key_and_block(spark, tiny):
     import re
     df = counters.running_average_per_key(spark, tiny)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(df)
     # The window over input rows is partitioned by key and block, never by key alone.
     row_windows = re.findall(r"windowspecdefinition\(([^)]*__scan_order[^)]*)\)", plan)
     assert row_windows
