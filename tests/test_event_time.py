@@ -139,3 +139,57 @@ def test_stream_equals_batch_rule_with_one_batch_per_arrival(spark):
     got = _run(spark, et.sensor_averages_stream(stream), work)
     want = sensors.window_averages(df).where(F.unix_millis("window_end") <= F.lit(t + 60_000 - 5000))
     assert normalize(spark_rows(got)) == normalize(spark_rows(want))
+
+
+def _drops_per_arrival(spark, df, arrivals, folder):
+    for a in range(arrivals):
+        df.where(F.col("arrived_at") == F.timestamp_seconds(F.lit(a))).coalesce(1) \
+            .write.mode("append").parquet(folder)
+        df.limit(0).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_click_stream_equals_batch_rule(spark):
+    # Click tallies made up for the test, with late rows and null counts.
+    import datetime as dt
+    import random
+    rnd = random.Random(11)
+    rows, t = [], 0
+    for arrival in range(20):
+        t += rnd.randint(0, 4000)
+        for _ in range(rnd.randint(1, 3)):
+            ts = t - (rnd.randint(4000, 15000) if rnd.random() < 0.25 else rnd.randint(0, 1000))
+            cnt = None if rnd.random() < 0.1 else rnd.randint(-1, 9)
+            rows.append((cnt, dt.datetime(2025, 6, 2) + dt.timedelta(milliseconds=ts), arrival))
+    rows.append((1, dt.datetime(2025, 6, 2) + dt.timedelta(milliseconds=t + 60_000), 20))
+    df = spark.createDataFrame(rows, "cnt int, ts timestamp_ntz, a int") \
+        .withColumn("arrived_at", F.timestamp_seconds("a")).drop("a")
+    work = new_work_dir(spark, "t_click_exact")
+    _drops_per_arrival(spark, df, 21, f"{work}/in")
+    got = _run(spark, et.click_stats_stream(replay.watch(spark, f"{work}/in", SCHEMAS["click_counts"])), work)
+    last = dt.datetime(2025, 6, 2) + dt.timedelta(milliseconds=t + 60_000 - 3000)
+    want = counters.click_stats(df).where(F.col("window_end") <= F.lit(last).cast("timestamp"))
+    assert normalize(spark_rows(got)) == normalize(spark_rows(want))
+
+
+def test_sliding_key_stream_equals_batch_rule(spark):
+    # Keyed events made up for the test, with late rows.
+    import random
+    rnd = random.Random(13)
+    rows, t, seq = [], 0, 0
+    for arrival in range(20):
+        t += rnd.randint(0, 15000)
+        for _ in range(rnd.randint(1, 3)):
+            seq += 1
+            ts = t - (rnd.randint(10000, 70000) if rnd.random() < 0.25 else 0)
+            rows.append((seq, ts, rnd.randint(0, 2), 1, arrival))
+    seq += 1
+    rows.append((seq, t + 200_000, 0, 1, 20))
+    df = spark.createDataFrame(rows, "seq long, t long, key int, value int, a int") \
+        .withColumn("ts", F.timestamp_millis("t")).withColumn("arrived_at", F.timestamp_seconds("a")) \
+        .select("seq", "ts", "key", "value", "arrived_at")
+    work = new_work_dir(spark, "t_sliding_exact")
+    _drops_per_arrival(spark, df, 21, f"{work}/in")
+    got = _run(spark, et.sliding_counts_stream(replay.watch(spark, f"{work}/in", SCHEMAS["int_events"])), work)
+    want = counters.sliding_counts_with_watermark(df).where(
+        F.unix_millis("window_end") <= F.lit(t + 200_000))
+    assert normalize(spark_rows(got)) == normalize(spark_rows(want))
