@@ -21,10 +21,10 @@ from streamlens.session import LineageCutter
 
 
 def normalized_changes(changes: DataFrame) -> DataFrame:
-    """Changes with the undirected edge as (node_a <= node_b). Only the ops
-    ``add`` and ``remove`` (compared exactly) are changes; other rows are
-    ignored."""
-    return changes.where(F.col("op").isin("add", "remove")).select(
+    """Changes with the undirected edge as (node_a <= node_b). Every row is a
+    change; an edge is live after ``add`` (compared exactly) and after no other
+    op."""
+    return changes.select(
         "change_id", "ts", "op",
         F.least("src", "dst").alias("node_a"), F.greatest("src", "dst").alias("node_b"))
 

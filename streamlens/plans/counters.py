@@ -27,8 +27,9 @@ def sliding_counts_with_watermark(events: DataFrame, size: str = MINUTE, slide:
     """Rows per key and sliding window, as a stream with a monotonic
     watermark counts them: a row counts in one of its windows only while
     that window is still open when the row arrives (window end later than
-    the watermark minus ``delay_us``)."""
-    keyed = late.with_seen_max(events.where(F.col("key").isNotNull()), "ts", "arrived_at")
+    the watermark minus ``delay_us``). Rows without a key are not counted, but
+    their times move the watermark."""
+    keyed = late.with_seen_max(events, "ts", "arrived_at").where(F.col("key").isNotNull())
     exploded = keyed.select(F.window("ts", size, slide).alias("window"), "key", "seen_max_us")
     open_ = (F.col("seen_max_us").isNull()
              | (micros("window.end") > F.col("seen_max_us") - F.lit(delay_us)))

@@ -24,8 +24,21 @@ RECORD_FIELDS = [
 
 
 def _parsed(body: Column | str = "body") -> Column:
+    """The value of a body that is one JSON value from start to end, or null.
+
+    The parser stops after the first complete value, so the body is parsed as
+    the first element of an array with a second one after it: text behind the
+    value then breaks the array or changes its length."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    pair = F.try_parse_json(F.concat(F.lit("["), b, F.lit(',"end"]')))
+    whole = (F.size(pair.cast("array<variant>")) == 2) & (F.try_variant_get(pair, "$[1]", "string") == "end")
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key (the last value counts), as the format
+    allows; the session's parser refuses them otherwise."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _is_array(v: Column) -> Column:
@@ -81,10 +94,12 @@ def quality_summary(payloads: DataFrame) -> DataFrame:
 # -- jobs over stored tables -------------------------------------------------
 
 def json_payload_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return records(read_table(spark, base_dir, "api_payloads", spread_rows=True))
 
 
 def payload_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return quality_summary(read_table(spark, base_dir, "api_payloads", spread_rows=True))
 
 

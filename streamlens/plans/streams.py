@@ -1,7 +1,6 @@
-"""Streaming jobs over stored tables: each one replays a table in arrival
-order as file drops (see :mod:`streamlens.streaming.replay`), runs the
-stream job to completion on a fresh checkpoint, and returns what its sink
-holds. All folders are new ones below the shared work root."""
+"""Streaming jobs over stored tables: each one watches a table's files as a
+stream, runs the job on all that is there on a fresh checkpoint, and returns
+what its sink holds. All folders are new ones below the shared work root."""
 
 from __future__ import annotations
 
@@ -11,17 +10,8 @@ from pyspark.sql import functions as F
 from streamlens.functions.text import word_tokens
 from streamlens.session import new_work_dir
 from streamlens.sinks import tables as tb
-from streamlens.sources.tables import SCHEMAS, read_table
-from streamlens.streaming import jobs, replay
-
-DEFAULT_DROPS = 8
-
-
-def _replayed(spark: SparkSession, base_dir: str, name: str, order: str, work: str,
-              drops: int = DEFAULT_DROPS, files_per_batch: int | None = 1) -> DataFrame:
-    folder = f"{work}/input"
-    replay.write_slices(read_table(spark, base_dir, name), order, folder, drops)
-    return replay.watch(spark, folder, SCHEMAS[name], files_per_batch)
+from streamlens.sources.tables import stream_table
+from streamlens.streaming import jobs
 
 
 def stream_append_to_table(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -29,7 +19,7 @@ def stream_append_to_table(spark: SparkSession, base_dir: str, fmt: str = "parqu
     work = new_work_dir(spark, "append")
     database = "stream_" + work.rsplit("/", 1)[-1][:12]
     tb.ensure_database(spark, database)
-    stream = _replayed(spark, base_dir, "int_events", "arrived_at", work)
+    stream = stream_table(spark, base_dir, "int_events")
     table = f"{database}.int_events_sink"
     jobs.append_to_table(stream, table, f"{work}/checkpoint", fmt)
     return spark.table(table).select("seq", "ts", "key", "value", "arrived_at")
@@ -40,7 +30,7 @@ def watched_table_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "row_count")
     database = "watch_" + work.rsplit("/", 1)[-1][:12]
     tb.ensure_database(spark, database)
-    stream = _replayed(spark, base_dir, "text_records", "inserted_at", work)
+    stream = stream_table(spark, base_dir, "text_records")
     result = f"{database}.row_count"
     jobs.running_row_count(stream, result, f"{work}/checkpoint")
     return spark.table(result)
@@ -49,7 +39,7 @@ def watched_table_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def task_durations_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Task durations maintained as log lines stream in."""
     work = new_work_dir(spark, "task_stream")
-    stream = _replayed(spark, base_dir, "task_log", "line_no", work)
+    stream = stream_table(spark, base_dir, "task_log")
     jobs.task_durations_stream(stream, f"{work}/durations", f"{work}/quarantine",
                                f"{work}/checkpoint")
     return jobs.current_task_durations(spark, f"{work}/durations")
@@ -58,17 +48,17 @@ def task_durations_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def connected_components_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Component labels recomputed per batch of streamed edge changes."""
     work = new_work_dir(spark, "components_stream")
-    stream = _replayed(spark, base_dir, "edge_changes", "ts", work, drops=4)
+    stream = stream_table(spark, base_dir, "edge_changes")
     jobs.components_stream(stream, f"{work}/state", f"{work}/labels", f"{work}/checkpoint")
     return jobs.current_components(spark, f"{work}/labels")
 
 
-def deduplicated_tweets(spark: SparkSession, base_dir: str, wait: str = "1 hour") -> DataFrame:
-    """Posts with re-delivered copies removed, streamed in arrival order."""
+def deduplicated_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts with re-delivered copies removed, however late a copy came."""
     work = new_work_dir(spark, "dedup_tweets")
-    stream = _replayed(spark, base_dir, "tweets", "arrived_at", work)
+    stream = stream_table(spark, base_dir, "tweets")
     jobs.first_copies_stream(stream, "tweet_id", "arrived_at", f"{work}/out",
-                             f"{work}/checkpoint", wait)
+                             f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").select(
         "tweet_id", "ts_ms", "user_id", "text", "location", "arrived_at")
 
@@ -78,7 +68,7 @@ def processing_time_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     text_lines stream in. Each micro-batch is stamped with the time it is
     processed; totals over all windows equal the word total."""
     work = new_work_dir(spark, "proc_time_words")
-    stream = _replayed(spark, base_dir, "text_lines", "arrived_at", work)
+    stream = stream_table(spark, base_dir, "text_lines")
     out_root = f"{work}/counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:

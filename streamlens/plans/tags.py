@@ -14,7 +14,7 @@ from streamlens.functions import text as tx
 from streamlens.functions.hashing import hash_bucket
 from streamlens.functions.time import from_epoch_ms
 from streamlens.operators import joins, ranking, windows
-from streamlens.sources.tables import read_table
+from streamlens.sources.tables import read_table, spread
 
 MINUTE, SLIDE = "60 seconds", "10 seconds"
 
@@ -90,10 +90,11 @@ def per_post_counts(tweets: DataFrame, mode: str = "words", name: str = "tag") -
     Rows get an id before tokenizing (in its own projection, so the id is
     per post, not per token). The count by (row id, token) is combined
     map-side, because a post's tokens never leave its partition, and the
-    shuffle carries only the distinct pairs. The id depends only on the
-    scan's partitioning, so a recomputed task reproduces it.
+    shuffle carries only the distinct pairs. Rows are numbered on the scan,
+    before any shuffle, so a recomputed task reproduces their ids; pass rows as
+    they are read.
     """
-    posts = tweets.select(F.monotonically_increasing_id().alias("__row"), "tweet_id", "ts_ms", "text")
+    posts = spread(tweets.select(F.monotonically_increasing_id().alias("__row"), "tweet_id", "ts_ms", "text"))
     toks = posts.select("__row", "tweet_id", "ts_ms", F.explode(tx.tokenize("text", mode)).alias(name))
     counted = toks.groupBy("__row", "tweet_id", "ts_ms", name).agg(F.count(F.lit(1)).alias("cnt"))
     return counted.select("tweet_id", "ts_ms", name, "cnt")
@@ -201,11 +202,11 @@ def tumbling_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def char_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_post_counts(read_table(spark, base_dir, "tweets", spread_rows=True), "chars", "token")
+    return per_post_counts(read_table(spark, base_dir, "tweets"), "chars", "token")
 
 
 def per_tweet_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return per_post_counts(read_table(spark, base_dir, "tweets", spread_rows=True), "words", "tag")
+    return per_post_counts(read_table(spark, base_dir, "tweets"), "words", "tag")
 
 
 def hashtag_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

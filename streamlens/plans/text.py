@@ -35,26 +35,24 @@ def window_space_token_counts(lines: DataFrame, ts: str = "arrived_at",
 
 
 def watched_word_count(spark: SparkSession, folder: str, out_root: str, checkpoint: str,
-                       size: str = "5 seconds", delay: str = "0 seconds",
-                       files_per_batch: int | None = 1) -> None:
+                       size: str = "5 seconds", files_per_batch: int | None = 1) -> None:
     """The word-count job on a watched folder: each new file is read once,
-    its lines are counted per window of the file's arrival time, and closed
-    windows are written as UTF-8 lines ``window_start,word,count`` into hourly folders
-    (``hour=yyyy-MM-dd-HH``) below ``out_root``. The checkpoint makes a
-    restart neither lose nor repeat output."""
+    its lines are counted per window of the file's modification time, and the
+    counts are written as UTF-8 lines ``window_start,word,count`` into hourly folders
+    (``hour=yyyy-MM-dd-HH``) below ``out_root``. Files of one window that are
+    found at different times give a line each, to be summed: a file that comes
+    with an old time is counted like any other. The checkpoint makes a restart
+    neither lose nor repeat output."""
     lines = watch_text(spark, folder, files_per_batch)
-    words = lines.select("arrived_at", F.explode(word_tokens("line")).alias("word"))
-    counts = windows.window_agg(words.withWatermark("arrived_at", delay), "arrived_at", size,
-                                [F.count(F.lit(1)).alias("cnt")], ["word"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        text = batch.select(
+        text = window_word_counts(batch, size=size).select(
             F.date_format("window_start", "yyyy-MM-dd-HH").alias("hour"),
             F.concat_ws(",", F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"), "word",
                         F.col("cnt").cast("string")).alias("value"))
         text.write.mode("overwrite").partitionBy("hour").text(f"{out_root}/batch={batch_id}")
 
-    jobs.run_available(counts.writeStream.outputMode("append").foreachBatch(write)
+    jobs.run_available(lines.writeStream.foreachBatch(write)
                        .option("checkpointLocation", checkpoint))
 
 

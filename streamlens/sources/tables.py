@@ -124,6 +124,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# File streams otherwise skip files a week older than the newest one seen.
+ANY_AGE = "36500d"
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` stored as Parquet below ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -158,7 +162,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     A table written as a folder of Parquet files is picked up file by file;
     each new file becomes part of the next micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(table_path(base_dir, name))

@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.sources.tables import ANY_AGE
+
 
 def read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Every line of the text files below ``path`` with its file and 1-based
     line number: file_path, line_no, line (plus any partition columns of the
-    folder layout). Nothing is trimmed or skipped.
+    folder layout). Nothing is trimmed or skipped; only a line feed ends a
+    line.
 
     Large files are split across tasks. Each line belongs to the split it
     starts in and splits are read in order, so a line's number is the count
@@ -20,7 +23,7 @@ def read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
     split. Only one row per split is ranked per file; no task holds a whole
     file.
     """
-    raw = spark.read.options(**options).text(path)
+    raw = spark.read.options(**{"lineSep": "\n", **options}).text(path)
     extra = [c for c in raw.columns if c != "value"]
     rows = raw.select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -42,7 +45,7 @@ def read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
 def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the lines of each new file dropped into ``folder``, with the
     file's path and modification time (the time the file arrived)."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").options(lineSep="\n", maxFileAge=ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     lines = reader.load(folder)

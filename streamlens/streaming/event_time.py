@@ -68,9 +68,11 @@ def click_stats_stream(clicks: DataFrame, size: str = "5 seconds",
     return windows.tumbling_int_stats(timed, "ts", size, "cnt")
 
 
-def first_readings_stream(readings: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def first_readings_stream(readings: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Drop re-sent sensor readings (same sensor, time and temperature);
-    state for a reading is kept until the watermark passes it by ``delay``."""
+    state for a reading is kept until the watermark passes it by ``delay``,
+    which has to exceed the largest lateness: a reading that comes later is
+    dropped and counted by Spark as ``numRowsDroppedByWatermark``."""
     timed = with_event_time(readings, from_epoch_ms("ts_ms"), delay)
     return (timed.dropDuplicatesWithinWatermark(["sensor_id", "ts_ms", "temperature"])
                  .select("sensor_id", "ts_ms", "temperature", "arrived_at"))
@@ -113,5 +115,5 @@ def sliding_counts_stream(events: DataFrame, size: str = "60 seconds", slide: st
                           delay: str = "0 seconds") -> DataFrame:
     """Rows per key and sliding window with a monotonic watermark: a row
     counts only in those of its windows that are still open."""
-    keyed = events.where(F.col("key").isNotNull()).withWatermark("ts", delay)
+    keyed = events.withWatermark("ts", delay).where(F.col("key").isNotNull())
     return windows.window_agg(keyed, "ts", size, [F.count(F.lit(1)).alias("cnt")], ["key"], slide)

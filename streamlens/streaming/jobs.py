@@ -310,11 +310,12 @@ def current_components(spark: SparkSession, labels_root: str) -> DataFrame | Non
 # -- de-duplication ----------------------------------------------------------------
 
 def first_copies_stream(stream: DataFrame, key: str, arrived_at: str, out_root: str,
-                        checkpoint: str, wait: str = "1 hour") -> StreamingQuery:
+                        checkpoint: str, wait: str | None = None) -> StreamingQuery:
     """Emit each ``key`` once: within a micro-batch the copy with the
     earliest arrival, and only if no earlier batch emitted the key. Earlier
-    output is looked up only for arrivals within ``wait`` before the batch,
-    which bounds the lookup; copies re-sent later than that would pass."""
+    keys are all looked up, however long ago they came. ``wait`` bounds the
+    lookup to arrivals that long before the batch, for senders that never
+    re-send later."""
     spark = stream.sparkSession
     cols = stream.columns
 
@@ -323,11 +324,11 @@ def first_copies_stream(stream: DataFrame, key: str, arrived_at: str, out_root:
                       .select("r.*"))
         earlier = [v for v in _versions(spark, out_root) if v < batch_id]
         if earlier:
-            lo = batch.agg(F.min(arrived_at)).first()[0]
-            seen = (spark.read.parquet(out_root).where(F.col("batch") < batch_id)
-                    .where(F.col(arrived_at) >= F.lit(lo) - F.expr(f"INTERVAL {wait}"))
-                    .select(key))
-            first = first.join(seen, key, "left_anti")
+            seen = spark.read.parquet(out_root).where(F.col("batch") < batch_id)
+            if wait:
+                lo = batch.agg(F.min(arrived_at)).first()[0]
+                seen = seen.where(F.col(arrived_at) >= F.lit(lo) - F.expr(f"INTERVAL {wait}"))
+            first = first.join(seen.select(key), key, "left_anti")
         first.write.mode("overwrite").parquet(_batch_dir(out_root, batch_id))
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

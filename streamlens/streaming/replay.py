@@ -34,9 +34,9 @@ def slice_bounds(df: DataFrame, arrival: str, slices: int) -> list[int]:
 
 def write_slices(df: DataFrame, arrival: str, folder: str, slices: int = 8,
                  fmt: str = "parquet") -> int:
-    """Append ``df`` to ``folder`` as successive drops (one file each),
-    earliest arrivals first; returns the number of drops written. Stored
-    in arrival order, each drop reads only its own row groups."""
+    """Append ``df`` to ``folder`` as successive drops, earliest arrivals
+    first; returns the number of drops written. A drop has as many files as
+    tasks that hold its rows, and each drop scans ``df`` once."""
     cuts = slice_bounds(df, arrival, slices)
     edges = [None, *cuts, None]
     us = order_value(df, arrival)
@@ -47,10 +47,7 @@ def write_slices(df: DataFrame, arrival: str, folder: str, slices: int = 8,
             cond = cond & (us >= F.lit(lo))
         if hi is not None:
             cond = cond & (us < F.lit(hi))
-        # One file per drop keeps arrival order across drops exact; pick
-        # enough slices that a drop fits one task.
-        part = df.where(cond).coalesce(1)
-        part.write.mode("append").format(fmt).save(folder)
+        df.where(cond).write.mode("append").format(fmt).save(folder)
         written += 1
     return written
 
