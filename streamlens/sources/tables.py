@@ -160,9 +160,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     """Read the files of table ``name`` as a stream of appends.
 
     A table written as a folder of Parquet files is picked up file by file;
-    each new file becomes part of the next micro-batch.
+    each new file becomes part of the next micro-batch. A single file is read
+    as one append.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    # A pattern that matches the table alone: a plain path has to be a folder.
+    return reader.parquet(f"{table_path(base_dir, name)[:-1]}[t]")
