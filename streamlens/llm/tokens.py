@@ -5,7 +5,9 @@ web text repeats its words. :class:`TextEncoder` therefore cuts a text into
 words with the white space before them, encodes each distinct word once and
 joins the stored ids. The cuts lie where a non-space character meets white
 space; pre-tokenizers that split there anyway (byte-level and word-end BPE)
-give the same ids as for the whole text, which the tests check.
+give the same ids as for the whole text, which the tests check. New words made
+of letters alone, most of them, are single pre-tokens and go straight to the
+tokenizer's BPE model.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import re
 from array import array
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -23,8 +26,11 @@ _WORDS = re.compile(r"\s*\S+|\s+")
 # Python counts these as white space, the tokenizers do not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 
-# Distinct words kept per worker process; the store starts anew when full.
-STORED_WORDS = 800_000
+# Distinct words in a worker process's store. A full one is kept as well until
+# the next is full; words still in use move on.
+STORED_WORDS = 600_000
+# Longer words are encoded each time, which bounds the store's memory.
+STORED_LENGTH = 64
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -35,6 +41,52 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def _byte_letters() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte: its own
+    if printable, the others take the alphabet's remaining ones in order."""
+    from tokenizers.pre_tokenizers import ByteLevel
+    alphabet = sorted(ByteLevel.alphabet())
+    spare = iter([c for c in alphabet if ord(c) > 255])
+    return {b: chr(b) if chr(b) in alphabet else next(spare) for b in range(256)}
+
+
+class WordIds(dict):
+    """Token ids (little-endian uint32 bytes) by word; looking up a new word
+    encodes it. ``lower`` and ``drops_space`` tell what the tokenizer's
+    normalizer and pre-tokenizer do to letters and white space. Words of
+    ``older``, a store that was full, move here when they are met again."""
+
+    def __init__(self, tokenizer, lower: bool, drops_space: bool, older: dict[str, bytes] | None = None):
+        super().__init__()
+        self.tokenizer, self.lower, self.drops_space = tokenizer, lower, drops_space
+        self.older = older or {}
+        self.merge, self.byte_letters = tokenizer.model.tokenize, _byte_letters()
+
+    def renewed(self) -> WordIds:
+        return WordIds(self.tokenizer, self.lower, self.drops_space, dict(self))
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            if word[-1] in ".," and word[-2:-1].isalnum():
+                found = self[word[:-1]] + self[word[-1]]
+            else:
+                found = array("I", self._encode(word)).tobytes()
+        if len(word) <= STORED_LENGTH:
+            self[word] = found
+        return found
+
+    def _encode(self, word: str) -> list[int]:
+        bare = word[1:] if word[0] == " " else word
+        if self.lower and not bare.islower():
+            # A capital sigma is lower-cased by its place in the word, but not by the tokenizers.
+            bare = "" if "\u03a3" in bare else bare.lower()
+        if bare.isalpha() and (bare.isascii() or is_normalized("NFC", bare)):
+            plain = bare if self.drops_space or word[0] != " " else " " + bare
+            return [t.id for t in self.merge(plain.encode().decode("latin-1").translate(self.byte_letters))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+
 class TextEncoder:
     """Encodes texts; strings of special tokens count as ordinary text."""
 
@@ -45,7 +97,9 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.model._resize_cache(0)  # words are stored here instead
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self._ids: dict[str, bytes] = {}
+        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self._drops_space = encode("a b") == encode("a \n b") == encode("a") + encode("b")
+        self._ids = WordIds(self.tokenizer, encode("A") == encode("a"), self._drops_space)
         self._spans: dict[str, bytes] = {}
 
     def ids(self, text: str | None) -> np.ndarray:
@@ -54,15 +108,10 @@ class TextEncoder:
             return np.zeros(0, dtype="<u4")
         if _ODD_SPACE.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        known = self._ids
-        words = _WORDS.findall(text)
-        if len(known) > STORED_WORDS:
-            known.clear()
-        missing = [word for word in set(words) if word not in known]
-        if missing:
-            for word, code in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-                known[word] = array("I", code.ids).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4")
+        if len(self._ids) > STORED_WORDS:
+            self._ids = self._ids.renewed()
+        words = text.split() if self._drops_space else _WORDS.findall(text)
+        return np.frombuffer(b"".join(map(self._ids.__getitem__, words)), dtype="<u4")
 
     def spans(self, text: str | None) -> np.ndarray:
         """(start, end) of each token in code points of the whole text."""
