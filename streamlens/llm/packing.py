@@ -27,6 +27,7 @@ from streamlens.llm.tokens import encoder
 from streamlens.session import LineageCutter
 
 K1, B = 1.2, 0.75
+COMMON = 50
 _PARTS = pa.schema([("doc_id", pa.int64()), ("doc_tokens", pa.int64()), ("full_crcs", pa.list_(pa.int64())),
                     ("near", pa.int64()), ("rest", pa.binary()), ("counts", pa.binary())])
 _PIECES = pa.schema([(n, pa.int64()) for n in
@@ -88,27 +89,40 @@ def _corpus_counts(parts: DataFrame) -> np.ndarray:
 
 
 class ShardIndex:
-    """BM25 inverted index over the ids of one shard's documents."""
+    """BM25 inverted index over the ids of one shard's documents. Ids that at
+    least one in ``COMMON`` documents holds have their scores in a dense
+    matrix instead, which is quicker to add up than long posting lists."""
 
     def __init__(self, docs: list[np.ndarray], weights: np.ndarray, mean_length: float):
-        self.weights = weights
-        size = len(weights)
+        size = len(docs)
         lengths = np.array([len(d) for d in docs])
-        owner = np.repeat(np.arange(len(docs)), lengths)
-        keys, times = np.unique(np.concatenate(docs).astype(np.int64) * len(docs) + owner, return_counts=True)
-        self.terms, self.docs = keys // len(docs), keys % len(docs)
+        owner = np.repeat(np.arange(size), lengths)
+        keys, times = np.unique(np.concatenate(docs).astype(np.int64) * size + owner, return_counts=True)
+        terms, owners = keys // size, keys % size
         scale = K1 * (1 - B + B * lengths / max(mean_length, 1))
-        self.scores = weights[self.terms] * times * (K1 + 1) / (times + scale[self.docs])
-        self.first = np.searchsorted(self.terms, np.arange(size + 1))
-        self.unused = np.ones(len(docs), dtype=bool)
+        scores = weights[terms] * times * (K1 + 1) / (times + scale[owners])
+        held = np.bincount(terms, minlength=len(weights))
+        common = np.flatnonzero(held * COMMON >= size)
+        self.row = np.full(len(weights), -1)
+        self.row[common] = np.arange(len(common))
+        dense = self.row[terms] >= 0
+        self.matrix = np.zeros((len(common), size), dtype=np.float32)
+        self.matrix[self.row[terms[dense]], owners[dense]] = scores[dense]
+        self.docs, self.scores = owners[~dense], scores[~dense]
+        held[common] = 0
+        self.first = np.r_[0, np.cumsum(held)]
+        self.unused = np.ones(size, dtype=bool)
 
     def neighbours(self, ids: np.ndarray) -> np.ndarray:
         """Unused documents, the best match first, ties in shard order."""
-        query = np.unique(ids)
+        row = self.row[ids]
+        wanted = np.zeros(len(self.matrix), dtype=np.float32)
+        wanted[row[row >= 0]] = 1
+        query = np.unique(ids[row < 0])
         first, count = self.first[query], self.first[query + 1] - self.first[query]
         ends = np.cumsum(count)
-        posting = np.arange(ends[-1]) + np.repeat(first - ends + count, count)
-        scores = np.bincount(self.docs[posting], self.scores[posting], len(self.unused))
+        posting = np.arange(count.sum()) + np.repeat(first - ends + count, count)
+        scores = np.bincount(self.docs[posting], self.scores[posting], len(self.unused)) + wanted @ self.matrix
         left = np.flatnonzero(self.unused)
         return left[np.argsort(-scores[left], kind="stable")]
 
