@@ -26,6 +26,16 @@ def test_words_encode_like_whole_texts(documents, name):
         assert code.spans(text).tolist() == [list(s) for s in whole.offsets]
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_unusual_words_and_a_full_store(monkeypatch, name):
+    monkeypatch.setattr("streamlens.llm.tokens.STORED_WORDS", 5)
+    code = TextEncoder(tokenizer_json(name))
+    texts = ["ΑΣΑΣ Σ. x", "İstanbul, ŉa. Å Å.", " \n a  b\n\n c.  ", "don't. it's, 3.14 .a (., x", "éa. x ²a. a². _. a_",
+             "e\u0301 ne\u0301, E\u0301a.", "ǅ ﬁ. 한국어 각, ไทย.", "x" * 100 + " " + "é" * 100 + ".", "<|endoftext|> a<|endoftext|>.", " . , .."]
+    for text in texts * 2:
+        assert code.ids(text).tolist() == code.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_files_round_trip(spark, documents, odd_docs, no_docs):
     definition = tokenizer_json(NAMES[0])
     code = TextEncoder(definition)
