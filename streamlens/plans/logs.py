@@ -8,21 +8,23 @@ durations are true milliseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.sinks.files import set_aside
 from streamlens.sources.tables import read_table
 
 # Shape of a task id: task_<cluster>_<app>_<m|r>_<n>.
 TASK_ID_PATTERN = r"^task_(\d+)_(\d+)_([mr])_(\d+)$"
-# Date and time of a log line, fields 0 and 1.
-LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
+# Date and time of a log line, fields 0 and 1, and the zone added to them:
+# logs are in UTC, whatever the session's time zone.
+LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS X"
 
 
 def _parsed_columns(line: str = "line"):
     f = F.col(line)
     stamp = F.concat_ws(" ", F.split_part(f, F.lit(" "), F.lit(1)),
-                        F.split_part(f, F.lit(" "), F.lit(2)))
+                        F.split_part(f, F.lit(" "), F.lit(2)), F.lit("Z"))
     task = F.split_part(f, F.lit(" "), F.lit(8))
     ts = F.try_to_timestamp(stamp, F.lit(LOG_TIME_FORMAT))
     ok = ts.isNotNull() & task.rlike(TASK_ID_PATTERN)
@@ -163,23 +165,62 @@ def duration_histogram(durs: DataFrame, bucket_ms: int = 1000) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("tasks")))
 
 
-def run_report(log: DataFrame, quarantine_path: str | None = None,
-               orphans_path: str | None = None,
-               observation: Observation | None = None) -> DataFrame:
-    """The whole log job: parse, set bad lines aside (written to
-    ``quarantine_path`` when given, counted in ``observation`` as
-    ``bad_lines``), report orphan end tasks (written to ``orphans_path``)
-    and return the per-application duration report."""
-    marked = log
-    if observation is not None:
-        _, _, _, _, ok = _parsed_columns()
-        marked = log.observe(observation, F.count(F.when(~ok, 1)).alias("bad_lines"),
-                             F.count(F.lit(1)).alias("lines"))
-    valid, invalid = split_lines(marked)
-    if quarantine_path:
-        invalid.write.mode("overwrite").parquet(quarantine_path)
-    if orphans_path:
-        orphan_ends(valid).write.mode("overwrite").parquet(orphans_path)
+def stragglers(durs: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Tasks that took over ``factor`` times the exact median of their
+    application and task type. Tasks that end before they start are left out.
+
+    The median comes from counts per distinct duration, so a large application
+    is reduced before the shuffle and its sorted counts can spill.
+    """
+    timed = durs.where(F.col("duration_ms") >= 0)
+    group = ["application_id", "task_type"]
+    sized = timed.groupBy(*group, "duration_ms").agg(F.count(F.lit(1)).alias("n"))
+    upto = Window.partitionBy(*group).orderBy("duration_ms")
+    ranked = sized.select(*group, "duration_ms", F.sum("n").over(upto).alias("upto"),
+                          F.sum("n").over(Window.partitionBy(*group)).alias("total"))
+
+    def at(place: str):
+        return F.min(F.when(F.col("upto") >= F.expr(place), F.col("duration_ms")))
+
+    medians = ranked.groupBy(*group).agg(
+        ((at("(total + 1) div 2") + at("(total + 2) div 2")) / F.lit(2.0)).alias("median_ms"))
+    return (timed.join(medians, group).where(F.col("duration_ms") > F.lit(factor) * F.col("median_ms"))
+                 .select("task_id", *group, "duration_ms", "median_ms"))
+
+
+def running_per_minute(durs: DataFrame) -> DataFrame:
+    """Mappers and reducers running in each minute of an application, from its
+    first minute with a running task to its last.
+
+    Each task adds one at its first minute and takes it away after its last;
+    the running sums of these changes are the counts, however long tasks run.
+    """
+    minute = lambda ts: F.floor(F.unix_micros(ts) / F.lit(60_000_000)).cast("bigint")
+    change = lambda at, by: F.struct(at.alias("minute"), F.lit(by).alias("by"))
+    changes = (durs.where(F.col("end_ts") >= F.col("start_ts"))
+                   .select("application_id", "task_type",
+                           F.inline(F.array(change(minute("start_ts"), 1), change(minute("end_ts") + 1, -1)))))
+    of_type = lambda kind: F.sum(F.when(F.col("task_type") == kind, F.col("by")).otherwise(0))
+    sums = changes.groupBy("application_id", "minute").agg(
+        of_type("mapper").alias("mappers"), of_type("reducer").alias("reducers"))
+    w = Window.partitionBy("application_id").orderBy("minute")
+    steps = sums.select("application_id", "minute", F.lead("minute").over(w).alias("until"),
+                        F.sum("mappers").over(w).alias("mappers"), F.sum("reducers").over(w).alias("reducers"))
+    minutes = steps.where(F.col("until").isNotNull()).select(
+        "application_id", F.explode(F.sequence("minute", F.col("until") - 1)).alias("minute"), "mappers", "reducers")
+    return minutes.select("application_id", F.timestamp_seconds(F.col("minute") * 60).alias("minute_start"),
+                          "mappers", "reducers")
+
+
+def run_report(log: DataFrame, job: str = "task_duration_report") -> DataFrame:
+    """The whole log job: the duration report per application and task type.
+    Sets aside the lines that do not parse (``bad_lines``), their number
+    (``bad_line_count``) and the tasks with an end but no start
+    (``orphan_ends``), to be read with :func:`streamlens.sinks.files.read_aside`."""
+    valid, invalid = split_lines(log)
+    bad = set_aside(invalid, job, "bad_lines")
+    set_aside(bad.agg(F.count(F.lit(1)).alias("bad_lines")), job, "bad_line_count")
+    set_aside(orphan_ends(valid), job, "orphan_ends")
     return duration_report(valid)
 
 
@@ -190,7 +231,11 @@ def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parsed_task_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _valid(spark, base_dir)
+    """Typed rows of the valid lines; the others are set aside as
+    ``bad_lines``."""
+    valid, invalid = split_lines(read_table(spark, base_dir, "task_log"))
+    set_aside(invalid, "parsed_task_log", "bad_lines")
+    return valid
 
 
 def latest_start_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,7 +263,15 @@ def application_run_span(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def task_duration_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return duration_report(_valid(spark, base_dir))
+    return run_report(read_table(spark, base_dir, "task_log"))
+
+
+def straggler_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stragglers(durations(_valid(spark, base_dir)))
+
+
+def running_tasks_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    return running_per_minute(durations(_valid(spark, base_dir)))
 
 
 def approx_task_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,6 +294,8 @@ JOBS = (
     "task_duration_report",
     "approx_task_duration_quantiles",
     "task_duration_histogram",
+    "straggler_tasks",
+    "running_tasks_per_minute",
 )
 
 
@@ -319,6 +374,24 @@ SELECT application_id, task_type,
 FROM d GROUP BY 1, 2 HAVING count(ms) > 0
 """
 
+STRAGGLER_TASKS_SQL = f"""
+WITH d AS (SELECT *, median(duration_ms) OVER (PARTITION BY application_id, task_type) AS median_ms
+           FROM ({TASK_DURATIONS_SQL}) t WHERE duration_ms >= 0)
+SELECT task_id, application_id, task_type, duration_ms, median_ms FROM d WHERE duration_ms > 3 * median_ms
+"""
+
+RUNNING_TASKS_PER_MINUTE_SQL = f"""
+WITH d AS (SELECT application_id, task_type, floor(epoch_ms(start_ts) / 60000)::BIGINT AS lo,
+                  floor(epoch_ms(end_ts) / 60000)::BIGINT AS hi
+           FROM ({TASK_DURATIONS_SQL}) t WHERE end_ts >= start_ts),
+m AS (SELECT application_id, unnest(range(min(lo), max(hi) + 1)) AS minute FROM d GROUP BY 1)
+SELECT m.application_id, to_timestamp(minute * 60) AS minute_start,
+       count(*) FILTER (WHERE task_type = 'mapper')::BIGINT AS mappers,
+       count(*) FILTER (WHERE task_type = 'reducer')::BIGINT AS reducers
+FROM m LEFT JOIN d ON d.application_id = m.application_id AND minute BETWEEN lo AND hi
+GROUP BY 1, 2
+"""
+
 TASK_DURATION_HISTOGRAM_SQL = f"""
 SELECT application_id, task_type, (floor(duration_ms / 1000) * 1000)::BIGINT AS bucket_start_ms,
        count(*)::BIGINT AS tasks

@@ -8,9 +8,13 @@ value's JSON type, so a field is taken only when it has the declared type
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.plans.logs import PARSED_TASK_LOG_SQL, split_lines
+from streamlens.sinks.files import set_aside
 from streamlens.sources.tables import read_table
 
 # Declared element schema: field name, JSON types accepted, Spark type.
@@ -51,28 +55,29 @@ def _typed_field(element: Column, name: str, json_types: list[str], spark_type:
     return F.when(ok, F.try_variant_get(element, f"$.{name}", spark_type))
 
 
-def split_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_payloads(payloads: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Return (records, quarantine).
 
     Records: one row per JSON object in the array body of a status-200
-    response: fetch_id, pos, then the declared fields. Quarantine: status-200
-    responses whose body is not a valid JSON array, with fetch_id and body.
+    response: fetch_id, pos, the columns of the response named in ``keep``,
+    then the declared fields. Quarantine: status-200 responses whose body is
+    not a valid JSON array, with fetch_id and body.
     """
     ok = payloads.where(F.col("status") == 200).withColumn("__v", _parsed())
     arrays = ok.where(_is_array(F.col("__v")))
     quarantine = ok.where(~_is_array(F.col("__v"))).select("fetch_id", "body")
-    elements = arrays.select("fetch_id", F.posexplode(F.col("__v").cast("array<variant>"))
+    elements = arrays.select("fetch_id", *keep, F.posexplode(F.col("__v").cast("array<variant>"))
                              .alias("pos", "__e"))
     objects = elements.where(F.schema_of_variant("__e").startswith("OBJECT"))
     records = objects.select(
-        "fetch_id", F.col("pos").cast("int").alias("pos"),
+        "fetch_id", F.col("pos").cast("int").alias("pos"), *keep,
         *[_typed_field(F.col("__e"), n, t, s).alias(n) for n, t, s in RECORD_FIELDS])
     return records, quarantine
 
 
-def records(payloads: DataFrame) -> DataFrame:
+def records(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed rows of every valid array body (see :func:`split_payloads`)."""
-    return split_payloads(payloads)[0]
+    return split_payloads(payloads, keep)[0]
 
 
 def quality_summary(payloads: DataFrame) -> DataFrame:
@@ -91,11 +96,65 @@ def quality_summary(payloads: DataFrame) -> DataFrame:
                          F.sum("n").cast("bigint").alias("elements")))
 
 
+def update_items(stored: DataFrame | None, payloads: DataFrame) -> DataFrame:
+    """The item table after new responses: per id the version with the largest
+    fetched_at, fetch_id and position in its array, taken whole. Items that the
+    responses do not list stay, and responses may come in any order or again.
+
+    Columns: id, user_id, title, completed, fetch_id, fetched_at, pos.
+    """
+    fields = [name for name, _, _ in RECORD_FIELDS]
+    versions = records(payloads, keep=["fetched_at"]).where(F.col("id").isNotNull()).select(
+        *fields, "fetch_id", "fetched_at", "pos")
+    if stored is not None:
+        versions = stored.unionByName(versions)
+    newest = versions.groupBy("id").agg(
+        F.max_by(F.struct(*versions.columns[1:]), F.struct("fetched_at", "fetch_id", "pos")).alias("v"))
+    return newest.select("id", "v.*")
+
+
+def rejects(log: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Unusable rows of both inputs as stored: log lines that do not parse, and
+    responses that failed or whose body is not a JSON array."""
+    lines = split_lines(log)[1].select(
+        F.lit("task_log").alias("source"), "file", "line_no", F.lit(None).cast("bigint").alias("fetch_id"),
+        F.col("line").alias("raw"))
+    usable = F.coalesce(F.col("status") == 200, F.lit(False)) & _is_array(_parsed())
+    bodies = payloads.where(~usable).select(
+        F.lit("api_payloads").alias("source"), F.lit(None).cast("string").alias("file"),
+        F.lit(None).cast("bigint").alias("line_no"), "fetch_id", F.col("body").alias("raw"))
+    return lines.unionByName(bodies)
+
+
 # -- jobs over stored tables -------------------------------------------------
 
 def json_payload_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed rows of the array bodies; other bodies are set aside as
+    ``bad_bodies``."""
+    accept_repeated_keys(spark)
+    found, bad = split_payloads(read_table(spark, base_dir, "api_payloads", spread_rows=True))
+    set_aside(bad, "json_payload_records", "bad_bodies")
+    return found
+
+
+def current_api_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest version of every item in the stored responses; bodies that
+    are not arrays are set aside as ``bad_bodies``."""
     accept_repeated_keys(spark)
-    return records(read_table(spark, base_dir, "api_payloads", spread_rows=True))
+    payloads = read_table(spark, base_dir, "api_payloads", spread_rows=True)
+    set_aside(split_payloads(payloads)[1], "current_api_items", "bad_bodies")
+    return update_items(None, payloads).drop("pos")
+
+
+def rejected_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every log line and response that the log and JSON jobs cannot use,
+    stored as ``rows``, with their number per source as ``counts``."""
+    accept_repeated_keys(spark)
+    rows = set_aside(rejects(read_table(spark, base_dir, "task_log"),
+                             read_table(spark, base_dir, "api_payloads", spread_rows=True)),
+                     "rejected_inputs", "rows")
+    set_aside(rows.groupBy("source").count(), "rejected_inputs", "counts")
+    return rows
 
 
 def payload_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,6 +166,8 @@ def payload_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 JOBS = (
     "json_payload_records",
     "payload_quality_summary",
+    "current_api_items",
+    "rejected_inputs",
 )
 
 
@@ -127,6 +188,21 @@ SELECT fetch_id, pos,
 FROM el WHERE json_type(e) = 'OBJECT'
 """
 
+CURRENT_API_ITEMS_SQL = f"""
+SELECT r.id, r.user_id, r.title, r.completed, r.fetch_id, p.fetched_at
+FROM ({JSON_PAYLOAD_RECORDS_SQL}) r JOIN (SELECT DISTINCT fetch_id, fetched_at FROM api_payloads) p USING (fetch_id)
+WHERE r.id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY p.fetched_at DESC, r.fetch_id DESC, r.pos DESC) = 1
+"""
+
+REJECTED_INPUTS_SQL = f"""
+SELECT 'task_log' AS source, file, line_no, NULL::BIGINT AS fetch_id, line AS raw
+FROM task_log ANTI JOIN ({PARSED_TASK_LOG_SQL}) p USING (file, line_no)
+UNION ALL
+SELECT 'api_payloads', NULL, NULL, fetch_id, body FROM api_payloads
+WHERE NOT coalesce(status = 200 AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY', false)
+"""
+
 PAYLOAD_QUALITY_SUMMARY_SQL = """
 SELECT status, outcome, count(*)::BIGINT AS responses, sum(n)::BIGINT AS elements
 FROM (SELECT status,

@@ -3,12 +3,14 @@ dropping, hourly statistics and quantiles, de-duplication and rendering."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import render_sensor_line
 from streamlens.functions.time import from_epoch_ms, micros
 from streamlens.operators import late, windows
+from streamlens.session import LineageCutter
+from streamlens.sinks.files import set_aside
 from streamlens.sources.tables import read_table
 
 
@@ -109,6 +111,25 @@ def first_arrivals(readings: DataFrame) -> DataFrame:
                     .agg(F.min("arrived_at").alias("arrived_at")))
 
 
+def silences(readings: DataFrame, limit_ms: int = 120_000) -> DataFrame:
+    """Stretches of ``limit_ms`` or more in which a sensor sent nothing, up to
+    its next reading or, still open, to the latest reading of all sensors.
+
+    No such stretch fits between two readings of one block of ``limit_ms``, so
+    the first and last reading of each block are enough: a busy sensor is
+    reduced before the shuffle to one row per block.
+    """
+    sent = readings.where(F.col("ts_ms").isNotNull())
+    block = F.floor(F.col("ts_ms") / F.lit(limit_ms)).alias("block")
+    blocks = sent.groupBy("sensor_id", block).agg(F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"))
+    following = F.lead("first").over(Window.partitionBy("sensor_id").orderBy("block"))
+    gaps = blocks.select("sensor_id", "last", following.alias("next"))
+    end = F.coalesce("next", sent.select(F.max("ts_ms")).scalar())
+    return gaps.where(end - F.col("last") >= limit_ms).select(
+        "sensor_id", from_epoch_ms("last").alias("silent_from"), from_epoch_ms("next").alias("resumed_at"),
+        (end - F.col("last")).alias("silent_ms"))
+
+
 def rendered_lines(readings: DataFrame) -> DataFrame:
     """Each reading as the text line ``[id,ts,temp]``."""
     return readings.select(render_sensor_line("sensor_id", "ts_ms", "temperature").alias("line"))
@@ -144,7 +165,18 @@ def rendered_sensor_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_window_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    return window_averages(read_table(spark, base_dir, "sensor_readings"))
+    """Mean Celsius per sensor and second; the number of late readings it
+    dropped is set aside as ``late_count``."""
+    dropped = Observation()
+    averages = LineageCutter(spark, "sensor-averages")(
+        window_averages(read_table(spark, base_dir, "sensor_readings"), observation=dropped))
+    set_aside(spark.range(1).select(F.lit(dropped.get["late_dropped"] or 0).cast("bigint").alias("late_dropped")),
+              "sensor_window_average", "late_count")
+    return averages
+
+
+def sensor_silences(spark: SparkSession, base_dir: str) -> DataFrame:
+    return silences(read_table(spark, base_dir, "sensor_readings"))
 
 
 def late_sensor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,6 +214,7 @@ JOBS = (
     "deduplicated_sensor_readings",
     "event_time_late_report",
     "late_readings_per_sensor",
+    "sensor_silences",
 )
 
 
@@ -200,6 +233,14 @@ SELECT sensor_id, to_timestamp((floor(ts_ms / 3600000) * 3600)::BIGINT) AS windo
 FROM sensor_readings GROUP BY 1, 2, 3
 """
 
+SENSOR_SILENCES_SQL = """
+WITH r AS (SELECT DISTINCT sensor_id, ts_ms FROM sensor_readings WHERE ts_ms IS NOT NULL),
+n AS (SELECT *, lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms) AS nxt, max(ts_ms) OVER () AS latest FROM r)
+SELECT sensor_id, make_timestamp(ts_ms * 1000) AS silent_from, make_timestamp(nxt * 1000) AS resumed_at,
+       coalesce(nxt, latest) - ts_ms AS silent_ms
+FROM n WHERE coalesce(nxt, latest) - ts_ms >= 120000
+"""
+
 DEDUPLICATED_SENSOR_READINGS_SQL = """
 SELECT sensor_id, ts_ms, temperature, min(arrived_at) AS arrived_at
 FROM sensor_readings GROUP BY sensor_id, ts_ms, temperature

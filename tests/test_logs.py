@@ -1,6 +1,5 @@
-from pyspark.sql import Observation
-
 from streamlens.plans import logs
+from streamlens.sinks.files import read_aside
 from tests.oracle import assert_same
 
 
@@ -34,7 +33,7 @@ def _line(t, task, frm="RUNNING", to="SUCCEEDED"):
     return f"2024-01-01 {t} INFO [Central event dispatcher] app.sched.TaskKeeper: {task} Task Transitioned from {frm} to {to}"
 
 
-def test_report_fixture(spark, tmp_path):
+def test_report_fixture(spark):
     # Log lines made up for the test: four mappers, a reducer with only a start
     # and one with only an end; the first line of each log is data.
     starts = [_line("00:00:00,000", "task_1_0001_m_000001"), _line("00:00:00,000", "task_1_0001_m_000002"),
@@ -46,21 +45,56 @@ def test_report_fixture(spark, tmp_path):
     rows = [("s", "start", i + 1, l) for i, l in enumerate(starts)] + \
            [("e", "end", i + 1, l) for i, l in enumerate(ends)]
     df = spark.createDataFrame(rows, "file string, log string, line_no long, line string")
-    obs = Observation("log")
-    rep = logs.run_report(df, quarantine_path=str(tmp_path / "bad"), orphans_path=str(tmp_path / "orph"),
-                          observation=obs).collect()
+    rep = logs.run_report(df, job="made_up_report").collect()
     assert len(rep) == 1
     r = rep[0]
     assert (r.task_type, r.started, r.matched, r.orphan_ends) == ("mapper", 4, 4, 0)
     assert (r.min_ms, r.min_task, r.max_ms, r.max_task, r.mean_ms) == (
         1500, "task_1_0001_m_000001", 61000, "task_1_0001_m_000002", 31250.0)
-    assert obs.get["bad_lines"] == 3
-    assert spark.read.parquet(str(tmp_path / "bad")).count() == 3
-    orph = spark.read.parquet(str(tmp_path / "orph")).collect()
-    assert [o.task_id for o in orph] == ["task_1_0001_r_000002"]
+    assert [r.bad_lines for r in read_aside(spark, "made_up_report", "bad_line_count").collect()] == [3]
+    assert read_aside(spark, "made_up_report", "bad_lines").count() == 3
+    orphans = read_aside(spark, "made_up_report", "orphan_ends").collect()
+    assert [o.task_id for o in orphans] == ["task_1_0001_r_000002"]
     rec = logs.reconcile(logs.parse(df)).collect()[0]
     assert (rec.started, rec.matched, rec.orphan_ends, rec.unfinished) == (5, 4, 1, 1)
 
 
 def test_histogram_matches_sql(spark, sf):
     assert_same(logs.task_duration_histogram(spark, sf), logs.TASK_DURATION_HISTOGRAM_SQL, sf)
+
+
+def test_stragglers_match_sql(spark, sf):
+    assert_same(logs.straggler_tasks(spark, sf), logs.STRAGGLER_TASKS_SQL, sf)
+
+
+def test_running_tasks_match_sql(spark, sf):
+    assert_same(logs.running_tasks_per_minute(spark, sf), logs.RUNNING_TASKS_PER_MINUTE_SQL, sf)
+
+
+def test_straggler_median_and_minutes(spark):
+    rows = [(f"t{ms}", "1_1", "mapper", ms) for ms in (10, 20, 30, 100)] + [("back", "1_1", "mapper", -5)]
+    durs = spark.createDataFrame(rows, "task_id string, application_id string, task_type string, duration_ms long")
+    assert [(r.task_id, r.median_ms) for r in logs.stragglers(durs).collect()] == [("t100", 25.0)]
+    times = spark.sql("""SELECT 'a' AS application_id, 'mapper' AS task_type, timestamp'2024-01-01 10:00:59' AS start_ts,
+                                timestamp'2024-01-01 10:02:00' AS end_ts
+                         UNION ALL SELECT 'a', 'reducer', timestamp'2024-01-01 10:04:00', timestamp'2024-01-01 10:04:00'""")
+    got = [(r.minute_start.minute, r.mappers, r.reducers)
+           for r in logs.running_per_minute(times).orderBy("minute_start").collect()]
+    assert got == [(0, 1, 0), (1, 1, 0), (2, 1, 0), (3, 0, 0), (4, 0, 1)]
+
+
+def test_invalid_lines_are_set_aside(spark, tiny):
+    valid = logs.parsed_task_log(spark, tiny).count()
+    runs = read_aside(spark, "parsed_task_log", "bad_lines").groupBy("run").count().collect()
+    lines = spark.read.parquet(f"{tiny}/task_log.parquet").count()
+    assert lines - valid in {r["count"] for r in runs}
+
+
+def test_log_times_are_utc_in_every_session(spark):
+    df = spark.createDataFrame([("s", "start", 1, _line("02:30:00,250", "task_1_0001_m_000001"))],
+                               "file string, log string, line_no long, line string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert logs.parse(df).selectExpr("unix_millis(ts)").first()[0] == 1704076200250
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

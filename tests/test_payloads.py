@@ -1,6 +1,7 @@
 import os
 
 from streamlens.plans import payloads
+from streamlens.sinks.files import read_aside
 from tests.oracle import assert_same
 
 
@@ -42,3 +43,33 @@ def test_bodies_are_parsed_to_their_end(spark):
     for body, outcome in bodies.items():
         df = spark.createDataFrame([(1, 200, body)], "fetch_id long, status int, body string")
         assert [r.outcome for r in payloads.quality_summary(df).collect()] == [outcome], body
+
+
+def test_items_and_rejects_match_sql(spark, sf):
+    assert_same(payloads.current_api_items(spark, sf), payloads.CURRENT_API_ITEMS_SQL, sf)
+    assert_same(payloads.rejected_inputs(spark, sf), payloads.REJECTED_INPUTS_SQL, sf)
+    counts = read_aside(spark, "rejected_inputs", "counts")
+    assert counts.groupBy().sum("count").first()[0] == read_aside(spark, "rejected_inputs", "rows").count()
+
+
+def test_bad_bodies_are_set_aside(spark, tiny):
+    payloads.json_payload_records(spark, tiny)
+    bad = read_aside(spark, "json_payload_records", "bad_bodies")
+    runs = {r["count"] for r in bad.groupBy("run").count().collect()}
+    stored = spark.read.parquet(f"{tiny}/api_payloads.parquet").where("status = 200")
+    assert payloads.split_payloads(stored)[1].count() in runs
+
+
+def test_items_do_not_depend_on_the_order_of_responses(spark):
+    # Response bodies made up for the test.
+    df = spark.sql("""SELECT * FROM VALUES
+        (1L, 200, timestamp'2024-01-01 00:00:00', '[{"id": 1, "title": "old"}, {"id": 2, "title": "kept"}]'),
+        (2L, 200, timestamp'2024-01-01 00:01:00', '[{"id": 1, "title": "first"}, {"id": 1, "user_id": 7}]')
+        AS t(fetch_id, status, fetched_at, body)""")
+    one, two = df.where("fetch_id = 1"), df.where("fetch_id = 2")
+    for order in ([one, two], [two, one], [df, two], [two, one, one]):
+        items = None
+        for part in order:
+            items = payloads.update_items(items, part)
+        got = sorted((r.id, r.user_id, r.title, r.fetch_id) for r in items.collect())
+        assert got == [(1, 7, None, 2), (2, None, "kept", 1)]

@@ -74,3 +74,14 @@ def test_render_double_matches_shortest_repr(spark):
 
 def test_late_readings_per_sensor_matches_sql(spark, sf):
     assert_same(sensors.late_readings_per_sensor(spark, sf), sensors.LATE_READINGS_PER_SENSOR_SQL, sf)
+
+
+def test_silences_match_sql(spark, sf):
+    assert_same(sensors.sensor_silences(spark, sf), sensors.SENSOR_SILENCES_SQL, sf)
+
+
+def test_silences_at_the_limit(spark):
+    rows = [("a", 0), ("a", 119_999), ("a", 239_999), ("a", 239_999), ("b", 1), ("b", 120_000), ("c", 300_000)]
+    df = spark.createDataFrame(rows, "sensor_id string, ts_ms long")
+    got = sorted((r.sensor_id, r.silent_ms, r.resumed_at is None) for r in sensors.silences(df).collect())
+    assert got == [("a", 120_000, False), ("b", 180_000, True)]
