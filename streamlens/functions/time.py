@@ -18,10 +18,11 @@ def from_epoch_ms(ms: Column | str) -> Column:
 def as_utc(ts: Column | str) -> Column:
     """A local wall-time ``timestamp_ntz`` read as UTC, giving ``timestamp``.
 
-    Watermarks and time windows on streams need ``timestamp``; the session
-    time zone is UTC, so the cast keeps the wall-clock digits.
+    Watermarks and time windows on streams need ``timestamp``. The zone is
+    spelled out, since a plain cast would take the session's, with its gaps
+    and repeated hours.
     """
-    return _col(ts).cast("timestamp")
+    return F.concat(_col(ts).cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def micros(ts: Column | str) -> Column:
@@ -45,15 +46,3 @@ def duration_us(text: str) -> int:
         return int(float(parts[0]) * 1_000_000)
     amount, unit = parts
     return int(float(amount) * units[unit.lower()])
-
-
-def floor_time(ts: Column | str, width_us: int) -> Column:
-    """Start of the epoch-aligned bucket of ``width_us`` holding ``ts``."""
-    us = micros(ts)
-    return F.timestamp_micros(us - F.pmod(us, F.lit(width_us)))
-
-
-def bucket_index(ts: Column | str, width_us: int) -> Column:
-    """Index of the epoch-aligned bucket of ``width_us`` holding ``ts``
-    (floor division, so times before the epoch work too)."""
-    return F.floor(micros(ts) / F.lit(width_us)).cast("bigint")

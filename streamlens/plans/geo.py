@@ -22,9 +22,9 @@ def _located(pings: DataFrame) -> DataFrame:
 
 
 def latest_positions(pings: DataFrame) -> DataFrame:
-    """Most recent located ping per cab by event time; the larger ping id
-    wins a tie. One aggregation, combined map-side."""
-    order = F.struct("ts", "ping_id")
+    """Most recent located ping per cab by event time; the larger ping id,
+    then x, then y wins a tie. One aggregation, combined map-side."""
+    order = F.struct("ts", "ping_id", "x", "y")
     latest = _located(pings).groupBy("cab_id").agg(
         F.max_by(F.struct("ping_id", "ts", "x", "y"), order).alias("p"))
     return latest.select("cab_id", "p.ping_id", "p.ts", "p.x", "p.y")
@@ -44,6 +44,13 @@ def hex_density(pings: DataFrame, window: str = "60 seconds",
     return out.select("window_start", "window_end", "q", "r", "pings", "cabs")
 
 
+def cabs_per_cell(positions: DataFrame, size: float = HEX_SIZE_KM) -> DataFrame:
+    """Cabs standing in each hexagonal cell, for one position per cab, and the
+    time of the newest of these positions."""
+    return with_hex(positions, size).groupBy("q", "r").agg(
+        F.count(F.lit(1)).alias("cabs"), F.max("ts").alias("last_seen"))
+
+
 def approx_cab_density(pings: DataFrame, window: str = "1 hour",
                        size: float = HEX_SIZE_KM) -> DataFrame:
     """Exact pings and sketched distinct cabs per hexagonal cell and hour.
@@ -142,6 +149,13 @@ _HEX_SQL = """
                     FROM cab_pings WHERE x IS NOT NULL AND y IS NOT NULL)))
 """
 
+LIVE_CAB_MAP_SQL = f"""
+SELECT q, r, count(*)::BIGINT AS cabs, max(ts) AS last_seen
+FROM (SELECT * FROM ({_HEX_SQL}) h
+      QUALIFY row_number() OVER (PARTITION BY cab_id ORDER BY ts DESC, ping_id DESC, x DESC, y DESC) = 1)
+GROUP BY 1, 2
+"""
+
 CAB_HEX_DENSITY_SQL = f"""
 SELECT to_timestamp(floor(epoch_us(ts) / 60000000) * 60) AS window_start,
        to_timestamp(floor(epoch_us(ts) / 60000000) * 60 + 60) AS window_end,

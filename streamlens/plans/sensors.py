@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import render_sensor_line
-from streamlens.functions.time import from_epoch_ms, micros
+from streamlens.functions.time import as_utc, from_epoch_ms, micros
 from streamlens.operators import late, windows
 from streamlens.session import LineageCutter
 from streamlens.sinks.files import set_aside
@@ -145,7 +145,7 @@ def late_row_report(spark: SparkSession, base_dir: str,
         late.late_report(sensors, "sensor_readings", from_epoch_ms("ts_ms"), "arrived_at",
                          list(delays_s)),
         late.late_report(ints, "int_events", "ts", "arrived_at", list(delays_s)),
-        late.late_report(clicks, "click_counts", F.col("ts").cast("timestamp"), "arrived_at",
+        late.late_report(clicks, "click_counts", as_utc("ts"), "arrived_at",
                          list(delays_s)),
     ]
     out = parts[0]

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import word_tokens
+from streamlens.plans import geo
 from streamlens.session import new_work_dir
 from streamlens.sinks import tables as tb
 from streamlens.sources.tables import stream_table
 from streamlens.streaming import jobs
+from streamlens.streaming.event_time import with_processing_time
 
 
 def stream_append_to_table(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -63,6 +65,13 @@ def deduplicated_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
         "tweet_id", "ts_ms", "user_id", "text", "location", "arrived_at")
 
 
+def live_cab_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cabs per hexagonal cell, by each cab's latest streamed position."""
+    work = new_work_dir(spark, "cab_map")
+    jobs.positions_stream(stream_table(spark, base_dir, "cab_pings"), f"{work}/positions", f"{work}/checkpoint")
+    return geo.cabs_per_cell(jobs.current_positions(spark, f"{work}/positions"))
+
+
 def processing_time_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per five-second window of processing time, as lines of
     text_lines stream in. Each micro-batch is stamped with the time it is
@@ -72,8 +81,7 @@ def processing_time_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     out_root = f"{work}/counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        words = batch.select(F.current_timestamp().alias("pt"),
-                             F.explode(word_tokens("line")).alias("word"))
+        words = with_processing_time(batch).select("pt", F.explode(word_tokens("line")).alias("word"))
         counts = (words.groupBy(F.window("pt", "5 seconds").alias("w"), "word")
                        .agg(F.count(F.lit(1)).alias("cnt")))
         counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -93,6 +101,7 @@ JOBS = (
     "task_durations_stream",
     "connected_components_stream",
     "deduplicated_tweets",
+    "live_cab_map",
     "processing_time_word_count",
 )
 

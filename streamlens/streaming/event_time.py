@@ -80,9 +80,11 @@ def first_readings_stream(readings: DataFrame, delay: str = "1 hour") -> DataFra
 
 def absence_stream(events: DataFrame, first: str = "a", second: str = "b",
                    within: str = "2 minutes", within_us: int = 120_000_000,
-                   keys: list[str] | None = None, delay: str = "0 seconds") -> DataFrame:
+                   keys: list[str] | None = None, delay: str = "30 minutes") -> DataFrame:
     """Events ``first`` with no ``second`` strictly inside (t, t + within),
-    emitted once the watermark passes their deadline.
+    emitted once the watermark passes their deadline. ``delay`` has to cover
+    how late events arrive: a later ``second`` no longer cancels its match, and
+    a later ``first`` gives none.
 
     A watermarked left outer join keeps each ``first`` event until its
     deadline; rows whose right side stays empty are the matches. The join

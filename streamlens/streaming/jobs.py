@@ -30,7 +30,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamlens.operators import graph, ranking, windows
-from streamlens.plans import logs
+from streamlens.plans import geo, logs
+from streamlens.sinks.tables import overwrite
 
 
 def run_available(writer: DataStreamWriter, table: str | None = None) -> StreamingQuery:
@@ -64,11 +65,15 @@ def append_to_table(stream: DataFrame, table: str, checkpoint: str,
 
 def running_row_count(stream: DataFrame, result_table: str, checkpoint: str) -> StreamingQuery:
     """Keep ``result_table`` holding the total row count, rewritten after
-    every micro-batch from a complete-mode count."""
+    every micro-batch from a complete-mode count. The table stays in the
+    catalog while its row is replaced."""
     counts = stream.groupBy().agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").saveAsTable(result_table)
+        if batch.sparkSession.catalog.tableExists(result_table):
+            overwrite(batch, result_table)
+        else:
+            batch.write.saveAsTable(result_table)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
                     .option("checkpointLocation", checkpoint))
@@ -256,6 +261,24 @@ def current_task_durations(spark: SparkSession, out_root: str) -> DataFrame:
                        F.floor(ms).cast("bigint").alias("duration_ms"))
 
 
+# -- latest positions ---------------------------------------------------------------
+
+def positions_stream(pings: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
+    """Keep every cab's latest position current: each batch stores its own
+    latest position per cab. Read the map with :func:`current_positions`."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        geo.latest_positions(batch).write.mode("overwrite").parquet(_batch_dir(out_root, batch_id))
+
+    writer = pings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return run_available(writer)
+
+
+def current_positions(spark: SparkSession, out_root: str) -> DataFrame:
+    """The latest position per cab of all batches so far, in whatever order
+    the pings came."""
+    return geo.latest_positions(spark.read.parquet(out_root))
+
+
 # -- graph components recomputed per batch ----------------------------------------
 
 def components_stream(changes: DataFrame, state_root: str, labels_root: str,

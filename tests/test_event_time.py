@@ -56,7 +56,7 @@ def test_dedup_readings_stream(spark, tiny):
 def test_absence_stream_per_source_matches_batch(spark, tiny):
     work = new_work_dir(spark, "t_absence")
     stream = _replay(spark, tiny, "signal_events", "ts", work)
-    got = _run(spark, et.absence_stream(stream, keys=["source_id"]), work)
+    got = _run(spark, et.absence_stream(stream, keys=["source_id"], delay="0 seconds"), work)
     src = read_table(spark, tiny, "signal_events")
     last = src.agg(F.max("ts")).first()[0]
     want = patterns.not_followed_by(src, keys=["source_id"]).where(F.col("deadline") < F.lit(last))
@@ -67,7 +67,7 @@ def test_absence_stream_per_source_matches_batch(spark, tiny):
 def test_absence_stream_unkeyed_matches_batch(spark, tiny):
     work = new_work_dir(spark, "t_absence_u")
     stream = _replay(spark, tiny, "signal_events", "ts", work)
-    got = _run(spark, et.absence_stream(stream), work)
+    got = _run(spark, et.absence_stream(stream, delay="0 seconds"), work)
     src = read_table(spark, tiny, "signal_events")
     last = src.agg(F.max("ts")).first()[0]
     want = patterns.not_followed_by(src).where(F.col("deadline") < F.lit(last))
@@ -75,6 +75,45 @@ def test_absence_stream_unkeyed_matches_batch(spark, tiny):
     assert normalize(spark_rows(got)) == normalize(spark_rows(want))
 
 
+def test_absence_stream_waits_for_late_events(spark):
+    # Events made up for the test, one micro-batch per list; the b at second 60
+    # comes 25 minutes late, and the last events close the watermark.
+    drops = [[(1, 0, "a"), (2, 1560, "a")], [(3, 60, "b")], [(4, 20_000, "x")], [(5, 20_001, "a")], [(6, 20_002, "b")]]
+    work = new_work_dir(spark, "t_absence_late")
+    for rows in drops:
+        spark.createDataFrame(rows, "event_id long, t long, kind string").selectExpr(
+            "event_id", "timestamp_seconds(t) AS ts", "1 AS source_id", "kind").coalesce(1) \
+            .write.mode("append").parquet(f"{work}/in")
+    schema = spark.read.parquet(f"{work}/in").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    got = _run(spark, et.absence_stream(stream), work)
+    assert [r.event_id for r in got.collect()] == [2]
+
+
+def test_watched_table_resumes_after_restart(spark):
+    from streamlens.sinks import tables as tb
+    work = new_work_dir(spark, "t_watch")
+    database = "watched_" + work[-12:]
+    tb.ensure_database(spark, database)
+    tb.ensure_table(spark, database, "numbers", "num BIGINT")
+    for low, high in ((0, 5), (5, 12)):
+        tb.append(spark.range(low, high).withColumnRenamed("id", "num"), f"{database}.numbers")
+        got = _run(spark, et.watch_table(spark, f"{database}.numbers"), work)
+        assert sorted(r.num for r in got.collect()) == list(range(high))
+
+
+def test_click_times_do_not_depend_on_the_session_zone(spark, tiny):
+    def stats():
+        return sorted(counters.click_window_stats(spark, tiny).selectExpr(
+            "unix_micros(window_start)", "cnt_count").toPandas().itertuples(index=False, name=None))
+    want = stats()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert stats() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_text_sink_hourly_and_discard(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (3700, "b"), (3800, "c")], "t long, word string") \
         .withColumn("ts", F.timestamp_seconds("t"))

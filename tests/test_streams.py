@@ -3,7 +3,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from streamlens.plans import graph, logs, streams, tags
+from streamlens.plans import geo, graph, logs, streams, tags
 from streamlens.session import new_work_dir
 from streamlens.sinks import tables as tb
 from streamlens.sources.tables import SCHEMAS, read_table
@@ -206,6 +206,32 @@ def test_task_durations_restart(spark, tiny):
     _same(jobs.current_task_durations(spark, f"{work}/out"), logs.task_durations(spark, tiny))
 
 
+def test_live_cab_map_matches_sql_and_restarts(spark, tiny, sf):
+    assert_same(streams.live_cab_map(spark, sf), geo.LIVE_CAB_MAP_SQL, sf)
+    work = new_work_dir(spark, "restart_cabs")
+    src = read_table(spark, tiny, "cab_pings")
+
+    def run():
+        stream = replay.watch(spark, f"{work}/in", SCHEMAS["cab_pings"])
+        jobs.positions_stream(stream, f"{work}/out", f"{work}/ckpt")
+
+    _two_phase(spark, src, "ts", f"{work}/in", run)
+    _same(jobs.current_positions(spark, f"{work}/out"), geo.latest_cab_position(spark, tiny))
+
+
+def test_running_average_restart_keeps_state(spark, tiny):
+    from streamlens.plans import counters
+    work = new_work_dir(spark, "restart_avg")
+
+    def run():
+        stream = replay.watch(spark, f"{work}/in", SCHEMAS["int_events"])
+        jobs.run_available(jobs.running_average_stream(stream).writeStream.format("parquet")
+                           .option("path", f"{work}/out").option("checkpointLocation", f"{work}/ckpt"))
+
+    _two_phase(spark, read_table(spark, tiny, "int_events"), "seq", f"{work}/in", run)
+    _same(spark.read.parquet(f"{work}/out"), counters.running_average_per_key(spark, tiny))
+
+
 def test_components_restart_keeps_edge_state(spark, tiny):
     work = new_work_dir(spark, "restart_cc")
     src = read_table(spark, tiny, "edge_changes")
