@@ -1,8 +1,8 @@
 """Mixing documents to target weights by iterative proportional fitting.
 
-Documents fall into cells by source, language and topic. The cells' token
-weights are raked: scaled in turn so that the sums by source, by language and
-by topic meet their targets, again and again until all three hold at once.
+Documents fall into cells by source, language and topic. The cells' tempered
+token weights are raked: scaled in turn so that the sums by source, by language
+and by topic meet the given targets, again and again until all hold at once.
 Each document is then drawn with a probability that gives its cell its weight.
 Everything is DataFrame expressions; only the small table of cells is iterated.
 """
@@ -56,13 +56,14 @@ def tempered(cells: DataFrame, dimension: str, power: float) -> DataFrame:
 
 
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 1e-4,
-         most_sweeps: int = 100) -> DataFrame:
-    """The cells with a ``weight`` each, whose sums by every dimension equal
-    the target shares within ``tolerance``. A sweep scales by each dimension
+         most_sweeps: int = 100, power: float = 1.0) -> DataFrame:
+    """The cells with a ``weight`` each, whose sums by every dimension in
+    ``targets`` equal the target shares within ``tolerance``. Weights start as
+    the cells' tokens raised to ``power``. A sweep scales by each dimension
     once; the sweeps end when no factor differs from one. Raises an error if
     the targets contradict each other on the cells that exist."""
     cut = LineageCutter(cells.sparkSession, "raking")
-    now = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
+    now = cells.where("tokens > 0").withColumn("weight", F.pow("tokens", F.lit(power)))
     for name, shares in targets.items():
         now = now.join(sized_broadcast(shares.select(F.col("value").alias(name),
                                                      F.col("share").alias(f"target_{name}"))), name)
@@ -84,14 +85,15 @@ def cell_probabilities(docs: DataFrame, targets: Mapping[str, DataFrame] | None
     """Per cell: source, language, topic and the probability of drawing its
     documents. Probabilities keep the raked proportions, and the largest is
     one, so the sample is the largest without repeats. ``targets`` may give
-    shares (value, share) by dimension; others are tempered by ``power``.
+    shares (value, share) by dimension. The cells start from their tokens
+    raised to ``power``, which lifts small cells, and are raked to the given
+    shares alone. The other dimensions take the sums that result, so they
+    cannot contradict each other, even where a source alone holds a language.
     Cells whose values have no target are not drawn; documents without words
     weigh nothing and stay."""
     cut = LineageCutter(docs.sparkSession, "mixing")
     cells = cut(docs.select(*_cell_columns(docs, topic)).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    given = targets or {}
-    targets = {name: given[name] if name in given else tempered(cells, name, power) for name in DIMENSIONS}
-    weights = rake(cells, targets).withColumn("rate", F.col("weight") / F.col("tokens"))
+    weights = rake(cells, targets or {}, power=power).withColumn("rate", F.col("weight") / F.col("tokens"))
     top = weights.agg(F.max("rate")).first()[0] or 1.0
     return cut(cells.join(weights.select(*DIMENSIONS, "rate"), [*DIMENSIONS], "left").select(
         *DIMENSIONS, F.when(F.col("tokens") == 0, 1.0).otherwise(F.coalesce(F.col("rate") / F.lit(top), F.lit(0.0)))

@@ -27,6 +27,14 @@ def test_contradicting_targets_are_refused(spark):
         mixing.rake(cells, {"source": target("a", "b", 0.9), "language": target("x", "y", 0.5)}, most_sweeps=5)
 
 
+def test_a_source_that_alone_holds_its_language(documents):
+    """One document made up for the test; the only one of its source and language."""
+    row = documents.limit(1).withColumns({"doc_id": F.lit(10**9).cast("long"), "text": F.lit("one two three four five"),
+                                          "source": F.lit("alone"), "lang": F.lit("xx")})
+    found = mixing.cell_probabilities(documents.unionByName(row)).where("source = 'alone'").collect()
+    assert [r.language for r in found] == ["xx"] and found[0].probability > 0
+
+
 def test_draws_follow_probabilities(documents, odd_docs, no_docs):
     found = mixing.mix(documents).collect()
     assert len(found) == documents.count() and max(r.probability for r in found) == 1.0
