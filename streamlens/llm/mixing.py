@@ -3,7 +3,8 @@
 Documents fall into cells by source, language and topic. The cells' tempered
 token weights are raked: scaled in turn so that the sums by source, by language
 and by topic meet the given targets, again and again until all hold at once.
-Each document is then drawn with a probability that gives its cell its weight.
+Each document is then drawn as often as gives its cell its weight in a sample
+of a stated number of tokens: cells that need more than they hold repeat theirs.
 Everything is DataFrame expressions; only the small table of cells is iterated.
 """
 
@@ -80,44 +81,55 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
     raise ValueError("the target shares contradict each other: raking does not settle")
 
 
-def cell_probabilities(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, power: float = 0.9,
-                       topic: Column | None = None) -> DataFrame:
-    """Per cell: source, language, topic and the probability of drawing its
-    documents. Probabilities keep the raked proportions, and the largest is
-    one, so the sample is the largest without repeats. ``targets`` may give
-    shares (value, share) by dimension. The cells start from their tokens
-    raised to ``power``, which lifts small cells, and are raked to the given
-    shares alone. The other dimensions take the sums that result, so they
-    cannot contradict each other, even where a source alone holds a language.
-    Cells whose values have no target are not drawn; documents without words
-    weigh nothing and stay."""
+def cell_rates(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, power: float = 0.9,
+               topic: Column | None = None, total_tokens: int | None = None) -> DataFrame:
+    """Per cell: source, language, topic and ``rate``, how often each of its
+    documents is drawn on average. Rates keep the raked proportions and give
+    ``total_tokens`` words in all, as many as the documents hold by default.
+    A rate above one repeats documents, so a rare cell takes nothing from the
+    others. ``targets`` may give shares (value, share) by dimension. The cells
+    start from their tokens raised to ``power``, which lifts small cells, and
+    are raked to the given shares alone. The other dimensions take the sums
+    that result, so they cannot contradict each other, even where a source
+    alone holds a language. Cells whose values have no target are not drawn;
+    documents without words weigh nothing and stay."""
     cut = LineageCutter(docs.sparkSession, "mixing")
     cells = cut(docs.select(*_cell_columns(docs, topic)).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    weights = rake(cells, targets or {}, power=power).withColumn("rate", F.col("weight") / F.col("tokens"))
-    top = weights.agg(F.max("rate")).first()[0] or 1.0
-    return cut(cells.join(weights.select(*DIMENSIONS, "rate"), [*DIMENSIONS], "left").select(
-        *DIMENSIONS, F.when(F.col("tokens") == 0, 1.0).otherwise(F.coalesce(F.col("rate") / F.lit(top), F.lit(0.0)))
-        .alias("probability")))
+    weights = rake(cells, targets or {}, power=power)
+    if total_tokens is None:
+        total_tokens = cells.agg(F.sum("tokens")).first()[0] or 0
+    scale = total_tokens / (weights.agg(F.sum("weight")).first()[0] or 1.0)
+    weights = weights.select(*DIMENSIONS, (F.col("weight") * F.lit(scale) / F.col("tokens")).alias("rate"))
+    return cut(cells.join(weights, [*DIMENSIONS], "left").select(
+        *DIMENSIONS, F.when(F.col("tokens") == 0, 1.0).otherwise(F.coalesce("rate", F.lit(0.0))).alias("rate")))
 
 
-def _draw(seed: int) -> Column:
-    """A uniform number from 0 to 1 that depends on the doc_id alone."""
-    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+def _copies(rate: Column, seed: int) -> Column:
+    """How often a document is drawn: the rate, rounded up or down by a
+    uniform number from 0 to 1 that depends on the doc_id alone."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
 
 
 def mix(docs: DataFrame, seed: int = 1, **how) -> DataFrame:
     """Per row: doc_id, source, language, topic, tokens (words), probability
-    and whether it is drawn. Null values form cells of their own; rows that
-    repeat a doc_id are drawn together."""
-    chances = sized_broadcast(cell_probabilities(docs, **how))
-    return (docs.select("doc_id", *_cell_columns(docs, how.get("topic"))).join(chances, [*DIMENSIONS])
-                .select("doc_id", *DIMENSIONS, "tokens", "probability", (_draw(seed) < F.col("probability")).alias("drawn")))
+    of being drawn at all, whether it is drawn, and how many copies. Null
+    values form cells of their own; rows that repeat a doc_id are drawn
+    together."""
+    rates = sized_broadcast(cell_rates(docs, **how))
+    return (docs.select("doc_id", *_cell_columns(docs, how.get("topic"))).join(rates, [*DIMENSIONS])
+                .withColumn("copies", _copies(F.col("rate"), seed))
+                .select("doc_id", *DIMENSIONS, "tokens", F.least("rate", F.lit(1.0)).alias("probability"),
+                        (F.col("copies") > 0).alias("drawn"), "copies"))
 
 
 def drawn_documents(docs: DataFrame, seed: int = 1, **how) -> DataFrame:
-    """The documents that :func:`mix` draws, with their own columns."""
-    chances = sized_broadcast(cell_probabilities(docs, **how).select(
-        F.struct(*DIMENSIONS).alias("cell_of_mix"), F.col("probability").alias("chance_of_mix")))
+    """The documents that :func:`mix` draws, with their own columns, a row for
+    each copy."""
+    rates = sized_broadcast(cell_rates(docs, **how).select(
+        F.struct(*DIMENSIONS).alias("cell_of_mix"), F.col("rate").alias("rate_of_mix")))
     cell = F.struct(*_cell_columns(docs, how.get("topic"))[:3])
-    return docs.withColumn("cell_of_mix", cell).join(chances, "cell_of_mix") \
-               .where(_draw(seed) < F.col("chance_of_mix")).select(*docs.columns)
+    drawn = docs.withColumn("cell_of_mix", cell).join(rates, "cell_of_mix") \
+                .withColumn("copies_of_mix", _copies(F.col("rate_of_mix"), seed)).where("copies_of_mix > 0")
+    return drawn.withColumn("copy_of_mix", F.explode(F.sequence(F.lit(1).cast("long"), "copies_of_mix"))) \
+                .select(*docs.columns)

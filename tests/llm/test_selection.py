@@ -31,10 +31,24 @@ def test_a_source_that_alone_holds_its_language(documents):
     """One document made up for the test; the only one of its source and language."""
     row = documents.limit(1).withColumns({"doc_id": F.lit(10**9).cast("long"), "text": F.lit("one two three four five"),
                                           "source": F.lit("alone"), "lang": F.lit("xx")})
-    found = mixing.cell_probabilities(documents.unionByName(row)).where("source = 'alone'").collect()
+    found = mixing.mix(documents.unionByName(row)).where("source = 'alone'").collect()
     assert [r.language for r in found] == ["xx"] and found[0].probability > 0
 
 
+def test_a_rare_cell_takes_nothing_from_the_others(documents):
+    """The sample has the stated size, however small the rarest cell, here one
+    document made up for the test."""
+    row = documents.limit(1).withColumns({"doc_id": F.lit(10**9).cast("long"), "text": F.lit("one two three four five"),
+                                          "source": F.lit("alone")})
+    docs = documents.unionByName(row)
+    found = mixing.mix(docs).collect()
+    total = sum(r.tokens for r in found)
+    assert sum(r.tokens * r.copies for r in found) == pytest.approx(total, rel=0.05)
+    assert sum(r.drawn for r in found) > 0.9 * len(found)
+    assert max(r.copies for r in found) > 1
+    assert mixing.drawn_documents(docs).count() == sum(r.copies for r in found)
+
+
 def test_draws_follow_probabilities(documents, odd_docs, no_docs):
     found = mixing.mix(documents).collect()
     assert len(found) == documents.count() and max(r.probability for r in found) == 1.0
