@@ -5,7 +5,9 @@ blocks of vectors that lie on the same side of random hyperplanes. NN-descent
 then improves the lists: a Spark join of the graph with itself proposes the
 neighbours of each node's neighbours, and the nearest are kept. A query walks
 the graph greedily: it visits the neighbours of its best nodes until none of
-them is new. What it has found is scored exactly, copies included.
+them is new. How many of the true neighbours it has found is measured on a
+sample of the queries, compared with every vector; the walks widen, and then the
+lists, until enough are found. What was found is scored exactly, copies included.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from streamlens.session import LineageCutter
 
 # Vectors compared with each other in one block of a first list.
 BLOCK = 2048
+# Queries compared with every vector to measure recall.
+SAMPLE = 256
 _PAIRS = pa.schema([("node", pa.int64()), ("near", pa.int64()), ("score", pa.float32())])
 _PAIRS_DDL = "node long, near long, score float"
 _LISTS_DDL = "node long, near array<long>, scores array<float>"
@@ -164,43 +168,93 @@ def neighbour_graph(nodes: DataFrame, size: int = 16, orders: int = 16, rounds:
     return graph, sketches
 
 
-def greedy_search(starts: DataFrame, graph: DataFrame, sketches: DataFrame, width: int = 96,
-                  back: int = 16) -> DataFrame:
+def true_bounds(starts: DataFrame, sketches: DataFrame, k: int) -> DataFrame:
+    """(node, bound, wanted) for a sample of ``starts``: the score of the k-th
+    nearest of all other nodes, and k or how many others there are."""
+    sample = (starts.join(sketches, "node").orderBy(F.xxhash64("node"), "node").limit(SAMPLE)
+                    .select("node", "sketch").collect())
+    ids = np.array([r.node for r in sample], dtype=np.int64)
+    a = np.array([np.frombuffer(r.sketch, np.float16) for r in sample], dtype=np.float32)
+
+    def compare(batches):
+        best = np.full((len(ids), k), -2, dtype=np.float32)
+        for batch in batches:
+            if len(ids) and len(batch):
+                scores = a @ _matrix(batch.column("sketch"), np.float32).T
+                scores[ids[:, None] == np.asarray(batch.column("node"))[None, :]] = -2
+                best = -np.partition(-np.hstack([best, scores]), k - 1, axis=1)[:, :k]
+        at, _ = np.nonzero(best > -2)
+        yield pa.record_batch([pa.array(ids[at]), pa.array(best[best > -2])], names=["node", "score"])
+
+    order = Window.partitionBy("node").orderBy(F.desc("score"))
+    return (sketches.mapInArrow(compare, "node long, score float").withColumn("n", F.row_number().over(order))
+                    .where(F.col("n") <= k).groupBy("node")
+                    .agg(F.min("score").alias("bound"), F.count(F.lit(1)).alias("wanted")))
+
+
+def _recall(seen: DataFrame, bounds: DataFrame) -> float:
+    """Share of the true neighbours in ``bounds`` that have been visited."""
+    # Sums in another order differ in the last bits of single precision.
+    hits = seen.join(F.broadcast(bounds), "node").where("near != node AND score >= bound - 1e-5")
+    found = hits.groupBy("node", "wanted").agg(F.least(F.count(F.lit(1)), "wanted").alias("hits")).agg(F.sum("hits")).first()[0]
+    wanted = bounds.agg(F.sum("wanted")).first()[0]
+    return (found or 0) / wanted if wanted else 1.0
+
+
+def greedy_search(starts: DataFrame, graph: DataFrame, sketches: DataFrame, bounds: DataFrame, width: int = 96,
+                  back: int = 16, recall: float = 0.92) -> tuple[DataFrame, bool]:
     """(node, near, score): what a walk from each node in ``starts`` has
-    visited. Links are followed both ways, the ``back`` best ones backwards. In each round the unvisited neighbours of its ``width`` best
-    nodes are scored; the walk ends when all of them have been seen."""
+    visited, and whether that holds the share ``recall`` of the neighbours in
+    ``bounds``. Links are followed both ways, the ``back`` best ones backwards.
+    In each round the neighbours of its ``width`` best nodes are scored. When
+    all of them have been seen and too few neighbours are found, the walk goes
+    on with twice the width, up to 16 times the first."""
     cut = LineageCutter(starts.sparkSession, "graph-search")
     both = cut(graph.select("node", "near").unionByName(
         _best(graph.select(F.col("near").alias("node"), F.col("node").alias("near"), "score"), back)
         .select("node", "near")).distinct())
     step = both.select(F.col("node").alias("near"), F.col("near").alias("beyond"))
+    order = Window.partitionBy("node").orderBy(F.desc("score"), "near")
     seen = cut(starts.select("node", F.col("node").alias("near"), F.lit(1.0).cast("float").alias("score"),
-                             F.lit(True).alias("open")))
-    while seen.where("open").limit(1).count():
-        front = seen.where("open").select("node", "near")
+                             F.lit(True).alias("open"), F.lit(1).alias("n")))
+    widest = 16 * width
+    while True:
+        ahead = F.col("open") & (F.col("n") <= width)
+        front = seen.where(ahead).select("node", "near")
+        if not front.limit(1).count():
+            enough = _recall(seen, bounds) >= recall
+            if enough or width >= widest or not seen.where("open").limit(1).count():
+                return seen.select("node", "near", "score"), enough
+            width *= 2
+            continue
         new = (front.join(step, "near").select("node", F.col("beyond").alias("near")).distinct()
                     .join(seen, ["node", "near"], "left_anti"))
-        every = seen.withColumn("open", F.lit(False)).unionByName(
+        every = seen.withColumn("open", F.col("open") & ~ahead).drop("n").unionByName(
             _scored(new, sketches).withColumn("open", F.lit(True)))
-        order = Window.partitionBy("node").orderBy(F.desc("score"), "near")
-        seen = cut(every.withColumn("open", F.col("open") & (F.row_number().over(order) <= width)))
-    return seen.select("node", "near", "score")
+        seen = cut(every.withColumn("n", F.row_number().over(order)))
 
 
 def nearest(table: DataFrame, is_query, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding",
-            size: int = 16, rounds: int = 1, width: int = 96) -> DataFrame:
+            size: int = 16, rounds: int = 1, width: int = 96, recall: float = 0.92) -> DataFrame:
     """The ``k`` nearest rows found for each row where ``is_query`` (a column
     expression over vec_id) holds: query_id, rank (from 1), vec_id and score,
     the cosine in double precision. A row is no neighbour of its own; ties go
     to the smaller vec_id. Vectors without a direction take no part. Rows that
-    repeat a vec_id with the same vector count once."""
+    repeat a vec_id with the same vector count once. ``size`` and ``width`` are
+    where lists and walks start; both grow until the share ``recall`` of a
+    sample's true neighbours is found."""
     cut = LineageCutter(table.sparkSession, "neighbours")
     vectors = cut(usable_vectors(table, vec_id, vector))
     nodes = cut(distinct_vectors(vectors, k + 1))
-    graph, sketches = neighbour_graph(nodes, size, rounds=rounds)
     queries = cut(vectors.where(is_query).withColumnRenamed("vec_id", "query_id").distinct()
                          .join(nodes.select("vector", "node"), "vector"))
-    found = greedy_search(queries.select("node").distinct(), graph, sketches, width)
+    starts = cut(queries.select("node").distinct())
+    orders, bounds, enough = 16, None, False
+    while not enough:
+        graph, sketches = neighbour_graph(nodes, size, orders, rounds)
+        bounds = bounds or cut(true_bounds(starts, sketches, k))
+        found, enough = greedy_search(starts, graph, sketches, bounds, width, size, recall)
+        size, orders = 2 * size, 2 * orders
     # Half-precision scores choose a few more nodes than asked for.
     found = _best(found, 2 * k + 1).select("node", "near")
     pairs = (found.join(nodes.select(F.col("node").alias("near"), F.col("vector").alias("b"), "members"), "near")

@@ -31,6 +31,16 @@ def test_recall(spark, data_dir):
     assert all(len(found[q]) == len(e) for q, e in expected.items())
 
 
+def test_narrow_walks_widen_until_recall_is_met(spark):
+    """Random directions made up for the test, in more than one block."""
+    v = np.random.default_rng(2).standard_normal((5000, 32))
+    rows = [(i, x.tolist()) for i, x in enumerate(v)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    expected = brute_force(rows, range(0, 5000, 50))
+    found = neighbours.nearest(table, F.col("vec_id") % 50 == 0, size=4, width=2).collect()
+    assert sum(r.vec_id in expected[r.query_id] for r in found) >= 0.9 * 5 * len(expected)
+
+
 def test_copies_and_unusable_vectors(spark):
     rng = np.random.default_rng(1)
     one = rng.standard_normal(8).tolist()
