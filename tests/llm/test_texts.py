@@ -103,6 +103,25 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert {i for i, text in clean.items() if "[secret]" in text} == hit
 
 
+def test_keys_of_every_encoding_among_ordinary_strings(spark):
+    """Keys made up by the test, a hundredth of all long strings; the others
+    are made up of words, as names and paths are."""
+    rng = random.Random(7)
+    upper, lower, digits = string.ascii_uppercase, string.ascii_lowercase, string.digits
+    kinds = [(digits + "ABCDEF", 24), (digits + "ABCDEF", 32), (upper + "234567", 32), (digits + lower, 32),
+             (digits + upper, 32), (digits + upper + lower, 20), (digits + upper + lower + "+/", 32)]
+    keys = ["".join(rng.choices(letters, k=size)) for letters, size in kinds for _ in range(20)]
+    words = ("configuration reference settings international transport message handler response account street "
+             "window history language network customer version2 release archive 2024 document").split()
+    shapes = ["/".join, "-".join, "_".join, "".join, lambda w: "".join(w).upper(), lambda w: "".join(map(str.title, w))]
+    plain = [shapes[i % 6](rng.choices(words, k=rng.randint(4, 6))) for i in range(100 * len(keys))]
+    docs = spark.createDataFrame([(i, f"see {s} here") for i, s in enumerate(keys + plain)], "doc_id long, text string")
+    hit = {r.doc_id for r in secret_scan.find_secrets(docs).where("size(random) + size(known) > 0").collect()}
+    for n, kind in enumerate(kinds):
+        assert len(hit & {*range(20 * n, 20 * n + 20)}) >= 16, kind
+    assert len([i for i in hit if i >= len(keys)]) <= 0.02 * len(hit)
+
+
 def test_redaction_of_odd_rows(odd_docs, no_docs):
     clean = secret_scan.redact(odd_docs)
     assert clean.schema == odd_docs.schema and sorted(map(str, clean.collect())) == sorted(map(str, odd_docs.collect()))
