@@ -2,8 +2,8 @@
 
 Every text is encoded once. Each run of ``window`` ids is a sequence of its
 own; what remains of a document shares a window with lexically close ones.
-The remainders are ordered by a hash signature of their ids, so similar ones
-lie together, and cut into shards of ``shard`` remainders. Each shard has a
+The remainders are ordered by a hash signature of their ids, in which rare ids
+that documents share count most, so similar ones lie together, and cut into shards of ``shard`` remainders. Each shard has a
 BM25 inverted index over token ids, weighted by document counts of the whole
 corpus. A seed document asks it for its nearest unused neighbours, which fill
 the seed's window in that order; the last one is cut, and its rest seeds the
@@ -29,23 +29,35 @@ from streamlens.session import LineageCutter
 K1, B = 1.2, 0.75
 COMMON = 50
 _PARTS = pa.schema([("doc_id", pa.int64()), ("doc_tokens", pa.int64()), ("full_crcs", pa.list_(pa.int64())),
-                    ("near", pa.int64()), ("rest", pa.binary()), ("counts", pa.binary())])
+                    ("rest", pa.binary()), ("counts", pa.binary())])
 _PIECES = pa.schema([(n, pa.int64()) for n in
                      ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")])
 
 
-def _signature(ids: np.ndarray) -> int:
-    """Two minimum hashes of the ids, the first one leading: documents that
-    share words tend to get equal or close values."""
-    x = ids.astype(np.uint64)
-    first = (x * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).min()
-    second = ((x + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(33)).min()
+def id_orders(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Two random orders of the ids, as ranks, in which an id comes first in
+    proportion to its weight. Ids of a single document bring no two together
+    and come last."""
+    x = np.arange(len(counts), dtype=np.uint64) + np.uint64(1)
+    ranks = []
+    for factor in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F):
+        y = x * np.uint64(factor)
+        y = (y ^ y >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        wait = -np.log(((y >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / np.maximum(weights, 1e-9)
+        ranks.append(np.argsort(np.lexsort((wait, counts < 2))))
+    return np.array(ranks)
+
+
+def signature(ids: np.ndarray, orders: np.ndarray) -> int:
+    """The first id in each order, the first one leading: documents that share
+    rare words tend to get equal values."""
+    first, second = orders[:, ids].min(axis=1)
     return int(first) << 31 | int(second)
 
 
 def cut_documents(docs: DataFrame, definition: str, end_id: int, window: int) -> DataFrame:
     """Per document: its length, the crc32 of each full window, the ids that
-    remain and their signature. One more row per task has no doc_tokens but,
+    remain. One more row per task has no doc_tokens but,
     in ``counts``, in how many documents each id occurs."""
     def work(batches):
         code = encoder(definition)
@@ -62,14 +74,13 @@ def cut_documents(docs: DataFrame, definition: str, end_id: int, window: int) ->
                 full = len(ids) // window * window
                 rest = ids[full:]
                 yield (doc_id, len(ids), [zlib.crc32(ids[a:a + window]) for a in range(0, full, window)],
-                       _signature(rest) if len(rest) else None, rest.astype(small).tobytes(), None)
-            yield None, None, None, None, None, counts.tobytes()
+                       rest.astype(small).tobytes(), None)
+            yield None, None, None, None, counts.tobytes()
 
         yield from batched(cut(), _PARTS, 1000)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-               .mapInArrow(work, "doc_id long, doc_tokens long, full_crcs array<long>, near long, rest binary, "
-                                 "counts binary")
+               .mapInArrow(work, "doc_id long, doc_tokens long, full_crcs array<long>, rest binary, counts binary")
 
 
 def _corpus_counts(parts: DataFrame) -> np.ndarray:
@@ -198,6 +209,13 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 1, window: in
     total, mean = rest.agg(F.count(F.lit(1)), F.avg(F.pmod("doc_tokens", F.lit(window)))).first()
     weights = np.log1p((total - counts + 0.5) / (counts + 0.5))
     wide = len(counts) > 1 << 16
+    orders = id_orders(counts, weights)
+
+    def place(batches):
+        for batch in batches:
+            found = [np.frombuffer(ids, "<u4" if wide else "<u2") for ids in batch.column("rest").to_pylist()]
+            near = pa.array([signature(ids, orders) if len(ids) else None for ids in found], pa.int64())
+            yield pa.record_batch([near, *batch.columns], names=["near", *batch.schema.names])
 
     def work(batches):
         out, kept = WindowWriter(TaskContext.get().partitionId() << 36, window), []
@@ -219,6 +237,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 1, window: in
         yield from batched(pieces(), _PIECES, 10_000)
 
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = rest.select("near", "doc_id", "doc_tokens", "full_crcs", "rest")
+    near = rest.select("doc_id", "doc_tokens", "full_crcs", "rest").mapInArrow(
+        place, "near long, doc_id long, doc_tokens long, full_crcs array<long>, rest binary")
     return (near.repartitionByRange(n, "near", "doc_id").sortWithinPartitions("near", "doc_id", "rest")
                 .mapInArrow(work, ", ".join(f"{name} long" for name in _PIECES.names)))

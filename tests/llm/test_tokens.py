@@ -107,6 +107,17 @@ def test_packing_prefers_lexical_neighbours():
     assert len(by_window) == 4 and all(len(kinds) == 1 for kinds in by_window.values())
 
 
+def test_shared_rare_words_decide_the_order():
+    """Pairs of documents made up for the test: all hold common ids, and each
+    pair shares rare ones of its own."""
+    rng = np.random.default_rng(4)
+    docs = [np.r_[rng.permutation(40)[:30], 100 + 10 * (k // 2) + np.arange(10), 5000 + k] for k in range(400)]
+    counts = np.bincount(np.concatenate(docs), minlength=6000)
+    orders = packing.id_orders(counts, np.log1p((400 - counts + 0.5) / (counts + 0.5)))
+    near = [packing.signature(ids, orders) >> 31 for ids in docs]
+    assert sum(near[k] == near[k + 1] for k in range(0, 400, 2)) > 150 and len(set(near)) > 150
+
+
 def test_section_tokens(documents, odd_docs, no_docs):
     definition = tokenizer_json(NAMES[0])
     code = TextEncoder(definition)
