@@ -135,7 +135,8 @@ def _assumed(letters: str) -> np.ndarray:
 def pair_evidence(scanned: DataFrame) -> np.ndarray:
     """By encoding, character and next character: log10 of how much likelier
     the next one is in a random string than in the corpus's ordinary ones,
-    those that a test rejects. Tasks hand on one array each."""
+    those that a test rejects. Only the counts of pairs leave the tasks, a
+    table whose size does not depend on the corpus."""
     shape = (2, len(_ALPHABETS), len(_CHARACTERS), len(_CHARACTERS))
 
     def count(batches):
@@ -145,11 +146,12 @@ def pair_evidence(scanned: DataFrame) -> np.ndarray:
                 if t["encoding"] >= 0:
                     x = _codes(t["string"])
                     np.add.at(pairs[int(t["probability"] >= REJECT), t["encoding"]], (x[:-1], x[1:]), 1)
-        yield pa.record_batch([pa.array([pairs.tobytes()], pa.binary())], names=["pairs"])
+        seen = np.flatnonzero(pairs)
+        yield pa.record_batch([pa.array(seen), pa.array(pairs.ravel()[seen])], names=["pair", "times"])
 
     total = np.zeros(shape, dtype=np.int64)
-    for row in scanned.select("tested").mapInArrow(count, "pairs binary").toLocalIterator():
-        total += np.frombuffer(row.pairs, dtype=np.int64).reshape(shape)
+    for pair, times in scanned.select("tested").mapInArrow(count, "pair long, times long").groupBy("pair").sum("times").collect():
+        total.flat[pair] = times
     out = np.zeros(shape[1:])
     for n, letters in enumerate(_ALPHABETS):
         ordinary, candidates = total[0, n], total[1, n].sum(axis=1, keepdims=True)
