@@ -51,7 +51,7 @@ def section_tokens(docs: DataFrame, definition: str, rule: str = "first", sectio
     schema = pa.schema([(name, pa.int64()) for name in ("doc_id", "section", "start", "end", "n_tokens")])
 
     def work(batches):
-        code = encoder(definition)
+        code = encoder(definition, plain=True)
         for batch in batches:
             out = [[] for _ in schema]
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import (attribution, language, mixing, neighbours, packing, phrases, secret_scan, simhash,
+from streamlens.llm import (alignment, attribution, language, mixing, neighbours, packing, phrases, secret_scan, simhash,
                             token_files, url_filter)
 from streamlens.llm.tokens import tokenizer_json
 
-BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -97,3 +97,9 @@ def line_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's probability in the target mix, and whether it is drawn."""
     return mixing.mix(_table(spark, base_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How byte-level and SentencePiece tokens of every document overlap."""
+    return alignment.align_documents(_table(spark, base_dir, "documents"), tokenizer_json(BYTE_TOKENIZER),
+                                     alignment.piece_model(PIECE_TOKENIZER))

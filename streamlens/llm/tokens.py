@@ -41,7 +41,7 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The character that byte-level vocabularies write for each byte: its own
     if printable, the others take the alphabet's remaining ones in order."""
     from tokenizers.pre_tokenizers import ByteLevel
@@ -50,33 +50,51 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) if chr(b) in alphabet else next(spare) for b in range(256)}
 
 
-class WordIds(dict):
-    """Token ids (little-endian uint32 bytes) by word; looking up a new word
-    encodes it. ``lower`` and ``drops_space`` tell what the tokenizer's
-    normalizer and pre-tokenizer do to letters and white space. Words of
-    ``older``, a store that was full, move here when they are met again."""
+def _ends_letters(c: str) -> bool:
+    """Whether a letter or digit is still one, without a mark after it, when
+    it has been normalised and lower-cased; a mark would join what follows."""
+    return c.isalnum() and (c.isascii() or (is_normalized("NFC", c) and c.lower().isalnum()))
 
-    def __init__(self, tokenizer, lower: bool, drops_space: bool, older: dict[str, bytes] | None = None):
+
+class WordStore(dict):
+    """What ``make`` gives for each word, made when a word is first looked up.
+    :meth:`trim` sets a full store aside as ``older``; words still in use move
+    back from there, and the rest goes when the store is full again."""
+
+    def __init__(self, make, size: int):
         super().__init__()
-        self.tokenizer, self.lower, self.drops_space = tokenizer, lower, drops_space
-        self.older = older or {}
-        self.merge, self.byte_letters = tokenizer.model.tokenize, _byte_letters()
+        self.make, self.size, self.older = make, size, {}
 
-    def renewed(self) -> WordIds:
-        return WordIds(self.tokenizer, self.lower, self.drops_space, dict(self))
+    def trim(self) -> None:
+        if len(self) > self.size:
+            self.older = dict(self)
+            self.clear()
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str):
         found = self.older.get(word)
         if found is None:
-            if word[-1] in ".," and word[-2:-1].isalnum():
-                found = self[word[:-1]] + self[word[-1]]
-            else:
-                found = array("I", self._encode(word)).tobytes()
+            found = self.make(word)
         if len(word) <= STORED_LENGTH:
             self[word] = found
         return found
 
-    def _encode(self, word: str) -> list[int]:
+
+class WordEncoder:
+    """Token ids of single words. ``lower`` and ``drops_space`` tell what the
+    tokenizer's normalizer and pre-tokenizer do to letters and white space."""
+
+    def __init__(self, tokenizer, lower: bool, drops_space: bool):
+        self.tokenizer, self.lower, self.drops_space = tokenizer, lower, drops_space
+        self.merge, self.byte_letters = tokenizer.model.tokenize, byte_letters()
+        self.stored = WordStore(self.packed, STORED_WORDS)
+
+    def packed(self, word: str) -> bytes:
+        """Ids as little-endian uint32 bytes."""
+        if word[-1] in ".," and len(word) > 1 and _ends_letters(word[-2]):
+            return self.stored[word[:-1]] + self.stored[word[-1]]
+        return array("I", self.encode(word)).tobytes()
+
+    def encode(self, word: str) -> list[int]:
         bare = word[1:] if word[0] == " " else word
         if self.lower and not bare.islower():
             # A capital sigma is lower-cased by its place in the word, but not by the tokenizers.
@@ -88,36 +106,42 @@ class WordIds(dict):
 
 
 class TextEncoder:
-    """Encodes texts; strings of special tokens count as ordinary text."""
+    """Encodes texts. Strings of special tokens get those tokens' ids, or count
+    as ordinary text if ``plain``."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
         self.tokenizer.model._resize_cache(0)  # words are stored here instead
         self.vocabulary = self.tokenizer.get_vocab_size()
+        self._special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self._drops_space = encode("a b") == encode("a \n b") == encode("a") + encode("b")
-        self._ids = WordIds(self.tokenizer, encode("A") == encode("a"), self._drops_space)
+        self.words = WordEncoder(self.tokenizer, encode("A") == encode("a"), self._drops_space)
         self._spans: dict[str, bytes] = {}
 
+    def _is_odd(self, text: str) -> bool:
+        """Whether a text has to be encoded whole, as words would not show it."""
+        return any(mark in text for mark in self._special) or _ODD_SPACE.search(text) is not None
+
     def ids(self, text: str | None) -> np.ndarray:
         """Token ids (little-endian uint32) of a whole text; null is empty."""
         if not text:
             return np.zeros(0, dtype="<u4")
-        if _ODD_SPACE.search(text):
+        if self._is_odd(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        if len(self._ids) > STORED_WORDS:
-            self._ids = self._ids.renewed()
+        stored = self.words.stored
+        stored.trim()
         words = text.split() if self._drops_space else _WORDS.findall(text)
-        return np.frombuffer(b"".join(map(self._ids.__getitem__, words)), dtype="<u4")
+        return np.frombuffer(b"".join(map(stored.__getitem__, words)), dtype="<u4")
 
     def spans(self, text: str | None) -> np.ndarray:
         """(start, end) of each token in code points of the whole text."""
         if not text:
             return np.zeros((0, 2), dtype=np.int64)
-        if _ODD_SPACE.search(text):
+        if self._is_odd(text):
             code = self.tokenizer.encode(text, add_special_tokens=False)
             return np.array(code.offsets, dtype=np.int64).reshape(-1, 2)
         known = self._spans
@@ -135,6 +159,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> TextEncoder:
+def encoder(definition: str, plain: bool = False) -> TextEncoder:
     """The worker's encoder for a tokenizer, shared by the tasks it runs."""
-    return TextEncoder(definition)
+    return TextEncoder(definition, plain)

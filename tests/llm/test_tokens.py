@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from streamlens.llm import attribution, packing, token_files
 from streamlens.llm.tokens import TextEncoder, tokenizer_json
@@ -15,13 +16,13 @@ NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 @pytest.mark.parametrize("name", NAMES)
 def test_words_encode_like_whole_texts(documents, name):
-    code = TextEncoder(tokenizer_json(name))
+    code, plain = TextEncoder(tokenizer_json(name)), Tokenizer.from_str(tokenizer_json(name))
     texts = [r.text for r in documents.select("text").limit(300).collect()]
     rng = random.Random(1)
     texts += ["".join(rng.choices("ab'sLl \t\n\r\x0b\x1c  .,1éé\U0001f600", k=30)) for _ in range(500)]
     texts += [t or "" for t in ODD_TEXTS]
     for text in texts:
-        whole = code.tokenizer.encode(text, add_special_tokens=False)
+        whole = plain.encode(text, add_special_tokens=False)
         assert code.ids(text).tolist() == whole.ids
         assert code.spans(text).tolist() == [list(s) for s in whole.offsets]
 
@@ -29,11 +30,16 @@ def test_words_encode_like_whole_texts(documents, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_unusual_words_and_a_full_store(monkeypatch, name):
     monkeypatch.setattr("streamlens.llm.tokens.STORED_WORDS", 5)
-    code = TextEncoder(tokenizer_json(name))
+    code, plain = TextEncoder(tokenizer_json(name)), Tokenizer.from_str(tokenizer_json(name))
+    as_text = TextEncoder(tokenizer_json(name), plain=True)
     texts = ["ΑΣΑΣ Σ. x", "İstanbul, ŉa. Å Å.", " \n a  b\n\n c.  ", "don't. it's, 3.14 .a (., x", "éa. x ²a. a². _. a_",
-             "e\u0301 ne\u0301, E\u0301a.", "ǅ ﬁ. 한국어 각, ไทย.", "x" * 100 + " " + "é" * 100 + ".", "<|endoftext|> a<|endoftext|>.", " . , .."]
+             "e\u0301 ne\u0301, E\u0301a.", "ǅ ﬁ. 한국어 각, ไทย.", "x" * 100 + " " + "é" * 100 + ".", "<|endoftext|> a<|endoftext|>.", " . , ..",
+             "হয়, হয় ঘোড়া. আষাঢ়", "पहाड़. पढ़, क़लम ज़रा.", "İ. ŉ, İstanbulİ."]
     for text in texts * 2:
-        assert code.ids(text).tolist() == code.tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert code.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids, text
+    plain.encode_special_tokens = True
+    for text in texts * 2:
+        assert as_text.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
 def test_token_files_round_trip(spark, documents, odd_docs, no_docs):
