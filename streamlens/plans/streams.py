@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import word_tokens
-from streamlens.plans import geo
+from streamlens.functions.time import as_utc, from_epoch_ms
+from streamlens.operators.ranking import top_k_by_count
+from streamlens.plans import counters, geo, sensors
 from streamlens.session import new_work_dir
 from streamlens.sinks import tables as tb
+from streamlens.sinks.files import set_aside
 from streamlens.sources.tables import stream_table
 from streamlens.streaming import jobs
+from streamlens.streaming.arrival import ArrivalJob, ArrivalWindows, SignalFunnel
 from streamlens.streaming.event_time import with_processing_time
 
 
@@ -94,6 +98,63 @@ def processing_time_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged
 
 
+def top_words_job(k: int = 3, wait: str = "30 minutes") -> ArrivalWindows:
+    """The ``k`` most frequent words of each sliding minute of posts (with
+    event time ``ts``), written when the minute closes."""
+    words = lambda posts: posts.select("first", "last", F.explode(word_tokens("text")).alias("tag"))
+    top = lambda counts: top_k_by_count(counts, k, ["window_start"]).select(
+        "window_start", "window_end", "rnk", "tag", "cnt")
+    return ArrivalWindows("ts", "arrived_at", wait, "60 seconds", {"cnt": "1"}, ["tag"], "10 seconds", words, top)
+
+
+def sensor_averages_job(delay: str = "5 seconds") -> ArrivalWindows:
+    """Mean Celsius per sensor and second."""
+    mean = F.try_divide("total", "readings").alias("avg_celsius")
+    return ArrivalWindows("ts", "arrived_at", delay, "1 second", {"total": "celsius", "readings": "int(celsius IS NOT NULL)"},
+                          ["sensor_id"], finish=lambda sums: sums.select("sensor_id", "window_end", mean))
+
+
+def click_stats_job(delay: str = "3 seconds") -> ArrivalWindows:
+    """Integer mean and number of click tallies per five seconds."""
+    mean = F.expr("total div nullif(cnt_count, 0)").alias("avg_cnt")
+    return ArrivalWindows("ts", "arrived_at", delay, "5 seconds", {"total": "bigint(cnt)", "cnt_count": "int(cnt IS NOT NULL)"},
+                          finish=lambda sums: sums.select("window_start", "window_end", mean, "cnt_count"))
+
+
+def _all_results(job: ArrivalJob, stream: DataFrame, name: str) -> DataFrame:
+    """Run a job on a fresh checkpoint over all that the stream has now. The
+    number of late rows it dropped is set aside as ``late_rows``."""
+    spark = stream.sparkSession
+    work = new_work_dir(spark, name)
+    job.run(stream, f"{work}/results", f"{work}/checkpoint")
+    set_aside(spark.createDataFrame([(job.late_rows(spark, f"{work}/results"),)], "late_rows long"), name, "late_rows")
+    return job.finished(spark, f"{work}/results")
+
+
+def trending_top_k_tags_stream(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Most frequent words of each closed sliding minute of streamed posts."""
+    posts = stream_table(spark, base_dir, "tweets").withColumn("ts", from_epoch_ms("ts_ms"))
+    return _all_results(top_words_job(k), posts, "trending_top_k_tags_stream")
+
+
+def sensor_window_average_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean temperature per sensor and closed second of streamed readings."""
+    readings = stream_table(spark, base_dir, "sensor_readings").select(
+        "sensor_id", from_epoch_ms("ts_ms").alias("ts"), sensors.to_celsius("temperature").alias("celsius"), "arrived_at")
+    return _all_results(sensor_averages_job(), readings, "sensor_window_average_stream")
+
+
+def click_window_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Click statistics per closed five seconds of the watched table."""
+    clicks = stream_table(spark, base_dir, "click_counts").withColumn("ts", as_utc("ts"))
+    return _all_results(click_stats_job(), clicks, "click_window_stats_stream")
+
+
+def signal_funnel_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour, how many events a of a source led to a b and on to a c."""
+    return _all_results(SignalFunnel(), stream_table(spark, base_dir, "signal_events"), "signal_funnel_hourly")
+
+
 # Jobs over a folder of stored tables, for the command line.
 JOBS = (
     "stream_append_to_table",
@@ -103,6 +164,10 @@ JOBS = (
     "deduplicated_tweets",
     "live_cab_map",
     "processing_time_word_count",
+    "trending_top_k_tags_stream",
+    "sensor_window_average_stream",
+    "click_window_stats_stream",
+    "signal_funnel_hourly",
 )
 
 
@@ -114,3 +179,48 @@ DEDUPLICATED_TWEETS_SQL = """
 SELECT tweet_id, ts_ms, user_id, text, location, arrived_at
 FROM tweets QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY arrived_at) = 1
 """
+
+# The largest time (column t) of rows that arrived earlier.
+_SEEN = """max(t) OVER (ORDER BY arrived_at
+           RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
+
+TRENDING_TOP_K_TAGS_STREAM_SQL = f"""
+WITH s AS (SELECT text, t, {_SEEN} AS w FROM (SELECT *, ts_ms AS t FROM tweets)),
+words AS (
+  SELECT t // 10000 * 10000 - i * 10000 AS ws, w,
+         unnest(list_filter(regexp_split_to_array(lower(text), '[^a-z0-9_]'), lambda x: x <> '')) AS tag
+  FROM s, range(6) r(i)),
+counts AS (
+  SELECT ws, tag, count(*) AS cnt FROM words
+  WHERE (w IS NULL OR ws + 60000 > w - 1800000) AND ws + 60000 <= (SELECT max(ts_ms) FROM tweets) - 1800000
+  GROUP BY 1, 2)
+SELECT to_timestamp(ws / 1000) AS window_start, to_timestamp(ws / 1000 + 60) AS window_end, rnk::INTEGER AS rnk, tag, cnt
+FROM (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY cnt DESC, tag) AS rnk FROM counts)
+WHERE rnk <= 3
+"""
+
+SENSOR_WINDOW_AVERAGE_STREAM_SQL = f"""
+SELECT * FROM ({sensors.SENSOR_WINDOW_AVERAGE_SQL})
+WHERE epoch_ms(window_end) <= (SELECT max(ts_ms) FROM sensor_readings) - 5000
+"""
+
+CLICK_WINDOW_STATS_STREAM_SQL = f"""
+SELECT * FROM ({counters.CLICK_WINDOW_STATS_SQL})
+WHERE epoch_us(window_end) <= (SELECT max(epoch_us(ts)) FROM click_counts) - 3000000
+"""
+
+SIGNAL_FUNNEL_HOURLY_SQL = f"""
+WITH e AS (
+  SELECT source_id, kind, t FROM (SELECT *, {_SEEN} AS w FROM (SELECT *, epoch_us(ts) AS t FROM signal_events))
+  WHERE w IS NULL OR t >= w - 1800000000),
+b AS (SELECT DISTINCT b.source_id, b.t, min(c.t) AS c
+      FROM e b LEFT JOIN e c ON c.kind = 'c' AND c.source_id = b.source_id AND c.t > b.t AND c.t < b.t + 120000000
+      WHERE b.kind = 'b' GROUP BY ALL),
+a AS (SELECT row_number() OVER () AS n, source_id, t FROM e
+      WHERE kind = 'a' AND t + 120000000 <= (SELECT max(epoch_us(ts)) FROM signal_events)),
+reached AS (SELECT n, a.t, count(b.t) > 0 AS b, coalesce(min(b.c) < a.t + 120000000, false) AS c
+            FROM a LEFT JOIN b ON b.source_id = a.source_id AND b.t > a.t AND b.t < a.t + 120000000 GROUP BY n, a.t)
+SELECT to_timestamp(t // 3600000000 * 3600) AS hour_start, count(*) AS started,
+       count(*) FILTER (b) AS reached_b, count(*) FILTER (c) AS reached_c
+FROM reached GROUP BY 1
+"""

@@ -69,6 +69,26 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/streamlens/{purpose}/{uuid.uuid4().hex}"
 
 
+class OwnFolders:
+    """Writes Parquet folders and can remove those, and only those, that it has
+    written itself."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.made: set[str] = set()
+
+    def write(self, df, path: str) -> None:
+        df.write.mode("overwrite").parquet(path)
+        self.made.add(path)
+
+    def remove(self, path: str) -> None:
+        """Remove ``path`` if it was written here; leave it otherwise."""
+        if path in self.made:
+            place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+            self.made.remove(path)
+
+
 class LineageCutter:
     """Cut a DataFrame's lineage by writing it as Parquet below one fresh
     folder of the shared work root and reading it back.
@@ -84,9 +104,18 @@ class LineageCutter:
         self.spark = spark
         self.root = new_work_dir(spark, purpose)
         self.steps = 0
+        self.folders = OwnFolders(spark)
+
+    def _path(self, step: int) -> str:
+        return f"{self.root}/step-{step:05d}"
 
     def __call__(self, df):
         self.steps += 1
-        path = f"{self.root}/step-{self.steps:05d}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        self.folders.write(df, self._path(self.steps))
+        return self.spark.read.parquet(self._path(self.steps))
+
+    def forget(self, *steps: int) -> None:
+        """Remove what the numbered steps (from 1) have stored, once nothing
+        reads it any more."""
+        for step in steps:
+            self.folders.remove(self._path(step))
