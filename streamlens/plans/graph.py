@@ -3,7 +3,7 @@ component counts at every hour boundary."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators import graph
@@ -18,19 +18,19 @@ def component_labels(changes: DataFrame) -> DataFrame:
 
 def hourly_component_counts(changes: DataFrame, every_us: int = 3_600_000_000) -> DataFrame:
     """Per hour boundary: live edges, vertices, components and the size of
-    the largest component of the graph formed by earlier changes. All
-    snapshots are solved in one grouped run."""
-    edges = LineageCutter(changes.sparkSession, "snapshot_edges")(
-        graph.snapshot_edges(changes, every_us))
-    labels = graph.components(edges, group=["snapshot_at"])
-    per_comp = labels.groupBy("snapshot_at", "component_id").agg(F.count(F.lit(1)).alias("n"))
-    stats = per_comp.groupBy("snapshot_at").agg(
-        F.sum("n").alias("vertices"), F.count(F.lit(1)).alias("components"),
-        F.max("n").alias("largest"))
-    live = edges.groupBy("snapshot_at").agg(
-        F.count_distinct("node_a", "node_b").alias("live_edges"))
-    out = (graph.snapshot_boundaries(changes, every_us)
-           .join(live, "snapshot_at", "left").join(stats, "snapshot_at", "left"))
+    the largest component of the graph formed by earlier changes."""
+    cut = LineageCutter(changes.sparkSession, "edge-spans")
+    spans = cut(graph.edge_spans(changes, every_us))
+    boundaries = cut(graph.snapshot_boundaries(changes, every_us))
+    stats = graph.components_over_time(spans, boundaries.count())
+    # Edges that start or end their life at each boundary, summed up over time.
+    steps = spans.select(F.inline(F.array(F.struct(F.col("first").alias("boundary"), F.lit(1).alias("step")),
+                                          F.struct((F.col("last") + 1).alias("boundary"), F.lit(-1).alias("step")))))
+    steps = steps.groupBy("boundary").agg(F.sum("step").alias("step"))
+    # One row per boundary from here on.
+    order = Window.orderBy("boundary")
+    out = boundaries.join(steps, "boundary", "left").join(stats, "boundary", "left")
+    out = out.withColumn("live_edges", F.sum(F.coalesce("step", F.lit(0))).over(order))
     return out.select("snapshot_at",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("live_edges", "vertices", "components", "largest")])

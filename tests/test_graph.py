@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from streamlens.operators import graph as g
@@ -38,7 +39,9 @@ def _brute_components(edges):
     return out
 
 
-def test_components_match_union_find(spark, sf):
+@pytest.mark.parametrize("small", [0, 500, g.SMALL])
+def test_components_match_union_find(spark, sf, monkeypatch, small):
+    monkeypatch.setattr(g, "SMALL", small)
     live = [(r.node_a, r.node_b) for r in graph.live_edges(spark, sf).collect()]
     want = _brute_components(live)
     got = {r.node_id: (r.component_id, r.component_size)
@@ -54,13 +57,32 @@ def test_removal_splits_component(spark):
     assert out == {1: (1, 2), 2: (1, 2), 3: (3, 2), 4: (3, 2), 5: (5, 1)}
 
 
-def test_long_path_converges(spark):
+@pytest.mark.parametrize("small", [0, g.SMALL])
+def test_long_path_converges(spark, monkeypatch, small):
+    monkeypatch.setattr(g, "SMALL", small)
     rows = [(i, i, i + 1, i, "add") for i in range(1, 200)]
     out = graph.component_labels(_changes(spark, rows))
     assert out.where("component_id != 1 or component_size != 200").count() == 0
     assert out.count() == 200
 
 
+def test_lives_are_split_into_few_parts_of_the_time_range(spark):
+    lives = spark.sql("SELECT a AS first, b AS last FROM range(64) x(a), range(64) y(b) WHERE a <= b")
+    for first, last, parts in lives.select("first", "last", g._tree_nodes(3, 4)).collect():
+        covered = [t for level, place in parts for t in range(place * 4 ** (3 - level), (place + 1) * 4 ** (3 - level))]
+        assert sorted(covered) == list(range(first, last + 1))
+        assert len(parts) <= 2 * 3 * 3
+
+
+def test_counts_over_time_with_loops_and_groups(spark, monkeypatch):
+    monkeypatch.setattr(g, "SMALL", 0)
+    # Live from boundary 1 to 6: the loop at 1 becomes part of an edge, and 3 joins at times.
+    spans = spark.createDataFrame([(1, 1, 1, 6), (1, 2, 3, 5), (2, 3, 4, 4), (7, 8, 2, 6), (2, 7, 5, 5)],
+                                  "node_a long, node_b long, first long, last long")
+    got = set(map(tuple, g.components_over_time(spans, 8, fan=2).collect()))
+    assert got == {(1, 1, 1, 1), (2, 3, 2, 2), (3, 4, 2, 2), (4, 5, 2, 3), (5, 4, 1, 4), (6, 3, 2, 2)}
+
+
 def test_hourly_counts_match_brute_force(spark, sf):
     changes = spark.read.parquet(f"{sf}/edge_changes.parquet")
     rows = sorted((r.ts, r.change_id, min(r.src, r.dst), max(r.src, r.dst), r.op)
