@@ -39,7 +39,8 @@ _CHUNK = 1 << 20
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text and _LETTER.search(text))
+    # The pattern also finds number signs such as a raised two.
+    return bool(text) and any(found[0].isalpha() for found in _LETTER.finditer(text))
 
 
 def trigram_vector(text: str) -> np.ndarray:

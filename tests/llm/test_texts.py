@@ -126,3 +126,7 @@ def test_redaction_of_odd_rows(odd_docs, no_docs):
     clean = secret_scan.redact(odd_docs)
     assert clean.schema == odd_docs.schema and sorted(map(str, clean.collect())) == sorted(map(str, odd_docs.collect()))
     assert secret_scan.find_secrets(no_docs).count() == 0
+
+
+def test_number_signs_are_no_letters():
+    assert not any(map(language.has_letter, [None, "", "² ½ Ⅷ ① _ 12"])) and language.has_letter("² ½ é")
