@@ -1,8 +1,8 @@
 """Mixing documents to target weights by iterative proportional fitting.
 
-Documents fall into cells by source, language and topic. The cells' tempered
-token weights are raked: scaled in turn so that the sums by source, by language
-and by topic meet the given targets, again and again until all hold at once.
+Documents fall into cells by source, language and topic. The cells' token
+counts are raked: scaled in turn so that the sums by source, by language and by
+topic meet their targets, again and again until all hold at once.
 Each document is then drawn as often as gives its cell its weight in a sample
 of a stated number of tokens: cells that need more than they hold repeat theirs.
 Everything is DataFrame expressions; only the small table of cells is iterated.
@@ -48,37 +48,43 @@ def _cell_columns(docs: DataFrame, topic: Column | None) -> list[Column]:
             F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("tokens")]
 
 
-def tempered(cells: DataFrame, dimension: str, power: float) -> DataFrame:
-    """Target shares (value, share): the tokens of each value raised to
-    ``power``, which lifts small values; 1 keeps the shares as they are."""
-    sums = cells.groupBy(F.col(dimension).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("part"))
-    total = sums.agg(F.sum("part")).first()[0]
-    return sums.select("value", (F.col("part") / F.lit(total or 1.0)).alias("share"))
+def tempered_targets(cells: DataFrame, power: float) -> dict[str, DataFrame]:
+    """Target shares (value, share) by source, language and topic that lift
+    small cells: the sums of the cells' tokens raised to ``power``. All come
+    from one table of cells, so some weights meet them all at once."""
+    held = cells.where("tokens > 0").withColumn("part", F.pow("tokens", F.lit(power)))
+    total = held.agg(F.sum("part")).first()[0] or 1.0
+    return {name: held.groupBy(F.col(name).alias("value")).agg((F.sum("part") / F.lit(total)).alias("share"))
+            for name in DIMENSIONS}
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 1e-4,
-         most_sweeps: int = 100, power: float = 1.0) -> DataFrame:
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 1e-4) -> DataFrame:
     """The cells with a ``weight`` each, whose sums by every dimension in
     ``targets`` equal the target shares within ``tolerance``. Weights start as
-    the cells' tokens raised to ``power``. A sweep scales by each dimension
-    once; the sweeps end when no factor differs from one. Raises an error if
-    the targets contradict each other on the cells that exist."""
+    the cells' tokens. A sweep scales by each dimension once; the sweeps end
+    when no factor differs from one. Raises an error if ten sweeps bring the
+    factors no nearer to one: then the targets contradict each other on the
+    cells that exist."""
     cut = LineageCutter(cells.sparkSession, "raking")
-    now = cells.where("tokens > 0").withColumn("weight", F.pow("tokens", F.lit(power)))
+    now = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
     for name, shares in targets.items():
         now = now.join(sized_broadcast(shares.select(F.col("value").alias(name),
                                                      F.col("share").alias(f"target_{name}"))), name)
     now = cut(now)
-    for _ in range(most_sweeps):
+    errors: list[float] = []
+    while True:
         now = now.withColumn("off", F.lit(0.0))
         for name in targets:
             factor = F.col(f"target_{name}") / F.sum("weight").over(Window.partitionBy(name))
             now = (now.withColumn("factor", factor).withColumn("weight", F.col("weight") * F.col("factor"))
                       .withColumn("off", F.greatest("off", F.abs(F.col("factor") - 1))).drop("factor"))
         now = cut(now)
-        if (now.agg(F.max("off")).first()[0] or 0.0) <= tolerance:
+        errors.append(now.agg(F.max("off")).first()[0] or 0.0)
+        if errors[-1] <= tolerance:
             return now.drop("off", *(f"target_{name}" for name in targets))
-    raise ValueError("the target shares contradict each other: raking does not settle")
+        if len(errors) > 12 and errors[-1] > 0.99 * errors[-11]:
+            raise ValueError("the target shares contradict each other: raking does not settle")
+        cut.forget(cut.steps - 1)
 
 
 def cell_rates(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, power: float = 0.9,
@@ -87,15 +93,13 @@ def cell_rates(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None,
     documents is drawn on average. Rates keep the raked proportions and give
     ``total_tokens`` words in all, as many as the documents hold by default.
     A rate above one repeats documents, so a rare cell takes nothing from the
-    others. ``targets`` may give shares (value, share) by dimension. The cells
-    start from their tokens raised to ``power``, which lifts small cells, and
-    are raked to the given shares alone. The other dimensions take the sums
-    that result, so they cannot contradict each other, even where a source
-    alone holds a language. Cells whose values have no target are not drawn;
-    documents without words weigh nothing and stay."""
+    others. ``targets`` may give shares (value, share) by dimension; the other
+    dimensions then take the sums that result. Without any, all three have the
+    targets of :func:`tempered_targets`. Cells whose values have no target are
+    not drawn; documents without words weigh nothing and stay."""
     cut = LineageCutter(docs.sparkSession, "mixing")
     cells = cut(docs.select(*_cell_columns(docs, topic)).groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    weights = rake(cells, targets or {}, power=power)
+    weights = rake(cells, targets or tempered_targets(cells, power))
     if total_tokens is None:
         total_tokens = cells.agg(F.sum("tokens")).first()[0] or 0
     scale = total_tokens / (weights.agg(F.sum("weight")).first()[0] or 1.0)

@@ -12,19 +12,40 @@ def test_raking_meets_all_targets(spark, documents):
     docs = documents.select("doc_id", "text", "source", "lang")
     shares = spark.createDataFrame([("en", 0.4), ("fr", 0.3), ("de", 0.2), ("es", 0.1)], "value string, share double")
     cells = docs.select(*mixing._cell_columns(docs, None)).groupBy(*mixing.DIMENSIONS).agg(F.sum("tokens").alias("tokens"))
-    targets = {"source": mixing.tempered(cells, "source", 0.5), "language": shares,
-               "topic": mixing.tempered(cells, "topic", 1.0)}
+    targets = {"source": mixing.tempered_targets(cells, 0.5)["source"], "language": shares,
+               "topic": mixing.tempered_targets(cells, 1.0)["topic"]}
     found = mixing.rake(cells, targets).cache()
     for name, target in targets.items():
         for value, share, weight in target.join(found.groupBy(F.col(name).alias("value")).agg(F.sum("weight")), "value").collect():
             assert weight == pytest.approx(share, rel=1e-3), (name, value)
 
 
+def test_default_rates_equal_a_fit_by_hand(documents):
+    rows = documents.select(*mixing._cell_columns(documents, None)).groupBy(*mixing.DIMENSIONS).agg(F.sum("tokens")).collect()
+    weight = {tuple(r[:3]): float(r[3]) for r in rows if r[3]}
+    total, want = sum(weight.values()), {}
+    for cell, tokens in weight.items():
+        for part in enumerate(cell):
+            want[part] = want.get(part, 0) + tokens ** 0.9
+    scale = total / sum(w ** 0.9 for w in weight.values())
+    tokens = dict(weight)
+    for _ in range(300):
+        for d in range(3):
+            now = {}
+            for cell, w in weight.items():
+                now[cell[d]] = now.get(cell[d], 0) + w
+            weight = {cell: w * want[d, cell[d]] * scale / now[cell[d]] for cell, w in weight.items()}
+    rates = {tuple(r[:3]): r.rate for r in mixing.cell_rates(documents).collect()}
+    assert len({round(r / tokens[c] ** -0.1, 6) for c, r in rates.items() if c in tokens}) > 1  # tempering alone differs
+    for cell, w in weight.items():
+        assert rates[cell] == pytest.approx(w / tokens[cell], rel=5e-3), cell
+
+
 def test_contradicting_targets_are_refused(spark):
     cells = spark.createDataFrame([("a", "x", 5), ("b", "y", 5)], "source string, language string, tokens long")
     target = lambda a, b, share: spark.createDataFrame([(a, share), (b, 1 - share)], "value string, share double")
     with pytest.raises(ValueError):
-        mixing.rake(cells, {"source": target("a", "b", 0.9), "language": target("x", "y", 0.5)}, most_sweeps=5)
+        mixing.rake(cells, {"source": target("a", "b", 0.9), "language": target("x", "y", 0.5)})
 
 
 def test_a_source_that_alone_holds_its_language(documents):
