@@ -14,6 +14,7 @@ cut into sequences whose lengths are powers of two. So no id is padding.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from itertools import chain
 
 import numpy as np
@@ -27,6 +28,8 @@ from streamlens.llm.tokens import encoder
 from streamlens.session import LineageCutter
 
 K1, B = 1.2, 0.75
+# Documents per partition whose signatures tell where partitions end.
+SAMPLED = 40
 COMMON = 50
 _PARTS = pa.schema([("doc_id", pa.int64()), ("doc_tokens", pa.int64()), ("full_crcs", pa.list_(pa.int64())),
                     ("rest", pa.binary()), ("counts", pa.binary())])
@@ -63,14 +66,14 @@ def cut_documents(docs: DataFrame, definition: str, end_id: int, window: int) ->
         code = encoder(definition)
         small = np.dtype("<u2") if max(code.vocabulary, end_id + 1) <= 1 << 16 else np.dtype("<u4")
         counts = np.zeros(max(code.vocabulary, end_id + 1), dtype=np.int64)
-        present = np.zeros(len(counts), dtype=bool)
+        latest = np.zeros(len(counts), dtype=np.int64)
 
         def cut():
             for doc_id, text in rows(batches, "doc_id", "text"):
                 ids = np.append(code.ids(text), np.uint32(end_id)).astype("<u4")
-                present[ids] = True
-                np.add(counts, present, out=counts)
-                present[ids] = False
+                place = np.arange(len(ids))
+                latest[ids] = place  # one place stays for each different id
+                counts[ids[latest[ids] == place]] += 1
                 full = len(ids) // window * window
                 rest = ids[full:]
                 yield (doc_id, len(ids), [zlib.crc32(ids[a:a + window]) for a in range(0, full, window)],
@@ -210,12 +213,15 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 1, window: in
     weights = np.log1p((total - counts + 0.5) / (counts + 0.5))
     wide = len(counts) > 1 << 16
     orders = id_orders(counts, weights)
+    bounds: list[tuple[int, int]] = []
 
     def place(batches):
         for batch in batches:
             found = [np.frombuffer(ids, "<u4" if wide else "<u2") for ids in batch.column("rest").to_pylist()]
-            near = pa.array([signature(ids, orders) if len(ids) else None for ids in found], pa.int64())
-            yield pa.record_batch([near, *batch.columns], names=["near", *batch.schema.names])
+            near = [signature(ids, orders) if len(ids) else 0 for ids in found]
+            part = [bisect_right(bounds, (x, doc_id or 0)) for x, doc_id in zip(near, batch.column("doc_id").to_pylist())]
+            yield pa.record_batch([pa.array(near, pa.int64()), pa.array(part, pa.int32()), *batch.columns],
+                                  names=["near", "part", *batch.schema.names])
 
     def work(batches):
         out, kept = WindowWriter(TaskContext.get().partitionId() << 36, window), []
@@ -237,7 +243,12 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 1, window: in
         yield from batched(pieces(), _PIECES, 10_000)
 
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = rest.select("doc_id", "doc_tokens", "full_crcs", "rest").mapInArrow(
-        place, "near long, doc_id long, doc_tokens long, full_crcs array<long>, rest binary")
-    return (near.repartitionByRange(n, "near", "doc_id").sortWithinPartitions("near", "doc_id", "rest")
+    named = rest.select("doc_id", "doc_tokens", "full_crcs", "rest")
+    # The bounds between partitions come from a sample, every document from the whole table.
+    sample = named.sample(min(1.0, SAMPLED * n / max(total, 1)), seed=1).mapInArrow(
+        place, "near long, part int, doc_id long, doc_tokens long, full_crcs array<long>, rest binary")
+    drawn = sorted((r.near or 0, r.doc_id or 0) for r in sample.select("near", "doc_id").toLocalIterator())
+    bounds = [drawn[len(drawn) * k // n] for k in range(1, n)] if drawn else []
+    near = named.mapInArrow(place, "near long, part int, doc_id long, doc_tokens long, full_crcs array<long>, rest binary")
+    return (near.repartitionById(n, "part").sortWithinPartitions("near", "doc_id", "rest")
                 .mapInArrow(work, ", ".join(f"{name} long" for name in _PIECES.names)))
