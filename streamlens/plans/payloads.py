@@ -32,10 +32,12 @@ def _parsed(body: Column | str = "body") -> Column:
 
     The parser stops after the first complete value, so the body is parsed as
     the first element of an array with a second one after it: text behind the
-    value then breaks the array or changes its length."""
+    value then breaks the array or changes its length. Text that ends that array
+    itself does not fit into an object, which the body has to do as well."""
     b = F.col(body) if isinstance(body, str) else body
     pair = F.try_parse_json(F.concat(F.lit("["), b, F.lit(',"end"]')))
     whole = (F.size(pair.cast("array<variant>")) == 2) & (F.try_variant_get(pair, "$[1]", "string") == "end")
+    whole = whole & F.try_parse_json(F.concat(F.lit('{"v":'), b, F.lit("}"))).isNotNull()
     return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 

@@ -39,7 +39,8 @@ def test_bodies_are_parsed_to_their_end(spark):
     payloads.accept_repeated_keys(spark)
     bodies = {"[1,2]": "array", "[1,2] x": "invalid", "[1][2]": "invalid", "[1,2]]": "invalid", " [ ] ": "array",
               "1,2": "invalid", '{"id": 1, "id": 2}': "other_json", '[{"id": 1, "id": 2}]': "array", "null": "other_json",
-              "": "empty", '"end"],["end"': "invalid", "7": "other_json"}
+              "": "empty", '"end"],["end"': "invalid", "7": "other_json",
+              '[1,2],"end"] x': "invalid"}
     for body, outcome in bodies.items():
         df = spark.createDataFrame([(1, 200, body)], "fetch_id long, status int, body string")
         assert [r.outcome for r in payloads.quality_summary(df).collect()] == [outcome], body
