@@ -12,10 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.plans.logs import PARSED_TASK_LOG_SQL, split_lines
+from streamlens.session import new_work_dir
 from streamlens.sinks.files import set_aside
-from streamlens.sources.tables import read_table
+from streamlens.sinks.merged import MergedTable
+from streamlens.sources.tables import read_table, spread, stream_table
+from streamlens.streaming.jobs import run_available
 
 # Declared element schema: field name, JSON types accepted, Spark type.
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -98,23 +102,43 @@ def quality_summary(payloads: DataFrame) -> DataFrame:
                          F.sum("n").cast("bigint").alias("elements")))
 
 
-def update_items(stored: DataFrame | None, payloads: DataFrame) -> DataFrame:
-    """The item table after new responses: per id the version with the largest
-    fetched_at, fetch_id and position in its array, taken whole. Items that the
-    responses do not list stay, and responses may come in any order or again.
-
-    Columns: id, user_id, title, completed, fetch_id, fetched_at, pos.
-    """
+def item_versions(payloads: DataFrame) -> DataFrame:
+    """One row per item in the responses, with its newest version: id, user_id,
+    title, completed, fetch_id, fetched_at, pos."""
     fields = [name for name, _, _ in RECORD_FIELDS]
-    versions = records(payloads, keep=["fetched_at"]).where(F.col("id").isNotNull()).select(
-        *fields, "fetch_id", "fetched_at", "pos")
-    if stored is not None:
-        versions = stored.unionByName(versions)
+    return newest_items(records(payloads, keep=["fetched_at"]).where(F.col("id").isNotNull()).select(
+        *fields, "fetch_id", "fetched_at", "pos"))
+
+
+def newest_items(versions: DataFrame) -> DataFrame:
+    """Per id the version with the largest fetched_at, fetch_id and position in
+    its array, taken whole."""
     newest = versions.groupBy("id").agg(
         F.max_by(F.struct(*versions.columns[1:]), F.struct("fetched_at", "fetch_id", "pos")).alias("v"))
     return newest.select("id", "v.*")
 
 
+def keep_items(payloads: DataFrame, items_root: str, bad_root: str, checkpoint: str) -> StreamingQuery:
+    """Update the item table below ``items_root`` with the responses that have
+    come since the last run on ``checkpoint``; bodies that are not arrays go to
+    ``bad_root``. Items that the responses do not list stay, and responses may
+    come in any order or again. Read the table with :func:`current_items`."""
+    spark = payloads.sparkSession
+    items = MergedTable(spark, items_root, newest_items)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
+        split_payloads(batch)[1].write.mode("overwrite").parquet(f"{bad_root}/batch={batch_id}")
+        items.add(item_versions(batch), batch_id)
+
+    return run_available(payloads.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+
+
+def current_items(spark: SparkSession, items_root: str) -> DataFrame:
+    """The stored items: id, user_id, title, completed, fetch_id, fetched_at."""
+    return MergedTable(spark, items_root, newest_items).read().drop("pos")
+
+
 def rejects(log: DataFrame, payloads: DataFrame) -> DataFrame:
     """Unusable rows of both inputs as stored: log lines that do not parse, and
     responses that failed or whose body is not a JSON array."""
@@ -139,13 +163,17 @@ def json_payload_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return found
 
 
-def current_api_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The newest version of every item in the stored responses; bodies that
-    are not arrays are set aside as ``bad_bodies``."""
+def current_api_items(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """The newest version of every item, from an item table that the stored
+    responses keep current; bodies that are not arrays go to its ``bad_bodies``.
+
+    ``store`` is the folder of an item table from earlier runs: only responses
+    in files that came since are then read. Without it a new one is begun."""
     accept_repeated_keys(spark)
-    payloads = read_table(spark, base_dir, "api_payloads", spread_rows=True)
-    set_aside(split_payloads(payloads)[1], "current_api_items", "bad_bodies")
-    return update_items(None, payloads).drop("pos")
+    store = store or new_work_dir(spark, "api_items")
+    keep_items(stream_table(spark, base_dir, "api_payloads"), f"{store}/items", f"{store}/bad_bodies",
+               f"{store}/checkpoint")
+    return current_items(spark, f"{store}/items")
 
 
 def rejected_inputs(spark: SparkSession, base_dir: str) -> DataFrame:

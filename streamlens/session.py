@@ -69,6 +69,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/streamlens/{purpose}/{uuid.uuid4().hex}"
 
 
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly below ``root`` whose write has finished."""
+    context = spark.sparkContext
+    marks = context._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/_SUCCESS")
+    found = marks.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(f.getPath().getParent().getName() for f in found or [])
+
+
 class OwnFolders:
     """Writes Parquet folders and can remove those, and only those, that it has
     written itself."""

@@ -9,20 +9,18 @@ folder, and writes exactly once across restarts:
   batch id, overwriting it, so a batch replayed after a failure replaces
   its own earlier output instead of adding to it.
 
-Results that change over time (counts, durations, components) are kept as
-per-batch partial results that readers merge with an ordinary aggregation,
-so no batch rewrites what earlier batches wrote.
+Tables with one current row per key (durations, positions) are kept as merged
+parts (:mod:`streamlens.sinks.merged`), so no batch rewrites the whole table and
+readers merge a bounded number of parts.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +29,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamlens.operators import graph, ranking, windows
 from streamlens.plans import geo, logs
+from streamlens.session import finished_folders
+from streamlens.sinks.merged import MergedTable
 from streamlens.sinks.tables import overwrite
 
 
@@ -44,9 +44,6 @@ def run_available(writer: DataStreamWriter, table: str | None = None) -> Streami
     return q
 
 
-_BATCH_DIR = re.compile(r"/batch=(\d+)/")
-
-
 def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
@@ -236,26 +233,30 @@ def window_lists_to_callback(tokens: DataFrame, ts: str, size: str, slide: str,
 
 # -- task durations as a changelog ----------------------------------------------
 
+def _task_times(spark: SparkSession, root: str) -> MergedTable:
+    return MergedTable(spark, root, lambda parts: parts.groupBy("task_id", "application_id", "task_type").agg(
+        F.max("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")))
+
+
 def task_durations_stream(lines: DataFrame, out_root: str, quarantine_root: str,
                           checkpoint: str) -> StreamingQuery:
     """Parse log lines as they arrive. Bad lines go to ``quarantine_root``;
-    each batch's per-task latest start and end go to ``out_root``. Read the
+    the latest start and end of every task are kept below ``out_root``. Read the
     current durations with :func:`current_task_durations`."""
+    times = _task_times(lines.sparkSession, out_root)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = logs.split_lines(batch)
         invalid.write.mode("overwrite").parquet(_batch_dir(quarantine_root, batch_id))
-        logs.task_times(valid).write.mode("overwrite").parquet(_batch_dir(out_root, batch_id))
+        times.add(logs.task_times(valid).drop("start_lines", "end_lines"), batch_id)
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run_available(writer)
 
 
 def current_task_durations(spark: SparkSession, out_root: str) -> DataFrame:
-    """Merge the per-batch task times written so far into durations."""
-    parts = spark.read.parquet(out_root)
-    merged = parts.groupBy("task_id", "application_id", "task_type").agg(
-        F.max("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
-    done = merged.where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
+    """Durations of all tasks whose start and end have both come."""
+    done = _task_times(spark, out_root).read().where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
     ms = (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(1000)
     return done.select("task_id", "application_id", "task_type", "start_ts", "end_ts",
                        F.floor(ms).cast("bigint").alias("duration_ms"))
@@ -264,10 +265,12 @@ def current_task_durations(spark: SparkSession, out_root: str) -> DataFrame:
 # -- latest positions ---------------------------------------------------------------
 
 def positions_stream(pings: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
-    """Keep every cab's latest position current: each batch stores its own
-    latest position per cab. Read the map with :func:`current_positions`."""
+    """Keep every cab's latest position current below ``out_root``. Read the map
+    with :func:`current_positions`."""
+    positions = MergedTable(pings.sparkSession, out_root, geo.latest_positions)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        geo.latest_positions(batch).write.mode("overwrite").parquet(_batch_dir(out_root, batch_id))
+        positions.add(geo.latest_positions(batch), batch_id)
 
     writer = pings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run_available(writer)
@@ -276,7 +279,7 @@ def positions_stream(pings: DataFrame, out_root: str, checkpoint: str) -> Stream
 def current_positions(spark: SparkSession, out_root: str) -> DataFrame:
     """The latest position per cab of all batches so far, in whatever order
     the pings came."""
-    return geo.latest_positions(spark.read.parquet(out_root))
+    return MergedTable(spark, out_root, geo.latest_positions).read()
 
 
 # -- graph components recomputed per batch ----------------------------------------
@@ -306,18 +309,8 @@ def components_stream(changes: DataFrame, state_root: str, labels_root: str,
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with committed output below ``root`` (folders
-    ``batch=<id>``), found from the file listing."""
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
-        return []
-    found = set()
-    for f in files:
-        m = _BATCH_DIR.search(f)
-        if m:
-            found.add(int(m.group(1)))
-    return sorted(found)
+    """Ids of the batches whose folder below ``root`` is complete."""
+    return sorted(int(name.removeprefix("batch=")) for name in finished_folders(spark, root))
 
 
 def _latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:

@@ -1,7 +1,10 @@
 import os
+from datetime import datetime
 
 from streamlens.plans import payloads
+from streamlens.session import new_work_dir
 from streamlens.sinks.files import read_aside
+from streamlens.sinks.merged import MergedTable
 from tests.oracle import assert_same
 
 
@@ -69,8 +72,26 @@ def test_items_do_not_depend_on_the_order_of_responses(spark):
         AS t(fetch_id, status, fetched_at, body)""")
     one, two = df.where("fetch_id = 1"), df.where("fetch_id = 2")
     for order in ([one, two], [two, one], [df, two], [two, one, one]):
-        items = None
-        for part in order:
-            items = payloads.update_items(items, part)
+        items = MergedTable(spark, new_work_dir(spark, "items"), payloads.newest_items, fanout=2)
+        for batch_id, part in enumerate(order):
+            items.add(payloads.item_versions(part), batch_id)
+        items = items.read()
         got = sorted((r.id, r.user_id, r.title, r.fetch_id) for r in items.collect())
         assert got == [(1, 7, None, 2), (2, None, "kept", 1)]
+
+
+def test_item_table_is_kept_between_runs(spark):
+    # Response bodies made up for the test.
+    work = new_work_dir(spark, "kept_items")
+    schema = "fetch_id long, fetched_at timestamp, endpoint string, status int, body string"
+
+    def arrive(fetch_id, body):
+        spark.createDataFrame([(fetch_id, datetime(2024, 1, 1, fetch_id), "/items", 200, body)], schema) \
+             .coalesce(1).write.mode("append").parquet(f"{work}/api_payloads.parquet")
+        rows = payloads.current_api_items(spark, work, f"{work}/store").collect()
+        return sorted((r.id, r.title, r.fetch_id) for r in rows)
+
+    assert arrive(2, '[{"id": 1, "title": "a"}, {"id": 2, "title": "b"}]') == [(1, "a", 2), (2, "b", 2)]
+    assert arrive(1, '[{"id": 1, "title": "older"}, {"id": 3, "title": "c"}]') == [(1, "a", 2), (2, "b", 2), (3, "c", 1)]
+    assert arrive(3, "[{") == [(1, "a", 2), (2, "b", 2), (3, "c", 1)]
+    assert [r.fetch_id for r in spark.read.parquet(f"{work}/store/bad_bodies").collect()] == [3]
