@@ -15,7 +15,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.batches import batched, rows
@@ -52,16 +52,22 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(bits.view("<i8")[0])
 
 
+def _text_key() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (signed long) of every row."""
-    schema = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64())])
+    """doc_id, text_key (a hash of the text) and fingerprint (signed long) of
+    every row."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("fingerprint", pa.int64())])
 
     def work(batches):
-        yield from batched(((doc, fingerprint(text, shingle)) for doc, text in rows(batches, "doc_id", "text")),
-                           schema, 10_000)
+        yield from batched(((doc, key, fingerprint(text, shingle))
+                            for doc, key, text in rows(batches, "doc_id", "text_key", "text")), schema, 10_000)
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                .mapInArrow(work, "doc_id long, fingerprint long"))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"),
+                        F.col("text").cast("string").alias("text"))
+                .mapInArrow(work, "doc_id long, text_key long, fingerprint long"))
 
 
 def tile_links(a: np.ndarray, b: np.ndarray, radius: int, same: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -107,8 +113,13 @@ def fingerprint_links(found: DataFrame, radius: int = 2) -> DataFrame:
     left = tiled.select("tile", F.col("members").alias("a"), F.col("cell").alias("own"),
                         F.explode(F.array(*map(F.lit, _near_cells(radius)))).alias("step"))
     left = left.select("tile", "a", "step", (F.col("own") + F.col("step")).alias("cell"))
+    # Each tile names the tiles it is compared with, so that the pairs of a full
+    # cell spread over as many tasks as it has tiles.
+    last = tiled.groupBy("cell").agg(F.max("tile").alias("last"))
+    left = left.join(F.broadcast(last), "cell").select(
+        "tile", "a", "step", "cell", F.explode(F.expr("sequence(0L, last)")).alias("other"))
     right = tiled.select("cell", F.col("tile").alias("other"), F.col("members").alias("b"))
-    pairs = left.join(right, "cell").where("step != 0 OR tile <= other").select(
+    pairs = left.where("step != 0 OR tile <= other").join(right, ["cell", "other"]).select(
         "a", "b", F.expr("step = 0 AND tile = other").alias("same"))
     schema = pa.schema([("node_a", pa.int64()), ("node_b", pa.int64())])
 
@@ -125,6 +136,21 @@ def fingerprint_links(found: DataFrame, radius: int = 2) -> DataFrame:
     return pairs.mapInArrow(compare, "node_a long, node_b long").distinct()
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """Every row's doc_id, text_key and fingerprint; part, a fingerprint that
+    names its group; and component_id."""
+    cut = LineageCutter(docs.sparkSession, "simhash")
+    found = cut(fingerprints(docs, shingle))
+    groups = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    linked = components(fingerprint_links(found, radius))
+    named = groups.join(linked.select(F.col("node_id").alias("fingerprint"), F.col("component_id").alias("part")),
+                        "fingerprint", "left").withColumn("part", F.coalesce("part", "fingerprint"))
+    named = cut(named)
+    smallest = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
+    named = cut(named.join(smallest, "part").select("fingerprint", "part", "component_id"))
+    return found.join(named, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """doc_id, fingerprint (signed long) and component_id of every row.
 
@@ -134,21 +160,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     keeps its fingerprint and can name no component of its own: it gets the
     smallest doc_id linked to it, or null.
     """
-    cut = LineageCutter(docs.sparkSession, "simhash")
-    found = cut(fingerprints(docs, shingle))
-    groups = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = components(fingerprint_links(found, radius))
-    named = groups.join(linked.select(F.col("node_id").alias("fingerprint"), F.col("component_id").alias("part")),
-                        "fingerprint", "left").withColumn("part", F.coalesce("part", "fingerprint"))
-    named = cut(named)
-    smallest = named.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    named = cut(named.join(smallest, "part").select("fingerprint", "component_id"))
-    return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle, radius).select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The documents without those that a near-duplicate with a smaller doc_id
-    stands for. Rows without a doc_id stay."""
-    found = near_duplicates(docs, shingle, radius)
-    return docs.join(found.where("doc_id > component_id").select("doc_id").distinct(), "doc_id", "left_anti") \
-               .select(*docs.columns)
+    """One row of each group of near-duplicates: the one with the smallest
+    doc_id. Rows without a doc_id come after all others. Repeated rows are
+    near-duplicates like any other; rows that share a doc_id but not their text
+    are told apart by the text."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    chosen = _grouped(docs, shingle, radius).groupBy("part").agg(F.min(order).alias("row")).select(
+        F.coalesce(F.col("row.doc_id").cast("string"), F.lit("")).alias("__id"), F.col("row.text_key").alias("__text"))
+    keyed = docs.withColumns({"__id": F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")),
+                              "__text": _text_key()})
+    return keyed.join(chosen, ["__id", "__text"], "left_semi").dropDuplicates(["__id", "__text"]).select(*docs.columns)

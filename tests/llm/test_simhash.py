@@ -83,3 +83,28 @@ def test_odd_rows(odd_docs, no_docs):
     kept = simhash.one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns and {r.doc_id for r in kept.collect()} == {r.component_id for r in found}
     assert simhash.near_duplicates(no_docs).count() == 0
+
+
+def test_one_row_stays_of_repeated_and_unnamed_documents(spark):
+    words = {c: " ".join(f"{c}{i}" for i in range(30)) for c in "abcd"}
+    rows = [(1, words["a"]), (1, words["a"]), (1, words["b"]), (None, words["c"]), (None, words["c"]),
+            (None, words["a"]), (3, words["d"]), (2, words["d"]), (5, None), (4, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, words["a"]), (1, words["b"]), (None, words["c"]), (2, words["d"]), (4, "")], key=str)
+
+
+def test_full_cells_are_compared_tile_by_tile(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE", 4)
+    rng = random.Random(5)
+    # Two bits of each word: all values lie in one cell.
+    values = {sum((1 << a | 1 << b) << 16 * k for k, (a, b) in enumerate(rng.sample(range(16), 2) for _ in range(4)))
+              for _ in range(40)}
+    values |= {v ^ (v & -v) ^ 1 for v in values if not v & 1}
+    signed = {v - (1 << 64) if v >> 63 else v for v in values}
+    found = simhash.fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"))
+    parts = {r.node_id: r.component_id for r in simhash.components(found).collect()}
+    expected = plain_components({v: v for v in signed}, 2)
+    groups = lambda part: {frozenset(v for v in signed if part(v) == p) for p in map(part, signed)}
+    assert groups(lambda v: parts.get(v, v)) == groups(expected.get)
