@@ -18,6 +18,7 @@ from streamlens.sources.tables import stream_table
 from streamlens.streaming import jobs
 from streamlens.streaming.arrival import ArrivalJob, ArrivalWindows, SignalFunnel
 from streamlens.streaming.event_time import with_processing_time
+from streamlens.streaming.summaries import HashtagHours, RunHistory
 
 
 def stream_append_to_table(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -155,6 +156,22 @@ def signal_funnel_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return _all_results(SignalFunnel(), stream_table(spark, base_dir, "signal_events"), "signal_funnel_hourly")
 
 
+def run_against_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Task durations of each run against those of all runs before it."""
+    work = new_work_dir(spark, "run_history")
+    history = RunHistory(spark, work)
+    history.run(stream_table(spark, base_dir, "task_log"), f"{work}/checkpoint")
+    return history.judged()
+
+
+def trending_hashtags_last_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leading hashtags of the last 24 hours, for every full hour."""
+    work = new_work_dir(spark, "hashtag_hours")
+    hours = HashtagHours(spark, f"{work}/hours")
+    hours.run(stream_table(spark, base_dir, "tweets"), f"{work}/checkpoint")
+    return hours.last_day()
+
+
 # Jobs over a folder of stored tables, for the command line.
 JOBS = (
     "stream_append_to_table",
@@ -168,6 +185,8 @@ JOBS = (
     "sensor_window_average_stream",
     "click_window_stats_stream",
     "signal_funnel_hourly",
+    "run_against_history",
+    "trending_hashtags_last_day",
 )
 
 
