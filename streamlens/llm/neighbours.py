@@ -78,6 +78,15 @@ def _best(pairs: DataFrame, size: int) -> DataFrame:
     return pairs.withColumn("n", F.row_number().over(order)).where(F.col("n") <= size).drop("n")
 
 
+def _within_rounding(pairs: DataFrame, k: int) -> DataFrame:
+    """All pairs that can be among the ``k`` nearest of a node by exact scores.
+    Rounding both vectors to half precision moves a score by up to 2**-10."""
+    node = Window.partitionBy("node")
+    ranked = pairs.withColumn("n", F.row_number().over(node.orderBy(F.desc("score"), "near")))
+    last = F.min(F.when(F.col("n") <= k, F.col("score"))).over(node)
+    return ranked.withColumn("last", last).where(F.col("score") >= F.col("last") - 2.0 ** -9).drop("n", "last")
+
+
 def _first_lists(sketches: DataFrame, size: int, seed: int) -> DataFrame:
     """Nearest nodes within blocks of one random hyperplane order."""
     def place(batches):
@@ -255,8 +264,7 @@ def nearest(table: DataFrame, is_query, k: int = 5, vec_id: str = "vec_id", vect
         bounds = bounds or cut(true_bounds(starts, sketches, k))
         found, enough = greedy_search(starts, graph, sketches, bounds, width, size, recall)
         size, orders = 2 * size, 2 * orders
-    # Half-precision scores choose a few more nodes than asked for.
-    found = _best(found, 2 * k + 1).select("node", "near")
+    found = _within_rounding(found, k + 1).select("node", "near")
     pairs = (found.join(nodes.select(F.col("node").alias("near"), F.col("vector").alias("b"), "members"), "near")
                   .join(queries.select("query_id", "node", F.col("vector").alias("a")), "node"))
     schema = pa.schema([("query_id", pa.int64()), ("members", pa.list_(pa.int64())), ("score", pa.float64())])

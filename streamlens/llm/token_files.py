@@ -6,8 +6,8 @@ Layout of a file, all numbers little-endian:
    as uint32 (a document beyond ``FRAME_IDS`` ids takes several frames);
 2. a skippable frame with the document id (int64) of every frame;
 3. a skippable frame with the seek table of the public seekable format: per
-   frame its compressed size, its size and the crc32 of its content, then the
-   number of frames, a flag byte and the closing magic number.
+   frame its compressed size, its size and the low half of the XXH64 of its
+   content, then the number of frames, a flag byte and the closing magic number.
 
 Any zstandard tool can decompress a whole file; :class:`TokenFile` reads the
 tables at the end and then only the frames asked for, checking each frame.
@@ -21,10 +21,10 @@ from __future__ import annotations
 
 import struct
 import uuid
-import zlib
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +36,11 @@ from streamlens.session import LineageCutter, new_work_dir
 
 FRAME_IDS = 1 << 24
 _SKIPPABLE, _TABLE, _CLOSING = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
-_ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("crc", "<u4")])
+_ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
+
+
+def _checksum(raw: bytes) -> int:
+    return xxhash.xxh64_intdigest(raw) & 0xFFFFFFFF
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -62,7 +66,7 @@ class TokenFileWriter:
             packed = self.pack.compress(raw)
             self.stream.write(packed)
             self.docs.append(doc_id)
-            self.entries.append((len(packed), len(raw), zlib.crc32(raw)))
+            self.entries.append((len(packed), len(raw), _checksum(raw)))
         self.tokens += len(ids)
 
     def close(self) -> None:
@@ -95,9 +99,9 @@ class TokenFile:
         return self.stream.read(size)
 
     def frame(self, k: int) -> bytes:
-        packed, size, crc = self.table[k].tolist()
+        packed, size, check = self.table[k].tolist()
         raw = self.unpack.decompress(self._at(int(self.starts[k]), packed), max_output_size=size)
-        if len(raw) != size or zlib.crc32(raw) != crc:
+        if len(raw) != size or _checksum(raw) != check:
             raise ValueError(f"frame {k} is damaged")
         return raw
 

@@ -11,15 +11,14 @@ smoothed towards the share of all labelled pages.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.session import LineageCutter
 
-# Levels of the tree; the segments from the last level on are taken as one.
-LEVELS = 4
-_KEYS = ["host", *(f"s{k}" for k in range(LEVELS))]
+_KEYS = ["host", "parts"]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -45,11 +44,9 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return found
 
 
-def _segments(path: Column) -> list[Column]:
-    parts = F.filter(F.split(F.regexp_replace(path, "[0-9]+", "#"), "/"), lambda s: s != "")
-    own = [F.coalesce(F.get(parts, F.lit(k)), F.lit("")) for k in range(LEVELS - 1)]
-    rest = F.when(F.size(parts) >= LEVELS, F.array_join(F.slice(parts, LEVELS, F.greatest(F.size(parts), F.lit(1))), "/"))
-    return [c.alias(f"s{k}") for k, c in enumerate([*own, F.coalesce(rest, F.lit(""))])]
+def _parts(path: Column) -> Column:
+    """The segments of a path, with # for each number."""
+    return F.filter(F.split(F.regexp_replace(path, "[0-9]+", "#"), "/"), lambda s: s != "").alias("parts")
 
 
 def path_templates(pages: DataFrame, labelled: DataFrame, least_labels: int = 20, apart: float = 3.0,
@@ -61,28 +58,41 @@ def path_templates(pages: DataFrame, labelled: DataFrame, least_labels: int = 20
     Branches with fewer than ``least_labels`` labels are merged; others stay
     apart if their share of good pages is ``apart`` standard errors away from
     that of their siblings. A template is rejected below ``least_purity``,
-    where ``smoothing`` labels of average quality are added to its own.
+    where ``smoothing`` labels of average quality are added to its own. The
+    tree is followed down to the last level at which paths branch.
     """
     cut = LineageCutter(pages.sparkSession, "url-templates")
     none = F.lit(0).cast("long")
-    seen = pages.select("host", *_segments(F.col("path")), none.alias("labels"), none.alias("good"))
+    seen = pages.select("host", _parts(F.col("path")), none.alias("labels"), none.alias("good"))
     marked = labelled.where("good IS NOT NULL").select(
-        "host", *_segments(F.col("path")), F.lit(1).cast("long").alias("labels"), F.col("good").cast("long").alias("good"))
+        "host", _parts(F.col("path")), F.lit(1).cast("long").alias("labels"), F.col("good").cast("long").alias("good"))
     tree = cut(seen.unionByName(marked).groupBy(*_KEYS).agg(F.sum("labels").alias("labels"), F.sum("good").alias("good")))
     tree = tree.withColumn("g", F.array().cast("array<string>"))
-    for level in range(LEVELS):
-        above, name = ["host", "g"], f"s{level}"
-        branch = tree.groupBy(*above, name).agg(F.sum("labels").alias("l"), F.sum("good").alias("k"))
+    above, level, finished = ["host", "g"], 0, []
+    while True:
+        tree = tree.withColumn("name", F.coalesce(F.get("parts", F.lit(level)), F.lit("")))
+        branch = tree.groupBy(*above, "name").agg(F.sum("labels").alias("l"), F.sum("good").alias("k"),
+                                                  F.count(F.lit(1)).alias("paths"), F.max(F.size("parts")).alias("deepest"))
         node = branch.groupBy(*above).agg(F.count(F.lit(1)).alias("branches"), F.sum("l").alias("all_l"),
-                                          F.sum("k").alias("all_k"))
+                                          F.sum("k").alias("all_k"),
+                                          ((F.sum("paths") == 1) | (F.max("deepest") <= level)).alias("last"))
         own = (F.col("k") + 1) / (F.col("l") + 2)
         rest = (F.col("all_k") - F.col("k") + 1) / (F.col("all_l") - F.col("l") + 2)
         both = (F.col("all_k") + 1) / (F.col("all_l") + 2)
         error = F.sqrt(both * (1 - both) * (1 / (F.col("l") + 1) + 1 / (F.col("all_l") - F.col("l") + 1)))
-        keep = (F.col("branches") == 1) | (F.col(name) == "") | (
+        keep = (F.col("branches") == 1) | (F.col("name") == "") | (
             (F.col("l") >= least_labels) & (F.abs(own - rest) > apart * error))
-        named = branch.join(node, above).select(*above, name, F.when(keep, F.col(name)).otherwise("*").alias("to"))
-        tree = cut(tree.join(named, [*above, name]).withColumn("g", F.array_append("g", F.col("to"))).drop("to"))
+        named = branch.join(node, above).select(*above, "name", "last", F.when(keep, F.col("name")).otherwise("*").alias("to"))
+        # A node with a single path below it keeps the rest of that path.
+        below = F.concat("g", F.slice("parts", level + 1, F.greatest(F.size("parts"), F.lit(1))))
+        step = cut(tree.join(named, [*above, "name"]).select(
+            *_KEYS, "labels", "good", "last", F.when(F.col("last"), below).otherwise(F.array_append("g", F.col("to"))).alias("g")))
+        finished.append(step.where("last").drop("last"))
+        tree = step.where("NOT last").drop("last")
+        if tree.isEmpty():
+            break
+        level += 1
+    tree = reduce(DataFrame.unionByName, finished)
     total = tree.agg(F.sum("labels"), F.sum("good")).first()
     average = (total[1] or 0) / total[0] if total[0] else 1.0
     purity = (F.sum("good") + smoothing * average) / (F.sum("labels") + smoothing)
@@ -108,6 +118,6 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], **h
     verdict = F.when(F.col("rejected"), "block").otherwise("allow")
     for name, what in rules.items():
         verdict = F.when(F.col("rule") == name, what).otherwise(verdict)
-    return (parted.select("*", *_segments(F.col("path"))).join(templates, _KEYS)
+    return (parted.select("*", _parts(F.col("path"))).join(templates, _KEYS)
                   .withColumn("rule", matching_rule(F.col("host"), F.col("path"), list(rules)))
                   .select("page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "purity"))

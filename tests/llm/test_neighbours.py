@@ -55,3 +55,16 @@ def test_copies_and_unusable_vectors(spark):
     assert found == expected
     assert neighbours.nearest(table.where("false"), F.col("vec_id") % 50 == 0).count() == 0
     assert neighbours.nearest(table.where("vec_id = 150"), F.lit(True)).count() == 0
+
+
+def test_neighbours_closer_than_half_precision(spark):
+    """A vector and 60 slightly different ones, made up for the test."""
+    rng = np.random.default_rng(3)
+    one = rng.standard_normal(16)
+    rows = [(i, (one + 0.002 * i / 60 * rng.standard_normal(16)).tolist()) for i in range(60)]
+    rows += [(i, rng.standard_normal(16).tolist()) for i in range(60, 100)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit("other"))
+    found = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == brute_force(rows, [0, 50])

@@ -1,5 +1,6 @@
 """Mixing to target weights and the URL filter."""
 
+import random
 import re
 
 import pytest
@@ -107,12 +108,58 @@ def test_rules(spark, sf):
         assert found[k].verdict == queries.URL_RULES.get(rule, "allow")
 
 
+def plain_templates(paths, level=0, g=()):
+    """Template of every path below a node of the tree; ``paths`` maps segments to (labels, good)."""
+    if len(paths) == 1 or max(map(len, paths)) <= level:
+        return {p: g + p[level:] for p in paths}
+    branches = {}
+    for p, n in paths.items():
+        branches.setdefault(p[level] if level < len(p) else "", {})[p] = n
+    labels, good = (sum(n[i] for n in paths.values()) for i in (0, 1))
+    merged = {}
+    for name, below in branches.items():
+        l, k = (sum(n[i] for n in below.values()) for i in (0, 1))
+        own, rest, both = (k + 1) / (l + 2), (good - k + 1) / (labels - l + 2), (good + 1) / (labels + 2)
+        error = (both * (1 - both) * (1 / (l + 1) + 1 / (labels - l + 1))) ** 0.5
+        keep = len(branches) == 1 or name == "" or (l >= 20 and abs(own - rest) > 3 * error)
+        merged.setdefault(name if keep else "*", {}).update(below)
+    return {p: t for to, below in merged.items() for p, t in plain_templates(below, level + 1, (*g, to)).items()}
+
+
+def test_templates_of_paths_of_any_depth(spark):
+    """Sites made up by the test, with paths of up to nine segments; bad pages
+    lie below the segment 'bad' in the eighth."""
+    rng = random.Random(5)
+    urls = []
+    for n in range(3000):
+        path = [rng.choice(["a", "b", "7"]), "x", *(rng.choice("cd") for _ in range(rng.randrange(3))), "y", "y", "z"][:rng.randrange(9)]
+        if n % 3 == 0:
+            path = ["a", "b", "c", "d", "e", "f", "g", rng.choice(["bad", "fine", "good"]), str(n)]
+        urls.append(f"http://{rng.choice(['one', 'two'])}.test/{'/'.join(path)}")
+    pages = spark.createDataFrame([(i, u, 1) for i, u in enumerate(urls + urls[:5])], "page_id long, url string, host int")
+    labels = pages.where("page_id % 2 = 0").select("url", (~F.contains("url", F.lit("/bad/"))).alias("good"))
+    found = url_filter.judge_urls(pages, labels, {}).collect()
+    assert len(found) == len(urls) + 5
+    sites = {}
+    split = lambda path: tuple(s for s in re.sub("[0-9]+", "#", path).split("/") if s)
+    for r in found:
+        counts = sites.setdefault(r.host, {}).setdefault(split(r.path), [0, 0])
+        if r.page_id % 2 == 0:
+            counts[0] += 1
+            counts[1] += "/bad/" not in r.path
+    expected = {host: plain_templates(paths) for host, paths in sites.items()}
+    for r in found:
+        assert r.template == "/".join([r.host, *(s for s in expected[r.host][split(r.path)] if s)])
+    assert {r.verdict for r in found if "/bad/" in r.path} == {"block"}
+    assert {r.verdict for r in found if "/bad/" not in r.path} == {"allow"}
+    assert url_filter.judge_urls(pages.where("false"), labels, {}).count() == 0
+
+
 def test_bad_branches_are_rejected(spark):
     """A site made up by the test: one of its sections holds bad pages only."""
     rows = [(i, f"http://site.test/{('news', 'blog', 'spam')[i % 3]}/{i}") for i in range(600)]
     pages = spark.createDataFrame(rows, "page_id long, url string")
     labels = pages.where("page_id % 2 = 0").select("url", (~F.contains("url", F.lit("spam"))).alias("good"))
     found = url_filter.judge_urls(pages, labels, {}).collect()
-    assert {(r.template, r.verdict) for r in found} == {
-        ("site.test/*/#", "allow"), ("site.test/spam/#", "block")} or all(
-        r.verdict == ("block" if "spam" in r.path else "allow") for r in found)
+    assert len(found) == 600
+    assert all(r.verdict == ("block" if "spam" in r.path else "allow") for r in found)
