@@ -72,9 +72,15 @@ def _sketches(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "vector").mapInArrow(work, "node long, sketch binary")
 
 
+# Half-precision scores are compared in steps of 1 / STEPS. Which of several
+# nodes on one step become neighbours is left to chance: if all nodes of a group
+# of near copies chose the same few, no link would lead to the others.
+STEPS = 512
+
+
 def _best(pairs: DataFrame, size: int) -> DataFrame:
-    """The ``size`` nearest of each node, ties to the smaller id."""
-    order = Window.partitionBy("node").orderBy(F.desc("score"), "near")
+    """The ``size`` nearest of each node."""
+    order = Window.partitionBy("node").orderBy(F.desc(F.floor(F.col("score") * STEPS)), F.xxhash64("node", "near"))
     return pairs.withColumn("n", F.row_number().over(order)).where(F.col("n") <= size).drop("n")
 
 
@@ -98,6 +104,7 @@ def _first_lists(sketches: DataFrame, size: int, seed: int) -> DataFrame:
 
     def compare(batches):
         nodes, found = [], []
+        chance = np.random.default_rng(seed).random((BLOCK, BLOCK), dtype=np.float32)
 
         def block():
             ids = np.array(nodes)
@@ -105,7 +112,8 @@ def _first_lists(sketches: DataFrame, size: int, seed: int) -> DataFrame:
             scores = v @ v.T
             np.fill_diagonal(scores, -2)
             k = min(size, len(ids) - 1)
-            near = np.argpartition(-scores, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), dtype=int)
+            steps = np.floor(scores * STEPS) + chance[:len(ids), :len(ids)]
+            near = np.argpartition(-steps, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), dtype=int)
             return _lists(ids, ids[near], np.take_along_axis(scores, near, 1))
 
         for batch in batches:
@@ -139,7 +147,7 @@ def _merged(lists: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             found = []
             for node, near, scores in zip(*(batch.column(c).to_pylist() for c in ("node", "near", "scores"))):
-                best = sorted({n: s for n, s in zip(near, scores)}.items(), key=lambda x: (-x[1], x[0]))[:size]
+                best = sorted({n: s for n, s in zip(near, scores)}.items(), key=lambda x: (-(x[1] * STEPS // 1), hash((node, x[0]))))[:size]
                 found += [(node, *x) for x in best]
             if found:
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found), _PAIRS)], schema=_PAIRS)
