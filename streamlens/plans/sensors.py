@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from streamlens.functions.text import render_sensor_line
 from streamlens.functions.time import as_utc, from_epoch_ms, micros
 from streamlens.operators import late, windows
-from streamlens.session import LineageCutter
+from streamlens.session import LineageCutter, new_work_dir
 from streamlens.sinks.files import set_aside
+from streamlens.sinks.merged import MergedTable
 from streamlens.sources.tables import read_table
 
 
@@ -52,6 +53,42 @@ def window_averages(readings: DataFrame, size: str = "1 second", size_us: int =
     return avg.select("sensor_id", "window_end", "avg_celsius")
 
 
+def window_corrections(readings: DataFrame, size: str = "1 second", size_us: int = 1_000_000,
+                       delay_us: int = 5_000_000) -> DataFrame:
+    """Every sensor and window that late temperatures belong to: its mean
+    Celsius without them, as :func:`window_averages` published it (null if all
+    were late), the mean with them, and how many were late."""
+    timed = mark_late(readings, size_us, delay_us).where(F.col("temperature").isNotNull()).select(
+        "sensor_id", from_epoch_ms("ts_ms").alias("ts"), to_celsius("temperature").alias("c"), "is_late")
+    sums = windows.window_agg(timed, "ts", size, [
+        F.avg(F.when(~F.col("is_late"), F.col("c"))).alias("published_avg"), F.avg("c").alias("corrected_avg"),
+        F.count(F.when(F.col("is_late"), 1)).alias("late_readings")], keys=["sensor_id"])
+    return sums.where(F.col("late_readings") > 0).select(
+        "sensor_id", "window_end", "published_avg", "corrected_avg", "late_readings")
+
+
+class StoredAverages:
+    """Window averages below ``root``, as published and then repaired. A repair
+    adds its corrections as a part of their own, which takes the place of the
+    same part of an earlier repair, so repairing twice changes nothing."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.stored = MergedTable(spark, root, lambda parts: parts.groupBy("sensor_id", "window_end").agg(
+            F.max_by("avg_celsius", "repair").alias("avg_celsius"), F.max("repair").alias("repair")))
+
+    def publish(self, readings: DataFrame) -> None:
+        """Store the averages of the readings that were not late."""
+        self.stored.add(window_averages(readings).withColumn("repair", F.lit(0)), 0)
+
+    def repair(self, corrections: DataFrame) -> None:
+        """Put the corrected averages in place of the published ones."""
+        self.stored.add(corrections.select("sensor_id", "window_end", F.col("corrected_avg").alias("avg_celsius"),
+                                           F.lit(1).alias("repair")), 1)
+
+    def read(self) -> DataFrame:
+        return self.stored.read().drop("repair")
+
+
 def late_readings(readings: DataFrame, size_us: int = 1_000_000,
                   delay_us: int = 5_000_000) -> DataFrame:
     """The readings :func:`window_averages` drops, with how far behind the
@@ -179,6 +216,19 @@ def sensor_silences(spark: SparkSession, base_dir: str) -> DataFrame:
     return silences(read_table(spark, base_dir, "sensor_readings"))
 
 
+def sensor_window_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the window averages, then repair every window that late readings
+    belong to; the corrections made."""
+    readings = read_table(spark, base_dir, "sensor_readings")
+    work = new_work_dir(spark, "sensor_repair")
+    averages = StoredAverages(spark, f"{work}/averages")
+    averages.publish(readings)
+    window_corrections(readings).write.parquet(f"{work}/corrections")
+    corrections = spark.read.parquet(f"{work}/corrections")
+    averages.repair(corrections)
+    return corrections
+
+
 def late_sensor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_readings(read_table(spark, base_dir, "sensor_readings"))
 
@@ -209,6 +259,7 @@ JOBS = (
     "rendered_sensor_lines",
     "sensor_window_average",
     "late_sensor_readings",
+    "sensor_window_corrections",
     "sensor_hourly_average",
     "approx_sensor_hourly_quantiles",
     "deduplicated_sensor_readings",
@@ -268,6 +319,14 @@ FROM ({_SENSOR_SEEN_SQL}) s
 WHERE floor(ts_ms / 1000) * 1000 + 1000 <= w - 5000
 """
 
+SENSOR_WINDOW_CORRECTIONS_SQL = f"""
+SELECT sensor_id, make_timestamp((floor(ts_ms / 1000) * 1000 + 1000)::BIGINT * 1000) AS window_end,
+       avg((temperature - 32) * 5 / 9) FILTER (NOT late) AS published_avg, avg((temperature - 32) * 5 / 9) AS corrected_avg,
+       count(*) FILTER (late) AS late_readings
+FROM (SELECT *, coalesce(floor(ts_ms / 1000) * 1000 + 1000 <= w - 5000, false) AS late FROM ({_SENSOR_SEEN_SQL}) s)
+WHERE temperature IS NOT NULL GROUP BY 1, 2 HAVING late_readings > 0
+"""
+
 RENDERED_SENSOR_LINES_SQL = """
 SELECT '[' || sensor_id || ',' || ts_ms::VARCHAR || ',' ||
        coalesce(CASE WHEN temperature::VARCHAR LIKE '%.%' OR temperature::VARCHAR LIKE '%e%'

@@ -4,7 +4,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from streamlens.plans import sensors
-from tests.oracle import assert_same, duck_rows
+from streamlens.session import new_work_dir
+from streamlens.sources.tables import read_table
+from tests.oracle import assert_same, duck_rows, normalize, spark_rows
 
 
 def test_celsius_matches_sql(spark, sf):
@@ -85,3 +87,19 @@ def test_silences_at_the_limit(spark):
     df = spark.createDataFrame(rows, "sensor_id string, ts_ms long")
     got = sorted((r.sensor_id, r.silent_ms, r.resumed_at is None) for r in sensors.silences(df).collect())
     assert got == [("a", 120_000, False), ("b", 180_000, True)]
+
+
+def test_window_corrections_match_sql(spark, sf):
+    assert_same(sensors.sensor_window_corrections(spark, sf), sensors.SENSOR_WINDOW_CORRECTIONS_SQL, sf)
+
+
+def test_repaired_averages_hold_all_readings(spark, tiny):
+    readings = read_table(spark, tiny, "sensor_readings")
+    averages = sensors.StoredAverages(spark, f"{new_work_dir(spark, 'test_repair')}/averages")
+    averages.publish(readings)
+    for _ in range(2):
+        averages.repair(sensors.window_corrections(readings))
+        every = readings.where("temperature IS NOT NULL").groupBy(
+            "sensor_id", F.timestamp_millis(F.expr("(ts_ms div 1000 + 1) * 1000")).alias("window_end")).agg(
+                F.avg(sensors.to_celsius("temperature")))
+        assert normalize(spark_rows(averages.read().where("avg_celsius IS NOT NULL"))) == normalize(spark_rows(every))
