@@ -16,6 +16,22 @@ def open_end(turns):
     return "<bos>" + "".join(f"<{r}>{t}<eot>" for r, t in turns) + "<assistant>"
 
 
+open_end.context = 0
+
+
+def milestones(turns):
+    """Marks every twelfth turn, which no short run of turns shows."""
+    return "".join(f"<{r}>{t}</>" + "<dozen>" * (n % 12 == 0) for n, (r, t) in enumerate(turns, 1))
+
+
+def after_question(turns):
+    """Shows whose turn was before."""
+    return "".join(f"<{r} after {before}>{t}</>" for (before, _), (r, t) in zip([("none", ""), *turns], turns))
+
+
+after_question.context = 2
+
+
 def numbered(turns):
     """Depends on all earlier turns."""
     return "".join(f"{n}.{r}: {t.strip()}\n" for n, (r, t) in enumerate(turns))
@@ -34,7 +50,7 @@ def strict(turns):
     return "".join(f"[{r}]{t}" for r, t in turns)
 
 
-@pytest.mark.parametrize("render", [chat.marked_turns, open_end, numbered, forgetful, strict])
+@pytest.mark.parametrize("render", [chat.marked_turns, open_end, numbered, forgetful, strict, milestones, after_question])
 def test_pieces_rebuild_the_whole_rendering(render):
     renderer, output, marked = chat.Renderer(render), "", 0
     for n, (role, text) in enumerate(TALK):
@@ -44,7 +60,7 @@ def test_pieces_rebuild_the_whole_rendering(render):
         assert output[span.text_start:span.text_end].strip() == text.strip()
         marked += span.rewrites
     assert marked == (19 if render is forgetful else 0)
-    assert (len(renderer.turns) < 10) == (render in (chat.marked_turns, open_end, strict, forgetful))
+    assert (len(renderer.turns) < 10) == (render in (chat.marked_turns, open_end, after_question))
 
 
 @given(st.lists(st.tuples(st.text("<s>[/INST]\\ \na", max_size=12), st.text("<s>[/INST]\\ \na", max_size=30)), max_size=4))
