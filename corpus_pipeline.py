@@ -1,10 +1,10 @@
 """A corpus made ready for training, in five stages.
 
-Language identification drops texts in no language, near-duplicates leave one
-document of each group, secrets are replaced in the texts, documents are drawn
-to the target mix, and what remains is packed into training windows. Each stage
-takes (spark, docs, sf_dir) and works on all that the one before it kept; all
-but the last return the columns of documents.
+Language identification names each text's language and drops texts in none,
+near-duplicates leave one document of each group, secrets are replaced in the
+texts, documents are drawn to the target mix, and what remains is packed into
+training windows. Each stage takes (spark, docs, sf_dir) and works on all that
+the one before it kept; all but the last return the columns of documents.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from streamlens.session import LineageCutter
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in some language; null texts and texts without
-    a letter go."""
+    """Documents whose text is in some language, with the language identified as
+    their lang; null texts and texts without a letter go. The mix is drawn by it."""
     return language.keep_determined(docs, language.fit(docs))
 
 

@@ -149,11 +149,13 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_determined(docs: DataFrame, model: LanguageModel, least_score: float = 0.0) -> DataFrame:
     """The rows whose text is in some learned language with at least
-    ``least_score``; all columns stay as they are."""
+    ``least_score``, that language as their ``lang``; all other columns stay
+    as they are."""
     def work(batches):
         for batch in batches:
             found = [model.predict(text) for text in batch.column("text").to_pylist()]
-            yield batch.filter(pa.array([lang != UNDETERMINED and score >= least_score for lang, score in found],
-                                        pa.bool_()))
+            at = batch.schema.get_field_index("lang")
+            told = batch.set_column(at, batch.schema.field(at), pa.array([lang for lang, _ in found], batch.schema.field(at).type))
+            yield told.filter(pa.array([lang != UNDETERMINED and score >= least_score for lang, score in found], pa.bool_()))
 
     return docs.mapInArrow(work, docs.schema)

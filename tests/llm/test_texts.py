@@ -7,7 +7,7 @@ import string
 
 from pyspark.sql import functions as F
 
-from streamlens.llm import language, phrases, queries, secret_scan
+from streamlens.llm import language, mixing, phrases, queries, secret_scan
 
 
 def test_languages_of_held_out_documents(spark, sf, documents):
@@ -27,6 +27,18 @@ def test_languages_of_odd_rows(spark, documents, odd_docs, no_docs):
     assert {r.lang_pred for r in language.predict(odd_docs, language.fit(no_docs)).collect()} == {"und"}
 
 
+def test_identified_language_decides_the_mix(spark, documents):
+    """Documents without a language, or with a wrong one, are mixed by what their text says."""
+    known = documents.where("lang IN ('en', 'fr')").select("doc_id", "text", "source", "lang")
+    model = language.fit(known, sample_rows=400)
+    lost = known.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "fr"))
+    kept = language.keep_determined(lost, model)
+    assert kept.columns == lost.columns
+    right = kept.select("doc_id", F.col("lang").alias("found")).join(known, "doc_id")
+    assert right.agg(F.avg((F.col("found") == F.col("lang")).cast("int"))).first()[0] > 0.95
+    assert {r.language for r in mixing.mix(kept).select("language").distinct().collect()} == {"en", "fr"}
+
+
 def plain_phrases(text):
     found, at = set(), 0
     while at < len(text):
