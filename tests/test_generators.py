@@ -55,6 +55,7 @@ def test_tweet_source(spark, tiny):
 
 def test_number_files_round_trip(spark, tmp_path):
     lines = generators.number_lines(spark, 3, lines_per_file=20, numbers_per_line=5, bound=100, seed=1)
+    assert lines.select("file_no", F.spark_partition_id()).distinct().count() == 3
     folder = str(tmp_path / "corpus")
     generators.write_number_files(lines, folder)
     back = spark.read.text(folder)
