@@ -7,6 +7,8 @@ Every function here takes DataFrames and returns a DataFrame; the
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from streamlens.operators import joins, ranking, windows
 from streamlens.sources.tables import read_table, spread
 
 MINUTE, SLIDE = "60 seconds", "10 seconds"
+# Rows of per-post counts that leave a task at once.
+ROWS_PER_BATCH = 50_000
 
 
 def tokens(tweets: DataFrame, mode: str = "words", name: str = "tag") -> DataFrame:
@@ -85,19 +89,28 @@ def tumbling_word_counts(tweets: DataFrame, size: str = MINUTE) -> DataFrame:
 
 def per_post_counts(tweets: DataFrame, mode: str = "words", name: str = "tag") -> DataFrame:
     """For each post row, each distinct token with its count and the post's
-    time; repeated rows stay separate.
-
-    Rows get an id before tokenizing (in its own projection, so the id is
-    per post, not per token). The count by (row id, token) is combined
-    map-side, because a post's tokens never leave its partition, and the
-    shuffle carries only the distinct pairs. Rows are numbered on the scan,
-    before any shuffle, so a recomputed task reproduces their ids; pass rows as
-    they are read.
-    """
-    posts = spread(tweets.select(F.monotonically_increasing_id().alias("__row"), "tweet_id", "ts_ms", "text"))
-    toks = posts.select("__row", "tweet_id", "ts_ms", F.explode(tx.tokenize("text", mode)).alias(name))
-    counted = toks.groupBy("__row", "tweet_id", "ts_ms", name).agg(F.count(F.lit(1)).alias("cnt"))
-    return counted.select("tweet_id", "ts_ms", name, "cnt")
+    time; repeated rows stay separate. Posts are counted where they are read,
+    a batch at a time, so no task holds more than one batch's tokens."""
+    posts = spread(tweets.select("tweet_id", "ts_ms", "text"))
+    schema = posts.select("tweet_id", "ts_ms").schema.add(name, "string").add("cnt", "long")
+
+    def count(batches):
+        for batch in batches:
+            tokens = batch.column("tokens")
+            sizes = tokens.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            found = tokens.flatten().dictionary_encode()
+            n = max(len(found.dictionary), 1)
+            # A number for each pair of post and token.
+            pairs = np.repeat(np.arange(len(batch)), sizes) * n + found.indices.to_numpy(zero_copy_only=False)
+            pairs, counts = np.unique(pairs, return_counts=True)
+            for at in range(0, len(pairs), ROWS_PER_BATCH):
+                part, cnt = pairs[at:at + ROWS_PER_BATCH], counts[at:at + ROWS_PER_BATCH]
+                post = pa.array(part // n)
+                yield pa.record_batch([batch.column("tweet_id").take(post), batch.column("ts_ms").take(post),
+                                       found.dictionary.take(pa.array(part % n)), pa.array(cnt, pa.int64())],
+                                      names=["tweet_id", "ts_ms", name, "cnt"])
+
+    return posts.select("tweet_id", "ts_ms", tx.tokenize("text", mode).alias("tokens")).mapInArrow(count, schema)
 
 
 def hashtag_occurrences(tweets: DataFrame) -> DataFrame:

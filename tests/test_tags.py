@@ -40,6 +40,11 @@ def test_per_tweet_term_counts_matches_sql(spark, sf):
     assert_same(tags.per_tweet_term_counts(spark, sf), tags.PER_TWEET_TERM_COUNTS_SQL, sf)
 
 
+def test_per_post_counts_keep_no_table_of_tokens(spark, sf):
+    for job in (tags.char_tokens,):
+        assert "Aggregate" not in job(spark, sf)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_char_tokens_example(spark):
     df = spark.createDataFrame([("1", 0, "Ab a"), ("2", 0, ""), ("3", 0, None)],
                                "tweet_id string, ts_ms bigint, text string")
