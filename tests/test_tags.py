@@ -41,7 +41,7 @@ def test_per_tweet_term_counts_matches_sql(spark, sf):
 
 
 def test_per_post_counts_keep_no_table_of_tokens(spark, sf):
-    for job in (tags.char_tokens,):
+    for job in (tags.char_tokens, tags.per_tweet_term_counts):
         assert "Aggregate" not in job(spark, sf)._jdf.queryExecution().executedPlan().toString()
 
 
