@@ -1,17 +1,24 @@
 """Approximate nearest neighbours by cosine: NN-descent and greedy search.
 
-Equal vectors become one node. A first neighbour list per node comes from
+Equal vectors become one node. The nodes are dealt over shards by a hash, and
+each shard gets a graph of its own. A first neighbour list per node comes from
 blocks of vectors that lie on the same side of random hyperplanes. NN-descent
-then improves the lists: a Spark join of the graph with itself proposes the
-neighbours of each node's neighbours, and the nearest are kept. A query walks
-the graph greedily: it visits the neighbours of its best nodes until none of
-them is new. How many of the true neighbours it has found is measured on a
-sample of the queries, compared with every vector; the walks widen, and then the
-lists, until enough are found. What was found is scored exactly, copies included.
+then improves the lists: the neighbours of each node's neighbours are compared
+with it, and the nearest are kept. A query walks the graph of every shard
+greedily: it visits the neighbours of its best nodes until none of them is new.
+How many of the true neighbours the walks find is measured on a sample of the
+queries, compared with every vector; the walks widen until enough are found.
+What was found is scored exactly, copies included.
+
+Only queries and what they found cross between shards. Shards grow in number and
+in size with the square root of the table, so a query's copies stay few and a
+shard fits in a task.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,12 +27,15 @@ from pyspark.sql import functions as F
 from streamlens.session import LineageCutter
 
 # Vectors compared with each other in one block of a first list.
-BLOCK = 2048
+BLOCK = 512
 # Queries compared with every vector to measure recall.
 SAMPLE = 256
-_PAIRS = pa.schema([("node", pa.int64()), ("near", pa.int64()), ("score", pa.float32())])
-_PAIRS_DDL = "node long, near long, score float"
-_LISTS_DDL = "node long, near array<long>, scores array<float>"
+# Hyperplane orders of a shard: for its first lists, and for where walks start.
+ORDERS = 2
+# Queries that walk together, and nodes that each of them leaves in one step.
+TOGETHER, AHEAD = 128, 64
+_FOUND_DDL = "node long, near long, score float"
+_GRAPH_DDL = "shard int, node long, sketch binary, links array<int>"
 
 
 def _matrix(column: pa.Array, kind) -> np.ndarray:
@@ -72,123 +82,110 @@ def _sketches(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "vector").mapInArrow(work, "node long, sketch binary")
 
 
-# Half-precision scores are compared in steps of 1 / STEPS. Which of several
+# Scores of neighbour lists are compared in steps of 1 / STEPS. Which of several
 # nodes on one step become neighbours is left to chance: if all nodes of a group
 # of near copies chose the same few, no link would lead to the others.
 STEPS = 512
-
-
-def _best(pairs: DataFrame, size: int) -> DataFrame:
-    """The ``size`` nearest of each node."""
-    order = Window.partitionBy("node").orderBy(F.desc(F.floor(F.col("score") * STEPS)), F.xxhash64("node", "near"))
-    return pairs.withColumn("n", F.row_number().over(order)).where(F.col("n") <= size).drop("n")
+# Rounding both vectors to half precision moves a score by up to 2**-10, and so
+# the distance between two scores by up to twice that.
+ROUNDING = 2.0 ** -9
 
 
 def _within_rounding(pairs: DataFrame, k: int) -> DataFrame:
-    """All pairs that can be among the ``k`` nearest of a node by exact scores.
-    Rounding both vectors to half precision moves a score by up to 2**-10."""
+    """All pairs that can be among the ``k`` nearest of a node by exact scores."""
     node = Window.partitionBy("node")
     ranked = pairs.withColumn("n", F.row_number().over(node.orderBy(F.desc("score"), "near")))
     last = F.min(F.when(F.col("n") <= k, F.col("score"))).over(node)
-    return ranked.withColumn("last", last).where(F.col("score") >= F.col("last") - 2.0 ** -9).drop("n", "last")
-
-
-def _first_lists(sketches: DataFrame, size: int, seed: int) -> DataFrame:
-    """Nearest nodes within blocks of one random hyperplane order."""
-    def place(batches):
-        for batch in batches:
-            v = _matrix(batch.column("sketch"), np.float32)
-            planes = np.random.default_rng(seed).standard_normal((v.shape[1], 48)).astype(np.float32)
-            sides = (v @ planes > 0).astype(np.int64) @ (1 << np.arange(48, dtype=np.int64))
-            yield pa.record_batch([*batch.columns, pa.array(sides)], names=["node", "sketch", "place"])
-
-    def compare(batches):
-        nodes, found = [], []
-        chance = np.random.default_rng(seed).random((BLOCK, BLOCK), dtype=np.float32)
-
-        def block():
-            ids = np.array(nodes)
-            v = np.frombuffer(b"".join(found), np.float16).astype(np.float32).reshape(len(nodes), -1)
-            scores = v @ v.T
-            np.fill_diagonal(scores, -2)
-            k = min(size, len(ids) - 1)
-            steps = np.floor(scores * STEPS) + chance[:len(ids), :len(ids)]
-            near = np.argpartition(-steps, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), dtype=int)
-            return _lists(ids, ids[near], np.take_along_axis(scores, near, 1))
-
-        for batch in batches:
-            for node, sketch in zip(batch.column("node").to_pylist(), batch.column("sketch").to_pylist()):
-                nodes.append(node)
-                found.append(sketch)
-                if len(nodes) == BLOCK:
-                    yield block()
-                    nodes, found = [], []
-        if nodes:
-            yield block()
-
-    n = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = sketches.mapInArrow(place, "node long, sketch binary, place long")
-    return placed.repartitionByRange(n, "place", "node").sortWithinPartitions("place", "node") \
-                 .mapInArrow(compare, _LISTS_DDL)
-
-
-def _lists(nodes: np.ndarray, near: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-    """One row per node with its near nodes and their scores."""
-    ends = pa.array(np.arange(len(nodes) + 1) * near.shape[1], pa.int32())
-    return pa.record_batch([pa.array(nodes), pa.ListArray.from_arrays(ends, pa.array(near.ravel(), pa.int64())),
-                            pa.ListArray.from_arrays(ends, pa.array(scores.ravel(), pa.float32()))],
-                           names=["node", "near", "scores"])
-
-
-def _merged(lists: DataFrame, size: int) -> DataFrame:
-    """The ``size`` nearest of each node's lists, a row for each. A node has
-    as many lists as there are orders, so its group is small."""
-    def work(batches):
-        for batch in batches:
-            found = []
-            for node, near, scores in zip(*(batch.column(c).to_pylist() for c in ("node", "near", "scores"))):
-                best = sorted({n: s for n, s in zip(near, scores)}.items(), key=lambda x: (-(x[1] * STEPS // 1), hash((node, x[0]))))[:size]
-                found += [(node, *x) for x in best]
-            if found:
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found), _PAIRS)], schema=_PAIRS)
-
-    flat = lambda c: F.flatten(F.collect_list(c)).alias(c)
-    return lists.groupBy("node").agg(flat("near"), flat("scores")).mapInArrow(work, _PAIRS_DDL)
-
-
-def _scored(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Scores of pairs (node, near)."""
-    def work(batches):
-        for batch in batches:
-            a, b = (_matrix(batch.column(c), np.float32) for c in ("a", "b"))
-            yield pa.record_batch([batch.column("node"), batch.column("near"), np.einsum("ij,ij->i", a, b)], schema=_PAIRS)
-
-    return (pairs.join(sketches.select("node", F.col("sketch").alias("a")), "node")
-                 .join(sketches.select(F.col("node").alias("near"), F.col("sketch").alias("b")), "near")
-                 .select("node", "near", "a", "b").mapInArrow(work, _PAIRS_DDL))
-
-
-def neighbour_graph(nodes: DataFrame, size: int = 16, orders: int = 16, rounds: int = 1) -> tuple[DataFrame, DataFrame]:
-    """(graph, sketches): the ``size`` nearest nodes found of each node, from
-    ``orders`` hyperplane orders and ``rounds`` rounds of NN-descent."""
-    cut = LineageCutter(nodes.sparkSession, "neighbour-graph")
-    sketches = cut(_sketches(nodes))
-    lists = _first_lists(sketches, size, 0)
-    for seed in range(1, orders):
-        lists = lists.unionByName(_first_lists(sketches, size, seed))
-    graph = cut(_merged(lists, size))
+    return ranked.withColumn("last", last).where(F.col("score") >= F.col("last") - ROUNDING).drop("n", "last")
+
+
+def _orders(v: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(planes, places, order) for each hyperplane order of a shard: the rows of
+    ``v`` sorted by their sides, and these sides as numbers."""
+    found = []
+    for seed in range(ORDERS):
+        planes = np.random.default_rng(seed).standard_normal((v.shape[1], 48)).astype(np.float32)
+        places = _sides(v, planes)
+        order = np.argsort(places, kind="stable")
+        found.append((planes, places[order], order))
+    return found
+
+
+def _sides(v: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    return (v @ planes > 0).astype(np.int64) @ (1 << np.arange(planes.shape[1], dtype=np.int64))
+
+
+def _nearest_of(ids: np.ndarray, near: np.ndarray, scores: np.ndarray, size: int, rng) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` nearest of each row's nodes, each once; the node itself, with
+    a score of -2, fills lists that have fewer."""
+    order = np.argsort(near, axis=1)
+    near, scores = np.take_along_axis(near, order, 1), np.take_along_axis(scores, order, 1)
+    scores[:, 1:][near[:, 1:] == near[:, :-1]] = -2
+    scores[near == ids[:, None]] = -2
+    steps = np.floor(scores * STEPS) + rng.random(scores.shape, dtype=np.float32)
+    best = np.argpartition(-steps, size - 1, axis=1)[:, :size]
+    near, scores = np.take_along_axis(near, best, 1), np.take_along_axis(scores, best, 1)
+    return np.where(scores > -2, near, ids[:, None]), scores
+
+
+def _backward(near: np.ndarray, size: int, rng) -> np.ndarray:
+    """Up to ``size`` nodes, left to chance, that have each node in their list;
+    the node itself fills the rest."""
+    n = len(near)
+    links = rng.permutation(near.size)
+    links = links[np.argsort(near.ravel()[links], kind="stable")]
+    to = near.ravel()[links]
+    at = np.arange(len(to)) - np.searchsorted(to, np.arange(n))[to]
+    found = np.repeat(np.arange(n)[:, None], size, axis=1)
+    found[to[at < size], at[at < size]] = links[at < size] // near.shape[1]
+    return found
+
+
+def _descend(v: np.ndarray, size: int, rounds: int) -> np.ndarray:
+    """The nodes linked with each row of ``v``: the ``size`` nearest found, and
+    as many that have it in their list."""
+    n, rng = len(v), np.random.default_rng(0)
+    near, scores = np.repeat(np.arange(n)[:, None], size, axis=1), np.full((n, size), -2, dtype=np.float32)
+
+    def improve(ids, others, found):
+        return _nearest_of(ids, np.hstack([near[ids], others]), np.hstack([scores[ids], found]), size, rng)
+
+    for _, _, order in _orders(v):
+        for at in range(0, n, BLOCK):
+            ids = order[at:at + BLOCK]
+            near[ids], scores[ids] = improve(ids, np.tile(ids, (len(ids), 1)), v[ids] @ v[ids].T)
     for _ in range(rounds):
-        step = graph.select(F.col("node").alias("near"), F.col("near").alias("beyond"))
-        beyond = (graph.join(step, "near").select("node", F.col("beyond").alias("near")).where("node != near").distinct()
-                       .join(graph, ["node", "near"], "left_anti"))
-        graph = cut(_best(graph.unionByName(_scored(beyond, sketches)), size))
-    return graph, sketches
+        some = rng.permuted(near, axis=1)[:, :(size + 1) // 2]
+        links = np.hstack([some, _backward(near, (size + 1) // 2, rng)])
+        for at in range(0, n, BLOCK):
+            ids = np.arange(at, min(at + BLOCK, n))
+            beyond = links[links[ids]].reshape(len(ids), -1)
+            near[ids], scores[ids] = improve(ids, beyond, np.matmul(v[beyond], v[ids][:, :, None])[:, :, 0])
+    return np.hstack([near, _backward(near, size, rng)])
+
+
+def neighbour_graph(sketches: DataFrame, shards: int, size: int = 16, rounds: int = 1) -> DataFrame:
+    """shard, node, sketch and links of every node. Links are places in the
+    shard's nodes, sorted by node: the ``size`` nearest found after ``rounds``
+    rounds of NN-descent, and links back."""
+    def build(batches):
+        # All rows of a partition are one shard.
+        held = list(batches)
+        if held:
+            rows = pa.Table.from_batches(held)
+            links = _descend(_matrix(rows["sketch"].combine_chunks(), np.float32), size, rounds)
+            ends = pa.array(np.arange(len(links) + 1) * links.shape[1], pa.int32())
+            links = pa.ListArray.from_arrays(ends, pa.array(links.ravel(), pa.int32()))
+            yield from rows.append_column("links", links).to_batches(max_chunksize=10_000)
+
+    placed = sketches.select(F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"), "node", "sketch")
+    return placed.repartitionById(shards, "shard").sortWithinPartitions("node").mapInArrow(build, _GRAPH_DDL)
 
 
 def true_bounds(starts: DataFrame, sketches: DataFrame, k: int) -> DataFrame:
     """(node, bound, wanted) for a sample of ``starts``: the score of the k-th
     nearest of all other nodes, and k or how many others there are."""
-    sample = (starts.join(sketches, "node").orderBy(F.xxhash64("node"), "node").limit(SAMPLE)
+    sample = (starts.orderBy(F.xxhash64("node"), "node").limit(SAMPLE)
                     .select("node", "sketch").collect())
     ids = np.array([r.node for r in sample], dtype=np.int64)
     a = np.array([np.frombuffer(r.sketch, np.float16) for r in sample], dtype=np.float32)
@@ -218,37 +215,78 @@ def _recall(seen: DataFrame, bounds: DataFrame) -> float:
     return (found or 0) / wanted if wanted else 1.0
 
 
-def greedy_search(starts: DataFrame, graph: DataFrame, sketches: DataFrame, bounds: DataFrame, width: int = 96,
-                  back: int = 16, recall: float = 0.92) -> tuple[DataFrame, bool]:
-    """(node, near, score): what a walk from each node in ``starts`` has
-    visited, and whether that holds the share ``recall`` of the neighbours in
-    ``bounds``. Links are followed both ways, the ``back`` best ones backwards.
-    In each round the neighbours of its ``width`` best nodes are scored. When
-    all of them have been seen and too few neighbours are found, the walk goes
-    on with twice the width, up to 16 times the first."""
-    cut = LineageCutter(starts.sparkSession, "graph-search")
-    both = cut(graph.select("node", "near").unionByName(
-        _best(graph.select(F.col("near").alias("node"), F.col("node").alias("near"), "score"), back)
-        .select("node", "near")).distinct())
-    step = both.select(F.col("node").alias("near"), F.col("near").alias("beyond"))
-    order = Window.partitionBy("node").orderBy(F.desc("score"), "near")
-    seen = cut(starts.select("node", F.col("node").alias("near"), F.lit(1.0).cast("float").alias("score"),
-                             F.lit(True).alias("open"), F.lit(1).alias("n")))
-    widest = 16 * width
+def _walk(v: np.ndarray, links: np.ndarray, orders: list, queries: np.ndarray, width: int,
+          k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, node, score) of what walks from ``queries`` find: the ``k``
+    nearest nodes, and all others that rounding may have put behind them.
+    ``width`` nodes beside the query in the hyperplane orders are the start."""
+    n, m = len(v), len(queries)
+    width = max(width, k)
+    half = -(-width // (2 * ORDERS))
+    side = np.arange(-half, half + 1)
+    new = np.hstack([order[np.clip(np.searchsorted(places, _sides(queries, planes))[:, None] + side, 0, n - 1)]
+                     for planes, places, order in orders])
+    # The row after the last node stands for no node.
+    seen = np.zeros((m, n + 1), dtype=bool)
+    seen[:, n] = True
+    seen, rows = seen.ravel(), np.arange(m)[:, None] * (n + 1)
+    links = np.vstack([links, np.full((1, links.shape[1]), n)])
+    best, scores, is_open = np.zeros((m, 0), dtype=int), np.zeros((m, 0), dtype=np.float32), np.zeros((m, 0), dtype=bool)
+    visited = []
     while True:
-        ahead = F.col("open") & (F.col("n") <= width)
-        front = seen.where(ahead).select("node", "near")
-        if not front.limit(1).count():
-            enough = _recall(seen, bounds) >= recall
-            if enough or width >= widest or not seen.where("open").limit(1).count():
-                return seen.select("node", "near", "score"), enough
-            width *= 2
-            continue
-        new = (front.join(step, "near").select("node", F.col("beyond").alias("near")).distinct()
-                    .join(seen, ["node", "near"], "left_anti"))
-        every = seen.withColumn("open", F.col("open") & ~ahead).drop("n").unionByName(
-            _scored(new, sketches).withColumn("open", F.lit(True)))
-        seen = cut(every.withColumn("n", F.row_number().over(order)))
+        new = np.sort(new, axis=1)
+        fresh = ~seen.take(rows + new)
+        fresh[:, 1:] &= new[:, 1:] != new[:, :-1]
+        row, node = np.nonzero(fresh)[0], new[fresh]
+        seen[row * (n + 1) + node] = True
+        score = np.concatenate([np.einsum("ij,ij->i", v.take(node[i:i + 2048], 0), queries.take(row[i:i + 2048], 0))
+                                for i in range(0, len(row) or 1, 2048)])
+        visited.append((row, node, score))
+        found = np.full(new.shape, -2, dtype=np.float32)
+        found[fresh] = score
+        best, scores, is_open = np.hstack([best, new]), np.hstack([scores, found]), np.hstack([is_open, fresh])
+        if best.shape[1] > width:
+            top = np.argpartition(-scores, width - 1, axis=1)[:, :width]
+            best, scores, is_open = (np.take_along_axis(x, top, 1) for x in (best, scores, is_open))
+        if not is_open.any():
+            break
+        ahead = np.argsort(np.where(is_open, -scores, 3), axis=1)[:, :AHEAD]
+        front = np.where(np.take_along_axis(is_open, ahead, 1), np.take_along_axis(best, ahead, 1), n)
+        np.put_along_axis(is_open, ahead, False, 1)
+        new = links[front].reshape(m, -1)
+    row, node, score = (np.concatenate(x) for x in zip(*visited))
+    last = -np.sort(-scores, axis=1)[:, :k][:, -1]
+    kept = score >= last[row] - ROUNDING
+    return row[kept], node[kept], score[kept]
+
+
+def greedy_search(starts: DataFrame, graph: DataFrame, shards: int, width: int = 96, k: int = 6) -> DataFrame:
+    """(node, near, score): the ``k`` nearest that a walk from each node in
+    ``starts`` (node, sketch) finds in each shard, and those within rounding of
+    them. A walk keeps its ``width`` best nodes and ends when the links of all
+    of them have been followed."""
+    def search(batches):
+        held, shard = [], None
+        for batch in batches:
+            # A shard's own nodes come before the queries.
+            own = len(batch) - batch.column("is_query").true_count
+            if own:
+                held.append(batch.slice(0, own))
+            for at in range(own, len(batch) if held else 0, TOGETHER):
+                if shard is None:
+                    rows = pa.Table.from_batches(held).combine_chunks()
+                    v = _matrix(rows["sketch"].combine_chunks(), np.float32)
+                    shard = v, _matrix(rows["links"].combine_chunks(), np.int64), _orders(v)
+                    nodes = rows["node"].to_numpy()
+                part = batch.slice(at, TOGETHER)
+                row, near, score = _walk(*shard, _matrix(part.column("sketch"), np.float32), width, k)
+                yield pa.record_batch([part.column("node").take(pa.array(row)), pa.array(nodes[near]), pa.array(score)],
+                                      names=["node", "near", "score"])
+
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
+    queries = starts.select(everywhere, "node", "sketch", F.lit(None).cast("array<int>").alias("links"), F.lit(True).alias("is_query"))
+    return (graph.withColumn("is_query", F.lit(False)).unionByName(queries).repartitionById(shards, "shard")
+                 .sortWithinPartitions("is_query", "node").mapInArrow(search, _FOUND_DDL))
 
 
 def nearest(table: DataFrame, is_query, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding",
@@ -257,21 +295,24 @@ def nearest(table: DataFrame, is_query, k: int = 5, vec_id: str = "vec_id", vect
     expression over vec_id) holds: query_id, rank (from 1), vec_id and score,
     the cosine in double precision. A row is no neighbour of its own; ties go
     to the smaller vec_id. Vectors without a direction take no part. Rows that
-    repeat a vec_id with the same vector count once. ``size`` and ``width`` are
-    where lists and walks start; both grow until the share ``recall`` of a
-    sample's true neighbours is found."""
+    repeat a vec_id with the same vector count once. ``size`` is the length of the
+    graph's lists. ``width`` is where walks begin; it grows until they find the
+    share ``recall`` of a sample's true neighbours, at last among all nodes."""
     cut = LineageCutter(table.sparkSession, "neighbours")
     vectors = cut(usable_vectors(table, vec_id, vector))
     nodes = cut(distinct_vectors(vectors, k + 1))
     queries = cut(vectors.where(is_query).withColumnRenamed("vec_id", "query_id").distinct()
                          .join(nodes.select("vector", "node"), "vector"))
-    starts = cut(queries.select("node").distinct())
-    orders, bounds, enough = 16, None, False
-    while not enough:
-        graph, sketches = neighbour_graph(nodes, size, orders, rounds)
-        bounds = bounds or cut(true_bounds(starts, sketches, k))
-        found, enough = greedy_search(starts, graph, sketches, bounds, width, size, recall)
-        size, orders = 2 * size, 2 * orders
+    sketches = cut(_sketches(nodes))
+    starts = cut(queries.select("node").distinct().join(sketches, "node"))
+    n = sketches.count()
+    shards = max(1, math.ceil(math.sqrt(n) / 24))
+    graph = cut(neighbour_graph(sketches, shards, size, rounds))
+    bounds = cut(true_bounds(starts, sketches, k))
+    sample = starts.join(F.broadcast(bounds.select("node")), "node", "left_semi")
+    while width < 2 * ORDERS * n and _recall(greedy_search(sample, graph, shards, width, k + 1), bounds) < recall:
+        width += (width + 1) // 2
+    found = cut(greedy_search(starts, graph, shards, width, k + 1))
     found = _within_rounding(found, k + 1).select("node", "near")
     pairs = (found.join(nodes.select(F.col("node").alias("near"), F.col("vector").alias("b"), "members"), "near")
                   .join(queries.select("query_id", "node", F.col("vector").alias("a")), "node"))

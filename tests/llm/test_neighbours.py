@@ -68,3 +68,23 @@ def test_neighbours_closer_than_half_precision(spark):
     for r in neighbours.nearest(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append(r.vec_id)
     assert found == brute_force(rows, [0, 50])
+
+
+def test_no_step_stores_a_row_for_each_pair_of_nodes(spark, monkeypatch):
+    """Random directions made up for the test, in several shards."""
+    stored = []
+
+    class Counting(neighbours.LineageCutter):
+        def __call__(self, df):
+            out = super().__call__(df)
+            stored.append(out.count())
+            return out
+
+    monkeypatch.setattr(neighbours, "LineageCutter", Counting)
+    v = np.random.default_rng(4).standard_normal((3000, 32))
+    rows = [(i, x.tolist()) for i, x in enumerate(v)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    expected = brute_force(rows, range(0, 3000, 50))
+    found = neighbours.nearest(table, F.col("vec_id") % 50 == 0).collect()
+    assert sum(r.vec_id in expected[r.query_id] for r in found) >= 0.9 * 5 * len(expected)
+    assert max(stored) <= len(rows)
