@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from streamlens.plans import tags
+from streamlens.sources.tables import spread
 from tests.oracle import assert_same
 
 
@@ -45,6 +46,16 @@ def test_per_post_counts_keep_no_table_of_tokens(spark, sf):
         assert "Aggregate" not in job(spark, sf)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_are_spread_evenly_without_a_sort(spark):
+    rows = spark.range(0, 4000, 1, 1).select(F.lit("same").alias("text"))
+    dealt = spread(rows)
+    slots = spark.sparkContext.defaultParallelism
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) == slots and max(sizes) < 2 * 4000 / slots
+    assert dealt.columns == ["text"]
+    assert "RoundRobin" not in dealt._jdf.queryExecution().executedPlan().toString()
+
+
 def test_char_tokens_example(spark):
     df = spark.createDataFrame([("1", 0, "Ab a"), ("2", 0, ""), ("3", 0, None)],
                                "tweet_id string, ts_ms bigint, text string")
