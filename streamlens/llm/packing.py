@@ -69,8 +69,8 @@ def cut_documents(docs: DataFrame, definition: str, end_id: int, window: int) ->
         latest = np.zeros(len(counts), dtype=np.int64)
 
         def cut():
-            for doc_id, text in rows(batches, "doc_id", "text"):
-                ids = np.append(code.ids(text), np.uint32(end_id)).astype("<u4")
+            for doc_id, ids in code.rows(batches, "doc_id", "text"):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 place = np.arange(len(ids))
                 latest[ids] = place  # one place stays for each different id
                 counts[ids[latest[ids] == place]] += 1

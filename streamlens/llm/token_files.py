@@ -150,9 +150,9 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int = 0,
         store, base = open_folder(folder)
         name = f"part-{part:06d}-{uuid.uuid4().hex}.tokens.zst"
         end = np.array([end_id], dtype="<u4")
-        for doc_id, text in rows(batches, "doc_id", "text"):
+        for doc_id, ids in code.rows(batches, "doc_id", "text"):
             out = out or TokenFileWriter(store.open_output_stream(f"{base}/{name}", compression=None))
-            out.add(doc_id, np.concatenate([code.ids(text), end]))
+            out.add(doc_id, np.concatenate([ids, end]))
         if out:
             out.close()
             yield from batched([(part, f"{folder}/{name}", len(out.docs), out.tokens)], schema)

@@ -1,13 +1,16 @@
 """Token ids of whole texts, made by the ``tokenizers`` library.
 
 The library spends most of its time on splitting and normalising text, and
-web text repeats its words. :class:`TextEncoder` therefore cuts a text into
+web text repeats its words. :class:`TextEncoder` therefore cuts texts into
 words with the white space before them, encodes each distinct word once and
-joins the stored ids. The cuts lie where a non-space character meets white
-space; pre-tokenizers that split there anyway (byte-level and word-end BPE)
-give the same ids as for the whole text, which the tests check. New words made
-of letters alone, most of them, are single pre-tokens and go straight to the
-tokenizer's BPE model.
+joins the stored ids. Arrow finds the distinct words of many texts at a time,
+so that Python handles each of them once and not every place where it stands.
+The cuts lie where a non-space character meets white space; pre-tokenizers
+that split there anyway (byte-level and word-end BPE) give the same ids as for
+the whole text, which the tests check. They also split after a line break
+before a word and before punctuation that ends one, so new words are made of
+stored parts. Words of letters alone, most of them, are single pre-tokens and
+go straight to the tokenizer's BPE model.
 """
 
 from __future__ import annotations
@@ -15,16 +18,27 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # A word with the white space before it, or white space at the end.
 _WORDS = re.compile(r"\s*\S+|\s+")
 # Python counts these as white space, the tokenizers do not.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
+# Whether a byte is white space, and the UTF-8 bytes of white space beyond ASCII.
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_WIDE_SPACES = [int.from_bytes(chr(c).encode(), "big")
+                for c in (0x85, 0xa0, 0x1680, *range(0x2000, 0x200b), 0x2028, 0x2029, 0x202f, 0x205f, 0x3000)]
+
+# Texts are cut into words in blocks of about this many bytes; a longer text is a block of its own.
+BLOCK_BYTES = 1 << 22
 
 # Distinct words in a worker process's store. A full one is kept as well until
 # the next is full; words still in use move on.
@@ -86,12 +100,18 @@ class WordEncoder:
     def __init__(self, tokenizer, lower: bool, drops_space: bool):
         self.tokenizer, self.lower, self.drops_space = tokenizer, lower, drops_space
         self.merge, self.byte_letters = tokenizer.model.tokenize, byte_letters()
+        self.space = self.byte_letters[ord(" ")]
         self.stored = WordStore(self.packed, STORED_WORDS)
 
     def packed(self, word: str) -> bytes:
         """Ids as little-endian uint32 bytes."""
-        if word[-1] in ".," and len(word) > 1 and _ends_letters(word[-2]):
-            return self.stored[word[:-1]] + self.stored[word[-1]]
+        if not word:
+            return b""
+        if word[0] == "\n" and word[1:] and not word[1].isspace():
+            return self.stored["\n"] + self.stored[word[1:]]
+        bare = word.rstrip(punctuation)
+        if bare and len(bare) < len(word) and _ends_letters(bare[-1]):
+            return self.stored[bare] + self.stored[word[len(bare):]]
         return array("I", self.encode(word)).tobytes()
 
     def encode(self, word: str) -> list[int]:
@@ -100,11 +120,26 @@ class WordEncoder:
             # A capital sigma is lower-cased by its place in the word, but not by the tokenizers.
             bare = "" if "\u03a3" in bare else bare.lower()
         if bare.isalpha() and (bare.isascii() or is_normalized("NFC", bare)):
-            plain = bare if self.drops_space or word[0] != " " else " " + bare
-            return [t.id for t in self.merge(plain.encode().decode("latin-1").translate(self.byte_letters))]
+            letters = bare if bare.isascii() else bare.encode().decode("latin-1").translate(self.byte_letters)
+            if word[0] == " " and not self.drops_space:
+                letters = self.space + letters
+            return [t.id for t in self.merge(letters)]
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
 
+def word_bounds(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Bounds of the words in UTF-8 bytes: those of the texts, and each place
+    where white space follows another character."""
+    space = _IS_SPACE[data]
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    np.greater(space[1:], space[:-1], out=cut[1:-1])
+    wide = np.flatnonzero(cut[1:-1] & (data[:-1] > 127)) + 1
+    last = data[wide - 3].astype(np.int64) << 16 | data[wide - 2].astype(np.int64) << 8 | data[wide - 1]
+    cut[wide[np.isin(last, _WIDE_SPACES) | np.isin(last & 0xffff, _WIDE_SPACES)]] = False
+    cut[texts] = True
+    return np.flatnonzero(cut)
+
+
 class TextEncoder:
     """Encodes texts. Strings of special tokens get those tokens' ids, or count
     as ordinary text if ``plain``."""
@@ -128,14 +163,50 @@ class TextEncoder:
 
     def ids(self, text: str | None) -> np.ndarray:
         """Token ids (little-endian uint32) of a whole text; null is empty."""
-        if not text:
-            return np.zeros(0, dtype="<u4")
-        if self._is_odd(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return next(self.ids_of_all(pa.array([text], pa.large_string())))
+
+    def ids_of_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """What :meth:`ids` gives for each text of a string column, in order."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(texts):
+            full = (ends[start - 1] if start else 0) + BLOCK_BYTES
+            end = max(start + 1, int(np.searchsorted(ends, full, side="right")))
+            yield from self._block(texts.slice(start, end - start))
+            start = end
+
+    def rows(self, batches: Iterable[pa.RecordBatch], key: str, text: str) -> Iterator[tuple[int, np.ndarray]]:
+        """Column ``key`` and the ids of column ``text`` for every row."""
+        for batch in batches:
+            yield from zip(batch.column(key).to_pylist(), self.ids_of_all(batch.column(text)))
+
+    def _block(self, texts: pa.LargeStringArray) -> Iterator[np.ndarray]:
+        """Ids of some texts, whose distinct words are looked up once each."""
+        odd = pc.match_substring_regex(texts, _ODD_SPACE.pattern)
+        for mark in self._special:
+            odd = pc.or_(odd, pc.match_substring(texts, mark))
+        whole = {k: texts[k].as_py() for k in np.flatnonzero(odd.to_numpy(zero_copy_only=False)).tolist()}
+        if whole:
+            texts = pc.if_else(odd, "", texts)
+        bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = (texts.buffers()[2] or pa.py_buffer(b"")).slice(bounds[0], bounds[-1] - bounds[0])
+        bounds = bounds - bounds[0]
+        cuts = word_bounds(np.frombuffer(data, dtype=np.uint8), bounds)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
         stored = self.words.stored
         stored.trim()
-        words = text.split() if self._drops_space else _WORDS.findall(text)
-        return np.frombuffer(b"".join(map(stored.__getitem__, words)), dtype="<u4")
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if self._drops_space:
+            distinct = map(str.strip, distinct)
+        found = pa.array(map(stored.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        at = np.frombuffer(found.buffers()[1], dtype=np.int64)[np.searchsorted(cuts, bounds)] // 4
+        ids = np.frombuffer(found.buffers()[2] or b"", dtype="<u4")
+        for k, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
+            if k in whole:
+                yield np.array(self.tokenizer.encode(whole[k], add_special_tokens=False).ids, dtype="<u4")
+            else:
+                yield ids[a:b]
 
     def spans(self, text: str | None) -> np.ndarray:
         """(start, end) of each token in code points of the whole text."""

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from streamlens.llm import attribution, packing, token_files
-from streamlens.llm.tokens import TextEncoder, tokenizer_json
+from streamlens.llm.tokens import TextEncoder, WordStore, tokenizer_json
 from tests.llm.conftest import ODD_TEXTS
 
 NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -42,6 +42,31 @@ def test_unusual_words_and_a_full_store(monkeypatch, name):
         assert as_text.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_many_texts_look_up_each_distinct_word_once(monkeypatch, name):
+    code, plain = TextEncoder(tokenizer_json(name)), Tokenizer.from_str(tokenizer_json(name))
+    looked_up = []
+
+    class Counted(WordStore):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    code.words.stored = Counted(code.words.packed, 1000)
+    assert [len(ids) for ids in code.ids_of_all(pa.array(["one two two"] * 500 + [None, ""]))] == [3] * 500 + [0, 0]
+    assert len(looked_up) == 2
+    # Texts made up for the test: wide and odd white space, line breaks, runs of punctuation, special tokens.
+    rng = random.Random(2)
+    signs = ["a", "Bc", "é", "é", "'s", " ", " ", "\n", "\xa0", "\x85", "\u2003", "\u3000", "р", "…", ".", "*", "_", "'", "7", "²",
+             "e\u0301", "\u0338", "=", "\U0001f600"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(4000)]
+    texts[::50] = ["\x1c a", "x<|endoftext|> y", None, ""] * 20
+    monkeypatch.setattr("streamlens.llm.tokens.BLOCK_BYTES", 2000)
+    for column in (pa.array(texts), pa.array(["cut", "off", *texts]).slice(2)):
+        found = [ids.tolist() for ids in code.ids_of_all(column)]
+        assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_token_files_round_trip(spark, documents, odd_docs, no_docs):
     definition = tokenizer_json(NAMES[0])
     code = TextEncoder(definition)
